@@ -59,16 +59,18 @@ def _clean_select() -> str:
     return ",\n    ".join(cols)
 
 
-PARSED_STORES_SQL = f"""
+def _parsed(source: str) -> str:
+    return f"""
 SELECT *, {_num('longitude')} AS lon, {_num('latitude')} AS lat
-FROM store_rows
+FROM {source}
 """
 
-# Standard cleaning: null tokens, required fields, coordinate parsing and range filter, zone label.
-CLEAN_STORES_SQL = f"""
+
+def _cleaned(source: str) -> str:
+    return f"""
 SELECT
     {_clean_select()}
-FROM ({PARSED_STORES_SQL}) p
+FROM ({_parsed(source)}) p
 WHERE {_tok('store_name')} IS NOT NULL
   AND {_tok('industry_code')} IS NOT NULL
   AND {_tok('industry_name')} IS NOT NULL
@@ -76,6 +78,23 @@ WHERE {_tok('store_name')} IS NOT NULL
 """
 
 
+# Raw registry rows with parsed coordinates ``lon`` and ``lat``.
+PARSED_STORES_SQL = _parsed("store_rows")
+
+# Standard cleaning: null tokens, required fields, coordinate parsing and range filter, zone label.
+CLEAN_STORES_SQL = _cleaned("store_rows")
+
+# Integration cleaning: required fields, then the first loaded row per store id, then the rest.
+INTEGRATE_AND_CLEAN_SQL = _cleaned(f"""(
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, ROW_NUMBER() OVER (PARTITION BY store_id ORDER BY ingest_seq) AS rn
+        FROM store_rows
+        WHERE {_tok('store_name')} IS NOT NULL AND {_tok('industry_code')} IS NOT NULL
+          AND {_tok('industry_name')} IS NOT NULL
+    ) d WHERE rn = 1
+)""")
+
+
 def _ranking(target: str, province: str | None, order: str, scored: bool = True) -> str:
     scope = f"AND province = '{province}'" if province else ""
     score_cols = (

@@ -13,17 +13,20 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(app: str = "sitelens", cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:
+def local_session(app: str = "sitelens", cores: int | str = "*", shuffle_partitions: int = 8, driver_memory: str = "8g"
+) -> SparkSession:
     """A local session for development and tests: adaptive execution on, UI off, UTC clock."""
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .getOrCreate()
     )
