@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens.operators import profiling
-from sitelens.operators.cleaning import clean_stores, fill_zero_codes
-from sitelens.operators.cleaning import dedup_first_by
+from sitelens.operators.cleaning import clean_stores, dedup_first_by, fill_zero_codes, integrate_clean
 from sitelens.operators.snapshots import flag_latest, merge_latest, snapshot_rows
+from sitelens.plans.ingest import integrate_and_clean, publish_clean_stores, read_latest_stores
+from sitelens.plans.ingest import upsert_latest_stores
 from sitelens.plans.scores import load_clean_stores
+from sitelens.session import new_run_path
+from sitelens.sources import sinks
 from sitelens.sources.registry import read_store_rows
 
 
@@ -133,3 +136,24 @@ def run_latest_store_per_id(spark, data_dir):
     """One current row per store id across quarterly snapshots, newest snapshot first."""
     current = merge_latest(snapshot_rows(raw_stores(spark, data_dir)))
     return flag_latest(current).drop("ingest_seq")
+
+
+def run_clean_stores(spark, data_dir, table: str | None = None):
+    """Standard cleaning published as a Parquet table (default: under the shared checkpoint folder)."""
+    table = table or new_run_path(spark, "clean_stores")
+    publish_clean_stores(raw_stores(spark, data_dir), table)
+    return sinks.read_published(spark, table)
+
+
+def run_integrate_and_clean(spark, data_dir, out_dir: str | None = None):
+    """Integration cleaning with deduplication: CSV export and audit reports, returning the clean rows."""
+    raw = raw_stores(spark, data_dir)
+    integrate_and_clean(spark, raw, out_dir or new_run_path(spark, "integrate_and_clean"))
+    return integrate_clean(raw)
+
+
+def run_latest_store_per_id_table(spark, data_dir, table: str | None = None):
+    """Upserts the registry into a current-store table keyed by store id and reads it back."""
+    table = table or new_run_path(spark, "latest_stores")
+    upsert_latest_stores(spark, raw_stores(spark, data_dir), table)
+    return read_latest_stores(spark, table)

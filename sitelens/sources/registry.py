@@ -1,10 +1,100 @@
-"""Readers for the store registry: the raw Parquet table, delivered CSV files and region folders."""
+"""Readers for the store registry: the raw Parquet table, delivered CSV files and region folders.
+
+Registry CSV files are read as text with Spark's CSV source.  Delivered files
+may order their columns differently or lack some, and a multi-file CSV scan
+matches columns by position, so files are grouped by header first: each group
+is one scan with the header as its declared all-text schema, Korean headers are
+renamed to the library's English names, and the groups are unioned by name.
+Only the header line of each file is read on the driver.
+"""
 
 from __future__ import annotations
 
+import csv
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from sitelens.schema import SOURCE_TO_ENGLISH
+from sitelens.sources import hadoop_fs
+
+log = logging.getLogger("sitelens")
 
 
 def read_store_rows(spark: SparkSession, path: str) -> DataFrame:
     """The raw store table (all registry columns as text, plus ``source_file`` and ``ingest_seq``)."""
     return spark.read.parquet(path)
+
+
+def english_name(name: str) -> str:
+    """The library's name for a delivered column; unknown names pass through."""
+    return SOURCE_TO_ENGLISH.get(name, name)
+
+
+def rename_to_english(df: DataFrame) -> DataFrame:
+    """Renames delivered Korean column names to the library's English names."""
+    return df.toDF(*[english_name(c) for c in df.columns])
+
+
+def parse_header(line: str) -> tuple[str, ...]:
+    """Column names of a CSV header line (quoted names allowed, byte-order mark removed)."""
+    line = line.lstrip("﻿")
+    return tuple(next(csv.reader([line])) if line else ())
+
+
+def _read_csv_group(spark: SparkSession, files: list[str], header: tuple[str, ...], multi_line: bool) -> DataFrame:
+    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(header))])
+    df = (
+        spark.read.option("header", True)
+        .option("encoding", "UTF-8")
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", multi_line)
+        .option("mode", "PERMISSIVE")
+        .schema(schema)
+        .csv(files)
+    )
+    return df.toDF(*[english_name(c.strip()) for c in header])
+
+
+def csv_scan(spark: SparkSession, paths: str | list[str], multi_line: bool = True) -> DataFrame:
+    """Registry CSV files (or folders of them) as one all-text table with English column names.
+
+    Empty fields are NULL; nothing else is trimmed or converted.  A column absent from a file
+    is NULL for its rows; columns outside the mapping pass through.  ``multi_line`` allows line
+    breaks inside quoted fields (each file is then read by one task).
+    """
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    files = [f for p in paths for f in hadoop_fs.list_files(spark, p, suffix=".csv")]
+    if not files:
+        raise FileNotFoundError(f"no CSV files under {paths}")
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for f in files:
+        groups.setdefault(parse_header(hadoop_fs.first_line(spark, f)), []).append(f)
+    parts = [_read_csv_group(spark, fs, h, multi_line) for h, fs in groups.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p, allowMissingColumns=True)
+    return out
+
+
+def parquet_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ``*.parquet`` file of a folder (marker and text files ignored) as one table, by column name.
+
+    Schemas are merged, so a column missing from some files is NULL for their rows.
+    """
+    return (
+        spark.read.option("pathGlobFilter", "*.parquet")
+        .option("mergeSchema", True)
+        .option("recursiveFileLookup", True)
+        .parquet(folder)
+    )
+
+
+def count_rows(df: DataFrame, name: str) -> int:
+    """Counts and logs the rows of a scan (Parquet answers this from file footers)."""
+    n = df.count()
+    log.info("%s: %d rows", name, n)
+    return n
