@@ -273,3 +273,9 @@ weighted AS (
 SELECT *, subcategory_ratio + weighted_middle_category AS combined_score FROM weighted
 ORDER BY combined_score DESC, province, district, neighborhood, middle_category
 """
+
+STREAM_CLEAN_STORES_SQL = f"""
+SELECT store_name, branch_name, province, neighborhood, middle_category, subcategory, longitude, latitude,
+       ingest_seq, zone
+FROM ({CLEAN_STORES_SQL}) c
+"""

@@ -44,3 +44,12 @@ SELECT c.track_id, c.track_name, c.track_artist, c.track_url,
        f.speechiness, f.tempo, f.valence
 FROM ({TRACK_CATALOG_2023_SQL}) c LEFT JOIN latest f ON f.track_id = c.track_id
 """
+
+TRACK_CATALOG_ALL_YEARS_SQL = f"""
+SELECT json_extract_string(item, '$.id') AS track_id,
+       json_extract_string(item, '$.name') AS track_name,
+       json_extract_string(item, '$.artists[0].name') AS track_artist,
+       json_extract_string(item, '$.external_urls.spotify') AS track_url,
+       query_year
+FROM ({_ITEMS}) i
+"""
