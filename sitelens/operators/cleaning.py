@@ -61,9 +61,19 @@ def drop_missing_required(df: DataFrame, names=REQUIRED_COLUMNS) -> DataFrame:
     return df.filter(cond)
 
 
+def _coordinate(df: DataFrame, name: str) -> Column:
+    if isinstance(df.schema[name].dataType, T.StringType):
+        return parse_decimal(name)
+    value = F.col(name).cast("double")
+    return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
+
+
 def parse_coordinates(df: DataFrame) -> DataFrame:
-    """Reads longitude and latitude text as finite doubles; anything else becomes NULL."""
-    return df.withColumn("longitude", parse_decimal("longitude")).withColumn("latitude", parse_decimal("latitude"))
+    """Reads longitude and latitude as finite doubles (text is parsed); anything else becomes NULL.
+
+    Already numeric coordinates keep their finite values, so cleaning is idempotent.
+    """
+    return df.withColumn("longitude", _coordinate(df, "longitude")).withColumn("latitude", _coordinate(df, "latitude"))
 
 
 def valid_coordinates(lon: Column | str = "longitude", lat: Column | str = "latitude") -> Column:
