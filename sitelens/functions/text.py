@@ -40,9 +40,13 @@ def present(c: Column | str) -> Column:
 
 
 def null_tokens_to_null(c: Column | str) -> Column:
-    """The text, or NULL when it is a null token."""
+    """The text, or NULL when it is a null token.
+
+    Written as ``CASE WHEN c IN (tokens) THEN NULL ELSE c END`` so that a later equality filter
+    on the column simplifies to ``NOT c IN (tokens) AND c = value`` and reaches the scan.
+    """
     c = _col(c)
-    return F.when(present(c), c)
+    return F.when(c.isin(*NULL_TOKENS), F.lit(None)).otherwise(c)
 
 
 def strip_space(c: Column | str) -> Column:

@@ -8,6 +8,7 @@ analysis; every literal of the original analysis is a parameter here.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sitelens.operators import scoring
 from sitelens.operators.cleaning import clean_stores
@@ -15,14 +16,22 @@ from sitelens.operators.scoring_sql import DEFAULT_PROVINCE, DEFAULT_TARGET
 from sitelens.sources.registry import read_store_rows
 
 
-def load_clean_stores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned registry of a data folder (lazy; Catalyst prunes unread columns)."""
-    return clean_stores(read_store_rows(spark, f"{data_dir}/store_rows.parquet"))
+def load_clean_stores(spark: SparkSession, data_dir: str, province: str | None = None) -> DataFrame:
+    """The cleaned registry of a data folder (lazy; Catalyst prunes unread columns).
+
+    With ``province`` the raw scan is restricted to it first, as a plain equality the Parquet
+    reader can use to skip row groups (and partitions, on a table partitioned by province).
+    Scoring still filters the cleaned rows, so the result is the same either way.
+    """
+    raw = read_store_rows(spark, f"{data_dir}/store_rows.parquet")
+    if province is not None:
+        raw = raw.filter(F.col("province") == F.lit(province))
+    return clean_stores(raw)
 
 
 def run_rank_in_province(spark, data_dir, province: str = DEFAULT_PROVINCE, target: str = DEFAULT_TARGET):
     """One province's neighborhoods ranked by combined score against the province's own mean."""
-    return scoring.rank_in_province(load_clean_stores(spark, data_dir), province, target)
+    return scoring.rank_in_province(load_clean_stores(spark, data_dir, province), province, target)
 
 
 def run_rank_by_score(spark, data_dir, target: str = DEFAULT_TARGET):
@@ -62,7 +71,7 @@ def run_middle_category_totals(spark, data_dir):
 
 def run_mean_middle_count(spark, data_dir, target: str = DEFAULT_TARGET, province: str | None = DEFAULT_PROVINCE):
     """The scalar mean behind the market-size weight (province scope by default)."""
-    return scoring.mean_middle_count(load_clean_stores(spark, data_dir), target, province)
+    return scoring.mean_middle_count(load_clean_stores(spark, data_dir, province), target, province)
 
 
 def run_top_n_by_metric(
@@ -70,12 +79,12 @@ def run_top_n_by_metric(
     metric: str = "combined_score", n: int = 10,
 ):
     """The n best rows of a province ranking by a chosen metric."""
-    return scoring.top_n_by_metric(load_clean_stores(spark, data_dir), province, target, metric, n)
+    return scoring.top_n_by_metric(load_clean_stores(spark, data_dir, province), province, target, metric, n)
 
 
 def run_mean_ratio_by_category(spark, data_dir, province: str = DEFAULT_PROVINCE, target: str = DEFAULT_TARGET):
     """Mean target share per middle category over a province ranking."""
-    return scoring.mean_ratio_by_category(load_clean_stores(spark, data_dir), province, target)
+    return scoring.mean_ratio_by_category(load_clean_stores(spark, data_dir, province), province, target)
 
 
 def run_rank_all_targets(spark, data_dir):
