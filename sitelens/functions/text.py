@@ -49,9 +49,13 @@ def null_tokens_to_null(c: Column | str) -> Column:
     return F.when(c.isin(*NULL_TOKENS), F.lit(None)).otherwise(c)
 
 
+# White space removed around delivered values: space, tab, line feed, vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 def strip_space(c: Column | str) -> Column:
     """Removes surrounding white space (space, tab, line breaks, form feed)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def parse_decimal(c: Column | str) -> Column:

@@ -80,7 +80,9 @@ def valid_coordinates(lon: Column | str = "longitude", lat: Column | str = "lati
     """Longitude in [-180, 180] and latitude in [-90, 90], inclusive; a missing value fails."""
     lon = F.col(lon) if isinstance(lon, str) else lon
     lat = F.col(lat) if isinstance(lat, str) else lat
-    return lon.between(-180.0, 180.0) & lat.between(-90.0, 90.0)
+    # One reference per coordinate (|x| <= bound rather than two comparisons): the parse
+    # behind each column is inlined into the filter, which evaluates every reference.
+    return (F.abs(lon) <= F.lit(180.0)) & (F.abs(lat) <= F.lit(90.0))
 
 
 def out_of_range_coordinates(lon: Column | str = "longitude", lat: Column | str = "latitude") -> Column:
@@ -90,7 +92,8 @@ def out_of_range_coordinates(lon: Column | str = "longitude", lat: Column | str
     """
     lon = F.col(lon) if isinstance(lon, str) else lon
     lat = F.col(lat) if isinstance(lat, str) else lat
-    return (lon.isNotNull() & ~lon.between(-180.0, 180.0)) | (lat.isNotNull() & ~lat.between(-90.0, 90.0))
+    # A missing coordinate makes its comparison NULL, which counts as false here.
+    return F.coalesce((F.abs(lon) > F.lit(180.0)) | (F.abs(lat) > F.lit(90.0)), F.lit(False))
 
 
 def filter_valid_coordinates(df: DataFrame) -> DataFrame:
