@@ -161,18 +161,36 @@ def dedup_first_by(df: DataFrame, key: str = "store_id", order: str = "ingest_se
     )
 
 
-def integrate_clean(raw: DataFrame) -> DataFrame:
-    """Cleaning with store-id deduplication, in the integration order.
+def integration_base(raw: DataFrame) -> DataFrame:
+    """First integration steps: null tokens, branch fill and the required-field filter.
 
-    Branch fill, required-field filter, then one row per store id (smallest ``ingest_seq``),
-    then the column drop, coordinate parsing, range filter and zone label.  Deduplication comes
-    before the coordinate filter, so a store whose first row is badly located disappears.
+    The columns cleaning drops (except the store id, the deduplication key) go here already:
+    they are never output, and dropping them first narrows the deduplication shuffle.
     """
-    base = raw.transform(normalize_null_tokens).transform(fill_branch_name).transform(drop_missing_required)
+    early = [c for c in DROPPED_COLUMNS if c != "store_id"]
     return (
-        dedup_first_by(base, "store_id", "ingest_seq")
-        .transform(drop_columns)
+        raw.transform(drop_missing_required)
+        .drop(*early)
+        .transform(normalize_null_tokens)
+        .transform(fill_branch_name)
+    )
+
+
+def integration_finish(deduplicated: DataFrame) -> DataFrame:
+    """Last integration steps: column drop, coordinate parsing, range filter and zone label."""
+    return (
+        deduplicated.transform(drop_columns)
         .transform(parse_coordinates)
         .transform(filter_valid_coordinates)
         .transform(classify_zone)
     )
+
+
+def integrate_clean(raw: DataFrame) -> DataFrame:
+    """Cleaning with store-id deduplication, in the integration order.
+
+    Branch fill, required-field filter, then one row per store id (smallest ``ingest_seq``),
+    then the column drop, coordinate parsing, range filter and zone label.  Deduplication comes
+    before the coordinate filter, so a store whose first row is badly located disappears.
+    """
+    return integration_finish(dedup_first_by(integration_base(raw), "store_id", "ingest_seq"))

@@ -18,7 +18,8 @@ from sitelens.operators.cleaning import out_of_range_coordinates, zone_label
 from sitelens.schema import ZONE_CENTRAL, ZONE_LAT_MIN, ZONE_LON_MIN, ZONE_OTHER
 
 
-def _missing(df: DataFrame, name: str):
+def missing_value(df: DataFrame, name: str):
+    """True when a value of the column is missing: NULL, a null token (text) or NaN (doubles)."""
     dtype = df.schema[name].dataType
     c = F.col(name)
     if isinstance(dtype, T.StringType):
@@ -62,7 +63,7 @@ def null_profile(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     by = list(by)
     columns = list(df.columns)
-    aggs = [F.count_if(_missing(df, c)).alias(f"_{i}") for i, c in enumerate(columns)]
+    aggs = [F.count_if(missing_value(df, c)).alias(f"_{i}") for i, c in enumerate(columns)]
     counted = (df.groupBy(*by) if by else df).agg(F.count(F.lit(1)).alias("rows"), *aggs)
     long = _unpivot_counts(counted, [*by, "rows"], columns, "missing")
     pos = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column_name"))

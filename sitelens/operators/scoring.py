@@ -280,3 +280,21 @@ def approx_score_quantiles(
         .select("subcategory", F.col("_pv.p").alias("p"), F.col("_pv.v").alias("combined_score"))
         .orderBy("subcategory", "p")
     )
+
+
+def rank_in_province_all_targets(clean: DataFrame) -> DataFrame:
+    """Every subcategory's ranking within every province, each against its own (province, target) mean.
+
+    The per-province counterpart of :func:`score_all_targets`: any province ranking for any
+    target becomes a lookup in one table, computed from one shared count.
+    """
+    counts = subcategory_counts(clean.filter(_not_null(GROUP_KEYS)))
+    totals = counts.groupBy(*GROUP_KEYS).agg(F.sum("count").alias("middle_category_count"))
+    scored = counts.filter(F.col("subcategory").isNotNull()).join(totals, on=list(GROUP_KEYS), how="inner")
+    out = with_scores(scored, scope=["subcategory", "province"]).select(*SCORE_COLUMNS)
+    rank = F.row_number().over(
+        Window.partitionBy("subcategory", "province").orderBy(
+            F.col("combined_score").desc(), F.col("neighborhood").asc(), F.col("middle_category").asc()
+        )
+    )
+    return out.withColumn("rank", rank).orderBy("subcategory", "province", "rank")

@@ -279,3 +279,34 @@ SELECT store_name, branch_name, province, neighborhood, middle_category, subcate
        ingest_seq, zone
 FROM ({CLEAN_STORES_SQL}) c
 """
+
+RANK_IN_PROVINCE_ALL_TARGETS_SQL = f"""
+WITH clean AS ({CLEAN_STORES_SQL}),
+keyed AS (
+    SELECT * FROM clean
+    WHERE province IS NOT NULL AND neighborhood IS NOT NULL AND middle_category IS NOT NULL
+),
+counts AS (
+    SELECT province, neighborhood, middle_category, subcategory, CAST(COUNT(*) AS BIGINT) AS count
+    FROM keyed GROUP BY ALL
+),
+totals AS (
+    SELECT province, neighborhood, middle_category, CAST(SUM(count) AS BIGINT) AS middle_category_count
+    FROM counts GROUP BY ALL
+),
+joined AS (
+    SELECT c.province, c.neighborhood, c.middle_category, c.subcategory, c.count, t.middle_category_count,
+           CAST(c.count AS DOUBLE) / t.middle_category_count AS subcategory_ratio
+    FROM counts c JOIN totals t USING (province, neighborhood, middle_category)
+    WHERE c.subcategory IS NOT NULL
+),
+weighted AS (
+    SELECT *, CAST(middle_category_count AS DOUBLE)
+              / AVG(middle_category_count) OVER (PARTITION BY subcategory, province) AS weighted_middle_category
+    FROM joined
+),
+scored AS (SELECT *, subcategory_ratio + weighted_middle_category AS combined_score FROM weighted)
+SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY subcategory, province
+               ORDER BY combined_score DESC, neighborhood, middle_category) AS INTEGER) AS rank
+FROM scored ORDER BY subcategory, province, rank
+"""

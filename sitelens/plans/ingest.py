@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from sitelens.functions.text import file_base_name, region_slug, region_token
 from sitelens.operators import profiling, scoring
-from sitelens.operators.cleaning import clean_stores, integrate_clean, normalize_null_tokens
-from sitelens.operators.cleaning import drop_missing_required, fill_branch_name
+from sitelens.operators.cleaning import clean_stores, dedup_first_by, integration_base, integration_finish
+from sitelens.operators.cleaning import out_of_range_coordinates
 from sitelens.operators.snapshots import flag_latest, merge_latest, snapshot_rows
 from sitelens.sources import hadoop_fs, sinks
 from sitelens.sources.registry import rename_to_english
@@ -42,28 +42,52 @@ def publish_clean_stores(raw: DataFrame, table: str) -> str:
     return path
 
 
+def _count(name: str):
+    return F.count(F.lit(1)).alias(name)
+
+
 def integrate_and_clean(spark: SparkSession, raw: DataFrame, out_dir: str) -> dict[str, object]:
     """Integration cleaning with store-id deduplication, exported as CSV, with audit reports.
 
     Writes ``<out_dir>/stores`` (UTF-8 CSV, header, no index) and the reports under
     ``<out_dir>/reports``: shape and types before and after, missing values per column, rows
-    removed as duplicate store ids, and rows with an out-of-range coordinate.  Returns the
-    report figures.
+    removed as duplicate store ids, and rows with an out-of-range coordinate.  All figures are
+    observed during the single CSV write (one pass over the input); the reports are a few rows
+    each.  Returns the figures.
     """
-    clean = integrate_clean(raw)
+    seen_raw, seen_base, seen_dedup, seen_out = (Observation(f"integration_{n}") for n in ("in", "base", "dedup", "out"))
+    parsed = profiling.coordinates(raw)
+    missing = [F.count_if(profiling.missing_value(raw, c)).alias(c) for c in raw.columns]
+    outliers = F.count_if(out_of_range_coordinates("lon", "lat")).alias("_out_of_range")
+    observed = parsed.observe(seen_raw, _count("_rows"), outliers, *missing).drop("lon", "lat")
+    base = integration_base(observed).observe(seen_base, _count("rows"))
+    deduplicated = dedup_first_by(base, "store_id", "ingest_seq").observe(seen_dedup, _count("rows"))
+    clean = integration_finish(deduplicated).observe(seen_out, _count("rows"))
     sinks.write_csv(clean, f"{out_dir}/stores")
-    base = raw.transform(normalize_null_tokens).transform(fill_branch_name).transform(drop_missing_required)
-    shape = profiling.table_shape(spark, {"before": raw, "after": clean})
-    nulls = profiling.null_profile(raw)
-    dups = profiling.duplicate_count(base, "store_id")
-    outliers = profiling.missing_coordinates(raw).select("out_of_range")
-    reports = {"shape": shape, "missing": nulls, "duplicates": dups, "out_of_range": outliers}
+
+    raw_figures, rows_in = seen_raw.get, seen_raw.get["_rows"]
+    rows_out = seen_out.get["rows"]
+    removed = seen_base.get["rows"] - seen_dedup.get["rows"]
+    shape = [
+        (stage, i + 1, f.name, f.dataType.simpleString(), rows)
+        for stage, schema, rows in (("before", raw.schema, rows_in), ("after", clean.schema, rows_out))
+        for i, f in enumerate(schema.fields)
+    ]
+    reports = {
+        "shape": spark.createDataFrame(shape, "stage string, position int, column_name string, column_type string, rows long"),
+        "missing": spark.createDataFrame(
+            [(c, raw_figures[c], rows_in, 100.0 * raw_figures[c] / rows_in if rows_in else None) for c in raw.columns],
+            "column_name string, missing long, rows long, missing_pct double",
+        ),
+        "duplicates": spark.createDataFrame(
+            [(seen_base.get["rows"], seen_dedup.get["rows"], removed)], "rows long, kept long, removed long"
+        ),
+        "out_of_range": spark.createDataFrame([(raw_figures["_out_of_range"],)], "out_of_range long"),
+    }
     for name, df in reports.items():
         df.coalesce(1).write.mode("errorifexists").json(f"{out_dir}/reports/{name}")
-    figures = {
-        "duplicates_removed": dups.first()["removed"],
-        "out_of_range": outliers.first()["out_of_range"],
-    }
+    figures = {"rows_in": rows_in, "rows_out": rows_out, "duplicates_removed": removed,
+               "out_of_range": raw_figures["_out_of_range"]}
     log.info("integrate_and_clean: %s", json.dumps(figures))
     return figures
 

@@ -110,3 +110,8 @@ def run_rank_by_score_with_district(spark, data_dir, target: str = DEFAULT_TARGE
 def run_approx_score_quantiles(spark, data_dir):
     """Approximate combined-score quantiles per subcategory."""
     return scoring.approx_score_quantiles(scoring.score_all_targets(load_clean_stores(spark, data_dir)))
+
+
+def run_rank_in_province_all_targets(spark, data_dir):
+    """Every target's ranking within every province, each against its own province mean."""
+    return scoring.rank_in_province_all_targets(load_clean_stores(spark, data_dir))
