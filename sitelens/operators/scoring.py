@@ -231,6 +231,11 @@ def mean_ratio_by_category(clean: DataFrame, province: str, target: str) -> Data
     )
 
 
+def join_middle_totals(counts: DataFrame, totals: DataFrame) -> DataFrame:
+    """Attaches each group's total to its per-subcategory counts (many-to-one inner equi-join)."""
+    return counts.join(totals, on=list(GROUP_KEYS), how="inner")
+
+
 def score_all_targets(clean: DataFrame) -> DataFrame:
     """Combined scores of every subcategory as a target at once, each against its own national mean.
 
@@ -239,7 +244,7 @@ def score_all_targets(clean: DataFrame) -> DataFrame:
     """
     counts = subcategory_counts(clean.filter(_not_null(GROUP_KEYS)))
     totals = counts.groupBy(*GROUP_KEYS).agg(F.sum("count").alias("middle_category_count"))
-    scored = counts.filter(F.col("subcategory").isNotNull()).join(totals, on=list(GROUP_KEYS), how="inner")
+    scored = join_middle_totals(counts.filter(F.col("subcategory").isNotNull()), totals)
     return with_scores(scored, scope=["subcategory"]).select(*SCORE_COLUMNS)
 
 
@@ -290,7 +295,7 @@ def rank_in_province_all_targets(clean: DataFrame) -> DataFrame:
     """
     counts = subcategory_counts(clean.filter(_not_null(GROUP_KEYS)))
     totals = counts.groupBy(*GROUP_KEYS).agg(F.sum("count").alias("middle_category_count"))
-    scored = counts.filter(F.col("subcategory").isNotNull()).join(totals, on=list(GROUP_KEYS), how="inner")
+    scored = join_middle_totals(counts.filter(F.col("subcategory").isNotNull()), totals)
     out = with_scores(scored, scope=["subcategory", "province"]).select(*SCORE_COLUMNS)
     rank = F.row_number().over(
         Window.partitionBy("subcategory", "province").orderBy(

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from sitelens.operators import scoring
 from sitelens.operators.cleaning import clean_stores
 from sitelens.operators.scoring_sql import DEFAULT_PROVINCE, DEFAULT_TARGET
+from sitelens.schema import SCORE_COLUMNS
+from sitelens.session import new_run_path
+from sitelens.sources import sinks
 from sitelens.sources.registry import read_store_rows
 
 
@@ -87,9 +90,25 @@ def run_mean_ratio_by_category(spark, data_dir, province: str = DEFAULT_PROVINCE
     return scoring.mean_ratio_by_category(load_clean_stores(spark, data_dir, province), province, target)
 
 
-def run_rank_all_targets(spark, data_dir):
-    """Every subcategory's national ranking in one table."""
-    return scoring.rank_all_targets(load_clean_stores(spark, data_dir))
+def publish_all_targets(scores: DataFrame, table: str) -> str:
+    """Publishes the all-targets score table as a new version partitioned by subcategory.
+
+    Rows are clustered by subcategory first, so each subcategory folder gets few files; the
+    table is bounded by places times taxonomy, so even a dominant subcategory stays small.
+    """
+    return sinks.publish_parquet(
+        scores.repartition("subcategory"), table, partition_by=["subcategory"], name="all_target_scores"
+    )
+
+
+def run_rank_all_targets(spark, data_dir, table: str | None = None):
+    """Every subcategory's national ranking, written partitioned by subcategory and read back in rank order."""
+    table = table or new_run_path(spark, "all_target_scores")
+    path = publish_all_targets(scoring.score_all_targets(load_clean_stores(spark, data_dir)), table)
+    published = spark.read.parquet(path).select(*SCORE_COLUMNS)
+    return published.orderBy(
+        "subcategory", F.col("combined_score").desc(), "province", "neighborhood", "middle_category"
+    )
 
 
 def run_best_per_province_all_targets(spark, data_dir):

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import csv
 import logging
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,11 +74,7 @@ def csv_scan(spark: SparkSession, paths: str | list[str], multi_line: bool = Tru
     groups: dict[tuple[str, ...], list[str]] = {}
     for f in files:
         groups.setdefault(parse_header(hadoop_fs.first_line(spark, f)), []).append(f)
-    parts = [_read_csv_group(spark, fs, h, multi_line) for h, fs in groups.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out
+    return union_regions([_read_csv_group(spark, fs, h, multi_line) for h, fs in groups.items()])
 
 
 def parquet_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,3 +95,22 @@ def count_rows(df: DataFrame, name: str) -> int:
     n = df.count()
     log.info("%s: %d rows", name, n)
     return n
+
+
+def strip_headers(df: DataFrame) -> DataFrame:
+    """Trims white space from column names (delivered headers are sometimes padded)."""
+    return df.toDF(*[c.strip() for c in df.columns])
+
+
+def drop_columns_matching(df: DataFrame, pattern: str = r"^(Unnamed|_c\d+$)") -> DataFrame:
+    """Drops columns whose names match a pattern: by default index columns and blank headers."""
+    keep = [c for c in df.columns if not re.search(pattern, c)]
+    return df.select(*[F.col(f"`{c}`") for c in keep])
+
+
+def union_regions(frames: list[DataFrame]) -> DataFrame:
+    """UNION ALL of regional tables aligned by column name; a column a table lacks is NULL there."""
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame, allowMissingColumns=True)
+    return out

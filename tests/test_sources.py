@@ -8,7 +8,7 @@ import zipfile
 
 from pyspark.sql import functions as F
 
-from sitelens.sources.registry import csv_scan, parquet_scan
+from sitelens.sources.registry import csv_scan, drop_columns_matching, parquet_scan, strip_headers, union_regions
 from sitelens.sources.zip_csv import zip_csv_scan
 
 
@@ -65,3 +65,11 @@ def test_parquet_scan_merges_schemas_and_ignores_other_files(spark, scratch):
     rows = parquet_scan(spark, f"{scratch}/p").select("store_id", "store_name", "ingest_seq")
     assert sorted(map(tuple, rows.collect())) == [("S1", "a", 1), ("S2", None, 2)]
     assert "store_id" in rows.columns and rows.filter(F.col("store_id").isNull()).count() == 0
+
+
+def test_header_helpers(spark):
+    df = spark.createDataFrame([(1, "a", "x", 2)], "`Unnamed: 0` int, ` store_id ` string, name string, _c3 int")
+    cleaned = drop_columns_matching(strip_headers(df))
+    assert cleaned.columns == ["store_id", "name"]
+    merged = union_regions([cleaned, spark.createDataFrame([("b",)], "store_id string")])
+    assert sorted(map(tuple, merged.collect())) == [("a", "x"), ("b", None)]
