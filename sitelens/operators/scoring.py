@@ -79,14 +79,13 @@ def with_scores(groups: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Adds ratio, weight and combined score; the mean is taken over ``groups`` within ``scope``.
 
     With no scope the mean is one scalar: a one-row aggregate joined as a broadcast (its size
-    is one row whatever the input).  With a scope (say, per subcategory) the means are a
-    grouped aggregate joined back on the scope keys; adaptive execution broadcasts them when
-    they are small.
+    is one row whatever the input).  With a scope (say, per subcategory) the mean is a window
+    average partitioned by the scope keys: one shuffle of the grouped table, whose partitions
+    are bounded by the places of one scope, not by the number of stores.
     """
     scope = list(scope)
     if scope:
-        means = groups.groupBy(*scope).agg(F.avg("middle_category_count").alias("_mean"))
-        joined = groups.join(means, on=scope, how="inner")
+        joined = groups.withColumn("_mean", F.avg("middle_category_count").over(Window.partitionBy(*scope)))
     else:
         mean = groups.agg(F.avg("middle_category_count").alias("_mean"))
         joined = groups.crossJoin(F.broadcast(mean))
@@ -236,16 +235,24 @@ def join_middle_totals(counts: DataFrame, totals: DataFrame) -> DataFrame:
     return counts.join(totals, on=list(GROUP_KEYS), how="inner")
 
 
-def score_all_targets(clean: DataFrame) -> DataFrame:
-    """Combined scores of every subcategory as a target at once, each against its own national mean.
+def counts_with_totals(clean: DataFrame) -> DataFrame:
+    """Per-subcategory counts of every group with the group's total, for non-NULL subcategories.
 
-    Counts per subcategory are rolled up to group totals (a NULL subcategory counts in the
-    total) and joined back; the means are one row per subcategory.
+    The total is a window sum over the group's counts (a NULL subcategory counts in it), which
+    replaces rolling the counts up and joining them back: the grouped counts are shuffled once
+    by the group keys.
     """
     counts = subcategory_counts(clean.filter(_not_null(GROUP_KEYS)))
-    totals = counts.groupBy(*GROUP_KEYS).agg(F.sum("count").alias("middle_category_count"))
-    scored = join_middle_totals(counts.filter(F.col("subcategory").isNotNull()), totals)
-    return with_scores(scored, scope=["subcategory"]).select(*SCORE_COLUMNS)
+    total = F.sum("count").over(Window.partitionBy(*GROUP_KEYS))
+    return (
+        counts.withColumn("middle_category_count", total.cast("long"))
+        .filter(F.col("subcategory").isNotNull())
+    )
+
+
+def score_all_targets(clean: DataFrame) -> DataFrame:
+    """Combined scores of every subcategory as a target at once, each against its own national mean."""
+    return with_scores(counts_with_totals(clean), scope=["subcategory"]).select(*SCORE_COLUMNS)
 
 
 def rank_all_targets(clean: DataFrame) -> DataFrame:
@@ -293,10 +300,7 @@ def rank_in_province_all_targets(clean: DataFrame) -> DataFrame:
     The per-province counterpart of :func:`score_all_targets`: any province ranking for any
     target becomes a lookup in one table, computed from one shared count.
     """
-    counts = subcategory_counts(clean.filter(_not_null(GROUP_KEYS)))
-    totals = counts.groupBy(*GROUP_KEYS).agg(F.sum("count").alias("middle_category_count"))
-    scored = join_middle_totals(counts.filter(F.col("subcategory").isNotNull()), totals)
-    out = with_scores(scored, scope=["subcategory", "province"]).select(*SCORE_COLUMNS)
+    out = with_scores(counts_with_totals(clean), scope=["subcategory", "province"]).select(*SCORE_COLUMNS)
     rank = F.row_number().over(
         Window.partitionBy("subcategory", "province").orderBy(
             F.col("combined_score").desc(), F.col("neighborhood").asc(), F.col("middle_category").asc()
