@@ -16,6 +16,9 @@ from sitelens.schema import NULL_TOKENS, REGION_SLUGS
 # A decimal number in plain or exponent form, after surrounding white space is removed.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
+# Characters a decimal number in plain or exponent form may contain.
+DECIMAL_CHARACTERS = "0123456789.eE+-"
+
 # The first decimal number in a text, with sign, fraction and exponent.
 NUMBER_IN_TEXT_PATTERN = r"([+-]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?)"
 
@@ -66,7 +69,9 @@ def parse_decimal(c: Column | str) -> Column:
     raw = _col(c)
     text = strip_space(raw)
     value = text.try_cast("double")
-    readable = present(raw) & text.rlike(DECIMAL_PATTERN)
+    # Only digits, point, exponent and signs (a character filter, cheaper than a regular
+    # expression); the cast rejects any misplaced one, so together they accept DECIMAL_PATTERN.
+    readable = present(raw) & (F.translate(text, DECIMAL_CHARACTERS, "") == F.lit(""))
     finite = ~F.isnan(value) & (F.abs(value) < F.lit(float("inf")))
     return F.when(readable & finite, value)
 
