@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -80,9 +80,20 @@ def explode_track_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def catalog_rows(pages: DataFrame) -> DataFrame:
-    """Four-column catalog rows for every item of the given pages, duplicates kept, plus the year."""
-    items = parse_pages(pages).select("query_year", F.explode(F.col("page.tracks.items")).alias("item"))
+def catalog_rows(pages: DataFrame, observation: Observation | None = None) -> DataFrame:
+    """Four-column catalog rows for every item of the given pages, duplicates kept, plus the year.
+
+    With an ``observation``, the pages read and the unreadable ones are counted while the rows
+    are produced (no extra pass): metrics ``pages`` and ``unreadable``.
+    """
+    parsed = parse_pages(pages)
+    if observation is not None:
+        parsed = parsed.observe(
+            observation,
+            F.count(F.lit(1)).alias("pages"),
+            F.count_if(F.col("page").isNull()).alias("unreadable"),
+        )
+    items = parsed.select("query_year", F.explode(F.col("page.tracks.items")).alias("item"))
     return items.select(
         F.col("item.id").alias("track_id"),
         F.col("item.name").alias("track_name"),
@@ -92,9 +103,9 @@ def catalog_rows(pages: DataFrame) -> DataFrame:
     )
 
 
-def track_catalog(pages: DataFrame, year: int) -> DataFrame:
+def track_catalog(pages: DataFrame, year: int, observation: Observation | None = None) -> DataFrame:
     """The four-column track table of one search year (a track on several pages repeats)."""
-    return catalog_rows(pages.filter(F.col("query_year") == F.lit(year))).select(*CATALOG_COLUMNS)
+    return catalog_rows(pages.filter(F.col("query_year") == F.lit(year)), observation).select(*CATALOG_COLUMNS)
 
 
 def latest_audio_features(features: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens.operators import tracks
@@ -44,12 +44,13 @@ def publish_track_catalog(catalog: DataFrame, out_dir: str) -> dict[str, str]:
 
 def run_track_catalog(spark, data_dir, year: int = DEFAULT_YEAR, out_dir: str | None = None):
     """The year's four-column track table, written as CSV and Parquet; unreadable pages are reported."""
-    pages = track_pages(spark, data_dir).filter(F.col("query_year") == F.lit(year))
-    bad = tracks.unreadable_pages(pages).count()
-    if bad:
-        log.warning("track_catalog: %d unreadable page(s) for year %d were skipped", bad, year)
-    catalog = tracks.track_catalog(pages, year)
+    seen = Observation("track_catalog_pages")
+    catalog = tracks.track_catalog(track_pages(spark, data_dir), year, seen)
     paths = publish_track_catalog(catalog, out_dir or new_run_path(spark, "track_catalog"))
+    figures = seen.get
+    if figures.get("unreadable"):
+        log.warning("track_catalog: %d of %d page(s) for year %d were unreadable and skipped",
+                    figures["unreadable"], figures["pages"], year)
     return spark.read.parquet(paths["parquet"])
 
 
