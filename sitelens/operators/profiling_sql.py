@@ -177,3 +177,52 @@ SELECT store_id, store_name, province, neighborhood, subcategory, longitude, lat
        snapshot_month = (SELECT MAX(snapshot_month) FROM ranked) AS in_latest
 FROM ranked WHERE rn = 1
 """
+
+SNAPSHOT_CHANGES_SQL = """
+WITH tagged AS (
+    SELECT *, regexp_replace(string_split(source_file, '_')[4], '\\.csv$', '') AS snapshot_month
+    FROM store_rows
+    WHERE store_id IS NOT NULL AND len(string_split(source_file, '_')) >= 4
+),
+months AS (
+    SELECT MAX(snapshot_month) AS new_month,
+           (SELECT MAX(snapshot_month) FROM tagged
+            WHERE snapshot_month < (SELECT MAX(snapshot_month) FROM tagged WHERE snapshot_month <> '')
+              AND snapshot_month <> '') AS old_month
+    FROM tagged WHERE snapshot_month <> ''
+),
+latest AS (
+    SELECT * FROM (
+        SELECT t.*, ROW_NUMBER() OVER (PARTITION BY store_id, snapshot_month ORDER BY ingest_seq DESC) AS rn
+        FROM tagged t
+    ) x WHERE rn = 1
+),
+o AS (SELECT l.* FROM latest l, months m WHERE l.snapshot_month = m.old_month),
+n AS (SELECT l.* FROM latest l, months m WHERE l.snapshot_month = m.new_month),
+paired AS (
+    SELECT COALESCE(o.store_id, n.store_id) AS store_id, o.store_name AS os, n.store_name AS ns,
+           o.province AS op, n.province AS np, o.neighborhood AS onb, n.neighborhood AS nnb,
+           o.subcategory AS osub, n.subcategory AS nsub, o.longitude AS olon, n.longitude AS nlon,
+           o.latitude AS olat, n.latitude AS nlat, o.store_id IS NOT NULL AS in_old, n.store_id IS NOT NULL AS in_new
+    FROM o FULL OUTER JOIN n ON o.store_id = n.store_id
+),
+diffs AS (
+    SELECT *, list_filter([
+        CASE WHEN os IS DISTINCT FROM ns THEN 'store_name' END,
+        CASE WHEN op IS DISTINCT FROM np THEN 'province' END,
+        CASE WHEN onb IS DISTINCT FROM nnb THEN 'neighborhood' END,
+        CASE WHEN osub IS DISTINCT FROM nsub THEN 'subcategory' END,
+        CASE WHEN olon IS DISTINCT FROM nlon THEN 'longitude' END,
+        CASE WHEN olat IS DISTINCT FROM nlat THEN 'latitude' END
+    ], lambda x: x IS NOT NULL) AS d
+    FROM paired
+)
+SELECT store_id,
+       CASE WHEN NOT in_old THEN 'opened' WHEN NOT in_new THEN 'closed'
+            WHEN len(d) > 0 THEN 'changed' ELSE 'unchanged' END AS status,
+       CASE WHEN in_old AND in_new THEN d ELSE []::VARCHAR[] END AS changed_fields,
+       os AS old_store_name, ns AS new_store_name, olon AS old_longitude, nlon AS new_longitude,
+       olat AS old_latitude, nlat AS new_latitude, (SELECT old_month FROM months) AS old_month,
+       (SELECT new_month FROM months) AS new_month
+FROM diffs
+"""

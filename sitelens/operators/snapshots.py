@@ -49,3 +49,59 @@ def flag_latest(current: DataFrame) -> DataFrame:
         .withColumn("in_latest", F.col("snapshot_month") == F.col("_newest"))
         .drop("_newest")
     )
+
+
+COMPARED_FIELDS = ("store_name", "province", "neighborhood", "subcategory", "longitude", "latitude")
+
+
+def snapshot_changes(raw: DataFrame, old_month: str | None = None, new_month: str | None = None) -> DataFrame:
+    """Stores opened, closed or changed between two delivery months (default: the two newest).
+
+    Per store id and month the row loaded last represents the store.  ``status`` is
+    ``opened`` (only in the new month), ``closed`` (only in the old one), ``changed`` (in both,
+    with a different name, place, subcategory or coordinate text) or ``unchanged``;
+    ``changed_fields`` lists what differs.  Stores in neither month are not listed.  The two
+    months are one-row aggregates joined as a broadcast; the comparison is one aggregate by
+    store id.
+    """
+    rows = snapshot_rows(raw)
+    months = rows.agg(F.max("snapshot_month").alias("_new"))
+    if new_month is not None:
+        months = months.select(F.lit(new_month).alias("_new"))
+    if old_month is not None:
+        months = months.withColumn("_old", F.lit(old_month))
+    else:
+        older = rows.crossJoin(F.broadcast(months)).filter(F.col("snapshot_month") < F.col("_new"))
+        months = months.crossJoin(F.broadcast(older.agg(F.max("snapshot_month").alias("_old"))))
+    tagged = rows.crossJoin(F.broadcast(months))
+    fields = F.struct("ingest_seq", *COMPARED_FIELDS)
+    per_store = tagged.groupBy("store_id").agg(
+        F.max(F.when(F.col("snapshot_month") == F.col("_old"), fields)).alias("_o"),
+        F.max(F.when(F.col("snapshot_month") == F.col("_new"), fields)).alias("_n"),
+        F.first("_old").alias("old_month"),
+        F.first("_new").alias("new_month"),
+    ).filter(F.col("_o").isNotNull() | F.col("_n").isNotNull())
+    differs = F.filter(
+        F.array(*[F.when(~F.col(f"_o.{c}").eqNullSafe(F.col(f"_n.{c}")), F.lit(c)) for c in COMPARED_FIELDS]),
+        lambda x: x.isNotNull(),
+    )
+    status = (
+        F.when(F.col("_o").isNull(), F.lit("opened"))
+        .when(F.col("_n").isNull(), F.lit("closed"))
+        .when(F.size(differs) > 0, F.lit("changed"))
+        .otherwise(F.lit("unchanged"))
+    )
+    both = F.col("_o").isNotNull() & F.col("_n").isNotNull()
+    return per_store.select(
+        "store_id",
+        status.alias("status"),
+        F.when(both, differs).otherwise(F.array().cast("array<string>")).alias("changed_fields"),
+        F.col("_o.store_name").alias("old_store_name"),
+        F.col("_n.store_name").alias("new_store_name"),
+        F.col("_o.longitude").alias("old_longitude"),
+        F.col("_n.longitude").alias("new_longitude"),
+        F.col("_o.latitude").alias("old_latitude"),
+        F.col("_n.latitude").alias("new_latitude"),
+        "old_month",
+        "new_month",
+    )

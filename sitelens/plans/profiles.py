@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sitelens.operators import profiling
 from sitelens.operators.cleaning import clean_stores, dedup_first_by, fill_zero_codes, integrate_clean
-from sitelens.operators.snapshots import flag_latest, merge_latest, snapshot_rows
+from sitelens.operators.snapshots import flag_latest, merge_latest, snapshot_changes, snapshot_rows
 from sitelens.plans.ingest import integrate_and_clean, publish_clean_stores, read_latest_stores
 from sitelens.plans.ingest import upsert_latest_stores
 from sitelens.plans.scores import load_clean_stores
@@ -157,3 +157,8 @@ def run_latest_store_per_id_table(spark, data_dir, table: str | None = None):
     table = table or new_run_path(spark, "latest_stores")
     upsert_latest_stores(spark, raw_stores(spark, data_dir), table)
     return read_latest_stores(spark, table)
+
+
+def run_snapshot_changes(spark, data_dir, old_month: str | None = None, new_month: str | None = None):
+    """Stores opened, closed or changed between two delivery months (default: the two newest)."""
+    return snapshot_changes(raw_stores(spark, data_dir), old_month, new_month)

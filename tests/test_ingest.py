@@ -8,7 +8,7 @@ import zipfile
 
 from pyspark.sql import functions as F
 
-from sitelens.operators.snapshots import CURRENT_COLUMNS
+from sitelens.operators.snapshots import CURRENT_COLUMNS, snapshot_changes
 from sitelens.plans import ingest
 from sitelens.sources import sinks
 
@@ -109,3 +109,27 @@ def test_integration_job_writes_csv_and_reports(spark, scratch, sf001):
     back = spark.read.option("header", True).csv(f"{scratch}/out/stores")
     assert "zone" in back.columns and "store_id" not in back.columns
     assert sorted(os.listdir(f"{scratch}/out/reports")) == ["duplicates", "missing", "out_of_range", "shape"]
+
+
+def test_snapshot_changes_classifies_each_store(spark):
+    rows = spark.createDataFrame(
+        [
+            ("S1", "a", "storeinfo_open_서울_202406.csv", 1, "127.0"),
+            ("S1", "a", "storeinfo_open_서울_202409.csv", 2, "127.0"),
+            ("S2", "b", "storeinfo_open_서울_202406.csv", 3, "127.0"),
+            ("S2", "b2", "storeinfo_open_서울_202409.csv", 4, "127.5"),
+            ("S3", "c", "storeinfo_open_서울_202406.csv", 5, "127.0"),
+            ("S4", "d", "storeinfo_open_서울_202409.csv", 6, "127.0"),
+            ("S5", "e", "storeinfo_open_서울_202403.csv", 7, "127.0"),
+        ],
+        "store_id string, store_name string, source_file string, ingest_seq long, longitude string",
+    )
+    for c in ("province", "neighborhood", "subcategory", "latitude"):
+        rows = rows.withColumn(c, F.lit("x"))
+    got = {r["store_id"]: (r["status"], r["changed_fields"]) for r in snapshot_changes(rows).collect()}
+    assert got == {
+        "S1": ("unchanged", []),
+        "S2": ("changed", ["store_name", "longitude"]),
+        "S3": ("closed", []),
+        "S4": ("opened", []),
+    }
