@@ -307,3 +307,24 @@ def rank_in_province_all_targets(clean: DataFrame) -> DataFrame:
         )
     )
     return out.withColumn("rank", rank).orderBy("subcategory", "province", "rank")
+
+
+def target_coverage(clean: DataFrame, target: str) -> DataFrame:
+    """How much evidence a target's ranking rests on, per province.
+
+    One row per province with at least one group holding the target: ``groups`` (ranked
+    neighborhood groups), ``target_stores`` and ``market_stores`` (stores of those groups'
+    middle categories), and ``mean_middle_count`` (the province's own mean, the scale of its
+    market-size weight).  Computed from the same single aggregate as the rankings.
+    """
+    groups = target_groups(clean, target)
+    return (
+        groups.groupBy("province")
+        .agg(
+            F.count(F.lit(1)).alias("groups"),
+            F.sum("count").cast("long").alias("target_stores"),
+            F.sum("middle_category_count").cast("long").alias("market_stores"),
+            F.avg("middle_category_count").alias("mean_middle_count"),
+        )
+        .orderBy(F.col("target_stores").desc(), F.col("province").asc())
+    )

@@ -310,3 +310,11 @@ SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY subcategory, province
                ORDER BY combined_score DESC, neighborhood, middle_category) AS INTEGER) AS rank
 FROM scored ORDER BY subcategory, province, rank
 """
+
+TARGET_COVERAGE_SQL = f"""
+SELECT province, CAST(COUNT(*) AS BIGINT) AS groups, CAST(SUM(count) AS BIGINT) AS target_stores,
+       CAST(SUM(middle_category_count) AS BIGINT) AS market_stores,
+       AVG(middle_category_count) AS mean_middle_count
+FROM ({RANK_BY_SCORE_SQL}) r
+GROUP BY province ORDER BY target_stores DESC, province
+"""

@@ -134,3 +134,8 @@ def run_approx_score_quantiles(spark, data_dir):
 def run_rank_in_province_all_targets(spark, data_dir):
     """Every target's ranking within every province, each against its own province mean."""
     return scoring.rank_in_province_all_targets(load_clean_stores(spark, data_dir))
+
+
+def run_target_coverage(spark, data_dir, target: str = DEFAULT_TARGET):
+    """Per province: groups, target stores and market size behind a target's ranking."""
+    return scoring.target_coverage(load_clean_stores(spark, data_dir), target)
