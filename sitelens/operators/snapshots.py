@@ -61,18 +61,16 @@ def snapshot_changes(raw: DataFrame, old_month: str | None = None, new_month: st
     ``opened`` (only in the new month), ``closed`` (only in the old one), ``changed`` (in both,
     with a different name, place, subcategory or coordinate text) or ``unchanged``;
     ``changed_fields`` lists what differs.  Stores in neither month are not listed.  The two
-    months are one-row aggregates joined as a broadcast; the comparison is one aggregate by
-    store id.
+    months come from one small aggregate joined as a one-row broadcast; the comparison is one
+    aggregate by store id.
     """
     rows = snapshot_rows(raw)
-    months = rows.agg(F.max("snapshot_month").alias("_new"))
-    if new_month is not None:
-        months = months.select(F.lit(new_month).alias("_new"))
-    if old_month is not None:
-        months = months.withColumn("_old", F.lit(old_month))
-    else:
-        older = rows.crossJoin(F.broadcast(months)).filter(F.col("snapshot_month") < F.col("_new"))
-        months = months.crossJoin(F.broadcast(older.agg(F.max("snapshot_month").alias("_old"))))
+    # Delivery months are few (one per quarter), so their distinct set is a small, bounded
+    # aggregate; it reads only the file-name column.
+    newest_first = F.sort_array(F.collect_set("snapshot_month"), asc=False)
+    new = F.lit(new_month) if new_month is not None else F.get("_months", 0)
+    old = F.lit(old_month) if old_month is not None else F.array_max(F.filter("_months", lambda m: m < new))
+    months = rows.agg(newest_first.alias("_months")).select(new.alias("_new"), old.alias("_old"))
     tagged = rows.crossJoin(F.broadcast(months))
     fields = F.struct("ingest_seq", *COMPARED_FIELDS)
     per_store = tagged.groupBy("store_id").agg(
