@@ -1,8 +1,8 @@
 """Scoring jobs over a data folder holding ``store_rows.parquet``.
 
 Each job reads the raw registry, applies standard cleaning and returns the
-ranking as a lazy DataFrame.  Parameters default to the Seoul / set-meal
-analysis; every literal of the original analysis is a parameter here.
+ranking as a lazy DataFrame.  Province and target are parameters; they default
+to a Seoul ranking for set-meal restaurants.
 """
 
 from __future__ import annotations
