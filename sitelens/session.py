@@ -32,6 +32,32 @@ def local_session(app: str = "sitelens", cores: int | str = "*", shuffle_partiti
     )
 
 
+# Settings suggested for large clusters (hundreds of executors, tens of terabytes per job).
+# Adaptive execution sizes shuffle partitions at run time from an upper bound, splits skewed
+# join partitions, and turns small join sides into broadcasts only after measuring them.
+CLUSTER_CONF: dict[str, str] = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def cluster_session(app: str = "sitelens", conf: dict[str, str] | None = None) -> SparkSession:
+    """A session for a cluster (master and resources come from the submitter) with :data:`CLUSTER_CONF`."""
+    builder = SparkSession.builder.appName(app)
+    for key, value in {**CLUSTER_CONF, **(conf or {})}.items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set to a fresh local folder only when unset."""
     current = spark.sparkContext.getCheckpointDir()
