@@ -60,20 +60,22 @@ def run_track_audio_features(spark, data_dir, year: int = DEFAULT_YEAR):
     return tracks.track_audio_features(catalog, audio_features(spark, data_dir))
 
 
-def most_popular_title(pages: DataFrame) -> DataFrame:
-    """One-row table holding the title of the most popular listed track (ties by track id)."""
+def most_popular_title(pages: DataFrame, features: DataFrame) -> DataFrame:
+    """One-row table: the title of the most popular listed track that has audio features (ties by id)."""
     items = tracks.explode_track_pages(pages).filter(F.col("track_name").isNotNull())
-    return items.orderBy(F.col("popularity").desc_nulls_last(), "track_id").limit(1).select("track_name")
+    complete = F.lit(True)
+    for m in tracks.SIMILARITY_FEATURES:
+        complete = complete & F.col(m).isNotNull()
+    with_features = tracks.latest_audio_features(features).filter(complete).select("track_id")
+    candidates = items.join(with_features, "track_id", "left_semi")
+    return candidates.orderBy(F.col("popularity").desc_nulls_last(), "track_id").limit(1).select("track_name")
 
 
 def run_similar_tracks(spark, data_dir, title: str | None = None, n: int = 10):
-    """The n tracks most similar in audio features to a title (default: the most popular track's title)."""
+    """The n tracks most similar in audio features to a title (default: the most popular track with features)."""
     pages = track_pages(spark, data_dir)
+    features = audio_features(spark, data_dir)
     if title is None:
-        first = most_popular_title(pages).first()
-        if first is None:
-            title = ""
-        else:
-            title = first["track_name"]
-    catalog = tracks.catalog_rows(pages)
-    return tracks.similar_tracks(catalog, audio_features(spark, data_dir), title, n)
+        first = most_popular_title(pages, features).first()
+        title = "" if first is None else first["track_name"]
+    return tracks.similar_tracks(tracks.catalog_rows(pages), features, title, n)
