@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from helpers import plan_text
-from sitelens.functions.labels import fixed_two_decimals
+from sitelens.functions.labels import fixed_two_decimals, shortest_float_text
 from sitelens.functions.text import parse_decimal
 from sitelens.plans import profiles, reports, scores, tracks
 
@@ -31,6 +31,7 @@ LAZY_JOBS = {
     "gazetteer_from_responses": reports.run_gazetteer_from_responses,
     "geocode_scores": reports.run_geocode_scores,
     "province_markers": reports.run_province_markers,
+    "neighborhood_markers": reports.run_neighborhood_markers,
     "explode_track_pages": tracks.run_explode_track_pages,
     "track_audio_features": tracks.run_track_audio_features,
 }
@@ -67,3 +68,11 @@ def test_two_decimal_labels_match_python(spark, values):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i long, v double")
     got = [r[1] for r in df.select("i", fixed_two_decimals("v")).orderBy("i").collect()]
     assert got == [f"{v:.2f}" for v in values]
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.floats(allow_nan=False, allow_infinity=False, width=64), min_size=1, max_size=300))
+def test_shortest_float_text_matches_python_repr(spark, values):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i long, v double")
+    got = [r[1] for r in df.select("i", shortest_float_text("v")).orderBy("i").collect()]
+    assert got == [repr(v) for v in values]
