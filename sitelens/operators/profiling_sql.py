@@ -226,3 +226,26 @@ SELECT store_id,
        (SELECT new_month FROM months) AS new_month
 FROM diffs
 """
+
+_SPARK_TYPE = (
+    "CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double' "
+    "WHEN 'INTEGER' THEN 'int' ELSE lower(column_type) END"
+)
+
+TABLE_SHAPE_SQL = f"""
+WITH raw_cols AS (
+    SELECT column_name, {_SPARK_TYPE} AS column_type, ROW_NUMBER() OVER () AS position
+    FROM (DESCRIBE SELECT * FROM store_rows)
+),
+clean_cols AS (
+    SELECT column_name, {_SPARK_TYPE} AS column_type, ROW_NUMBER() OVER () AS position
+    FROM (DESCRIBE {CLEAN_STORES_SQL})
+)
+SELECT 'clean' AS stage, CAST(position AS INTEGER) AS position, column_name, column_type,
+       (SELECT CAST(COUNT(*) AS BIGINT) FROM ({CLEAN_STORES_SQL}) c) AS rows
+FROM clean_cols
+UNION ALL
+SELECT 'raw', CAST(position AS INTEGER), column_name, column_type, (SELECT CAST(COUNT(*) AS BIGINT) FROM store_rows)
+FROM raw_cols
+ORDER BY stage, position
+"""
