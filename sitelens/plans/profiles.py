@@ -14,6 +14,7 @@ from sitelens.plans.scores import load_clean_stores
 from sitelens.session import new_run_path
 from sitelens.sources import sinks
 from sitelens.sources.registry import read_store_rows
+from sitelens.sources.sinks import read_csv_export
 
 
 def raw_stores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,10 +147,15 @@ def run_clean_stores(spark, data_dir, table: str | None = None):
 
 
 def run_integrate_and_clean(spark, data_dir, out_dir: str | None = None):
-    """Integration cleaning with deduplication: CSV export and audit reports, returning the clean rows."""
+    """Integration cleaning with deduplication: CSV export and audit reports, returning the exported rows.
+
+    The rows are read back from the CSV export with the clean schema; cleaning leaves no empty
+    text (it is a null token), so the export round-trips exactly.
+    """
     raw = raw_stores(spark, data_dir)
-    integrate_and_clean(spark, raw, out_dir or new_run_path(spark, "integrate_and_clean"))
-    return integrate_clean(raw)
+    out_dir = out_dir or new_run_path(spark, "integrate_and_clean")
+    integrate_and_clean(spark, raw, out_dir)
+    return read_csv_export(spark, f"{out_dir}/stores", integrate_clean(raw).schema)
 
 
 def run_latest_store_per_id_table(spark, data_dir, table: str | None = None):

@@ -87,6 +87,20 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
+def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Reads back a CSV export written by :func:`write_csv` with its declared schema."""
+    return (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("encoding", "UTF-8")
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", True)
+        .option("mode", "FAILFAST")
+        .csv(path)
+    )
+
+
 def write_text_lines(df: DataFrame, column: str, path: str) -> None:
     """One UTF-8 text line per row of ``column``."""
     df.select(F.col(column).alias("value")).write.mode("errorifexists").text(path)
