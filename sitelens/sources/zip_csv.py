@@ -1,12 +1,13 @@
 """Scan of CSV members inside ZIP archives.
 
-Spark has no ZIP source, so archives are loaded with the ``binaryFile``
-source and their members are streamed through Python's ``csv`` reader inside
-``mapInPandas``: one task per archive (archives are not splittable, and
-``binaryFile`` holds an archive of at most 2 GB in one row), emitting Arrow
-batches of bounded size.  Only top-level members whose names end in ``.csv``
-are read.  For very large deliveries, unpacking to plain CSV and using
-:func:`sitelens.sources.registry.csv_scan` parallelizes better.
+Spark has no ZIP source.  The ``binaryFile`` source lists the archives (paths
+and sizes only; their content is not loaded into rows), and ``mapInPandas``
+opens each archive through Arrow's file systems (local, HDFS, object stores)
+and streams its members through Python's ``csv`` reader, emitting Arrow batches
+of bounded size.  Archives are not splittable, so an archive is read by one
+task; memory stays bounded by the batch size, not by the archive size.  Only
+top-level members whose names end in ``.csv`` are read.  Listing headers reads
+only each archive's directory and the first line of each member.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import zipfile
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -27,8 +29,13 @@ def _top_level_csv(info: zipfile.ZipInfo) -> bool:
     return not info.is_dir() and "/" not in info.filename and info.filename.endswith(".csv")
 
 
-def _members(content: bytes):
-    with zipfile.ZipFile(io.BytesIO(content)) as zf:
+def _open_archive(path: str):
+    filesystem, inner = pafs.FileSystem.from_uri(path)
+    return filesystem.open_input_file(inner)
+
+
+def _members(path: str):
+    with _open_archive(path) as handle, zipfile.ZipFile(handle) as zf:
         for info in zf.infolist():
             if _top_level_csv(info):
                 with zf.open(info) as raw:
@@ -36,19 +43,23 @@ def _members(content: bytes):
                     yield info.filename, csv.reader(text)
 
 
+def archive_paths(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The ``.zip`` files under the given paths, one row each (content is not read)."""
+    return spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(paths).select("path")
+
+
 def _headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         out = []
-        for content in pdf["content"]:
-            for name, reader in _members(content):
+        for path in pdf["path"]:
+            for name, reader in _members(path):
                 out.append((name, list(next(reader, []))))
         yield pd.DataFrame(out, columns=["member_name", "header"])
 
 
 def member_headers(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """The header of every top-level CSV member of the archives: ``(member_name, header)``."""
-    archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(paths).select("content")
-    return archives.mapInPandas(_headers, "member_name string, header array<string>")
+    return archive_paths(spark, paths).mapInPandas(_headers, "member_name string, header array<string>")
 
 
 def _rows(columns: Sequence[str], with_line: bool):
@@ -61,8 +72,8 @@ def _rows(columns: Sequence[str], with_line: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         buffer: list[list] = []
         for pdf in batches:
-            for content in pdf["content"]:
-                for name, reader in _members(content):
+            for path in pdf["path"]:
+                for name, reader in _members(path):
                     header = next(reader, [])
                     slots = [index.get(h) for h in header]
                     for line_no, record in enumerate(reader, start=1):
@@ -107,5 +118,4 @@ def zip_csv_scan(
     fields = [T.StructField(c, T.StringType()) for c in columns] + [T.StructField("member_name", T.StringType())]
     if with_line_numbers:
         fields.append(T.StructField("member_line", T.LongType()))
-    archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(paths).select("content")
-    return archives.mapInPandas(_rows(columns, with_line_numbers), T.StructType(fields))
+    return archive_paths(spark, paths).mapInPandas(_rows(columns, with_line_numbers), T.StructType(fields))
