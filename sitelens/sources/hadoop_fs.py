@@ -1,7 +1,8 @@
 """Small file-system helpers over the Hadoop FileSystem API of the session.
 
 They work on any path Spark itself can read (local, HDFS, object stores) and are
-used only for listings, markers and header lines, never for table data.
+used only on the driver for version listings, commit markers and small manifests,
+never for table data.
 """
 
 from __future__ import annotations
@@ -28,23 +29,6 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
-def list_files(spark: SparkSession, path: str, suffix: str = "", recursive: bool = True) -> list[str]:
-    """Full paths of the files under a folder (or the path itself when it is a file)."""
-    fs, p = _fs_and_path(spark, path)
-    if not fs.exists(p):
-        return []
-    if fs.getFileStatus(p).isFile():
-        return [p.toString()] if p.getName().endswith(suffix) else []
-    out = []
-    it = fs.listFiles(p, recursive)
-    while it.hasNext():
-        st = it.next()
-        name = st.getPath().getName()
-        if name.endswith(suffix) and not name.startswith(("_", ".")):
-            out.append(st.getPath().toString())
-    return sorted(out)
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Creates a small UTF-8 text file (a marker or manifest); fails if it already exists."""
     fs, p = _fs_and_path(spark, path)
@@ -67,20 +51,6 @@ def read_text(spark: SparkSession, path: str, limit: int = 1 << 20) -> str:
         stream.close()
 
 
-def first_line(spark: SparkSession, path: str, max_bytes: int = 1 << 16) -> str:
-    """The first line of a text file (a CSV header), read without scanning the file."""
-    fs, p = _fs_and_path(spark, path)
-    stream = fs.open(p)
-    try:
-        jvm = spark.sparkContext._jvm
-        n = min(max_bytes, fs.getFileStatus(p).getLen())
-        data = bytes(jvm.org.apache.commons.io.IOUtils.toByteArray(stream, n))
-    finally:
-        stream.close()
-    text = data.decode("utf-8", errors="replace")
-    return text.splitlines()[0] if text else ""
-
-
 def ensure_commit_marker(spark: SparkSession) -> None:
     """Makes sure Spark's job commit writes the ``_SUCCESS`` marker that completes a version."""
     conf = spark.sparkContext._jsc.hadoopConfiguration()

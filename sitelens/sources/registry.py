@@ -2,24 +2,29 @@
 
 Registry CSV files are read as text with Spark's CSV source.  Delivered files
 may order their columns differently or lack some, and a multi-file CSV scan
-matches columns by position, so files are grouped by header first: each group
-is one scan with the header as its declared all-text schema, Korean headers are
-renamed to the library's English names, and the groups are unioned by name.
-Only the header line of each file is read on the driver.
+matches columns by position, so files are grouped by header first: a small
+Spark job lists the files and reads each one's header line (tasks open the
+files through Arrow's file systems and read only the first line), then each
+group is one scan with the header as its declared all-text schema, Korean
+headers are renamed to the library's English names, and the groups are unioned
+by name.  Only (file, header) pairs reach the driver.
 """
 
 from __future__ import annotations
 
 import csv
+import io
 import logging
 import re
 
+import pandas as pd
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sitelens.schema import SOURCE_TO_ENGLISH
-from sitelens.sources import hadoop_fs
+from sitelens.sources.arrow_files import open_input_stream
 
 log = logging.getLogger("sitelens")
 
@@ -45,6 +50,23 @@ def parse_header(line: str) -> tuple[str, ...]:
     return tuple(next(csv.reader([line])) if line else ())
 
 
+def _header_lines(batches):
+    for pdf in batches:
+        out = []
+        for path in pdf["path"]:
+            with open_input_stream(path) as stream:
+                first = io.TextIOWrapper(stream, encoding="utf-8", newline="").readline()
+            out.append((path, first.rstrip("\r\n")))
+        yield pd.DataFrame(out, columns=["path", "header"])
+
+
+def file_headers(spark: SparkSession, paths: str | list[str], suffix: str = ".csv") -> list[tuple[str, str]]:
+    """(path, header line) of every file under the given paths whose name ends in ``suffix``."""
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", f"*{suffix}").option(
+        "recursiveFileLookup", True).load(paths).select("path")
+    return [(r["path"], r["header"]) for r in listed.mapInPandas(_header_lines, "path string, header string").collect()]
+
+
 def _read_csv_group(spark: SparkSession, files: list[str], header: tuple[str, ...], multi_line: bool) -> DataFrame:
     schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(header))])
     df = (
@@ -68,12 +90,12 @@ def csv_scan(spark: SparkSession, paths: str | list[str], multi_line: bool = Tru
     breaks inside quoted fields (each file is then read by one task).
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    files = [f for p in paths for f in hadoop_fs.list_files(spark, p, suffix=".csv")]
-    if not files:
+    headers = file_headers(spark, paths, ".csv")
+    if not headers:
         raise FileNotFoundError(f"no CSV files under {paths}")
     groups: dict[tuple[str, ...], list[str]] = {}
-    for f in files:
-        groups.setdefault(parse_header(hadoop_fs.first_line(spark, f)), []).append(f)
+    for path, header in sorted(headers):
+        groups.setdefault(parse_header(header), []).append(path)
     return union_regions([_read_csv_group(spark, fs, h, multi_line) for h, fs in groups.items()])
 
 

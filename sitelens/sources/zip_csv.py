@@ -18,10 +18,11 @@ import zipfile
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from sitelens.sources.arrow_files import open_input_file
+
 BATCH_ROWS = 10_000
 
 
@@ -29,13 +30,8 @@ def _top_level_csv(info: zipfile.ZipInfo) -> bool:
     return not info.is_dir() and "/" not in info.filename and info.filename.endswith(".csv")
 
 
-def _open_archive(path: str):
-    filesystem, inner = pafs.FileSystem.from_uri(path)
-    return filesystem.open_input_file(inner)
-
-
 def _members(path: str):
-    with _open_archive(path) as handle, zipfile.ZipFile(handle) as zf:
+    with open_input_file(path) as handle, zipfile.ZipFile(handle) as zf:
         for info in zf.infolist():
             if _top_level_csv(info):
                 with zf.open(info) as raw:
