@@ -1,0 +1 @@
+"""Column helpers: null tokens, number parsing, file-name parts, region slugs and labels."""

@@ -1,0 +1 @@
+"""DataFrame transformations: cleaning, scoring, profiling, snapshots, geocoding and tracks."""

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import plan_text
-from sitelens.operators import scoring
+from sitelens.operators import profiling, scoring
 from sitelens.plans.scores import load_clean_stores
 
 SPEC = "province string, district string, neighborhood string, middle_category string, subcategory string, n int"
@@ -184,3 +184,16 @@ def test_flagship_plan_prunes_and_pushes_the_province_filter(spark, sf001):
     assert "road_address" not in read_schema and "lot_code" not in read_schema
     assert "Python" not in plan
     assert "BroadcastExchange" in plan or "BroadcastNestedLoopJoin" in plan
+
+
+def test_target_filed_under_two_middle_categories_gives_two_rows(spark):
+    # Made-up stores: the target "t" appears under middle categories M and N in one neighborhood.
+    rows = expand(spark.createDataFrame([
+        ("P", "D1", "A", "M", "t", 1),
+        ("P", "D1", "A", "M", "u", 1),
+        ("P", "D1", "A", "N", "t", 3),
+    ], SPEC))
+    got = [(r["middle_category"], r["count"], r["middle_category_count"]) for r in scoring.rank_by_score(rows, "t").collect()]
+    assert sorted(got) == [("M", 1, 2), ("N", 3, 3)]
+    flagged = profiling.ambiguous_subcategories(rows).collect()
+    assert [(r["subcategory"], r["middle_categories"], r["stores"]) for r in flagged] == [("t", ["M", "N"], 4)]
