@@ -6,7 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import plan_text
-from sitelens.functions.text import parse_decimal, parse_whole_number, region_slug, region_token, snapshot_month
+from sitelens.functions.text import (
+    extract_number,
+    parse_decimal,
+    parse_whole_number,
+    region_slug,
+    region_token,
+    snapshot_month,
+)
 from sitelens.operators.cleaning import clean_stores, integrate_clean
 from sitelens.operators.profiling import invalid_coordinates, missing_coordinates
 
@@ -97,3 +104,9 @@ def test_cleaning_plan_has_no_shuffle_and_no_python(spark, sf001):
     pruned = plan_text(clean_stores(raw).select("province", F.col("zone")))
     read_schema = [line for line in pruned.splitlines() if "ReadSchema" in line]
     assert read_schema and all("building_id" not in line for line in read_schema)
+
+
+def test_first_number_in_text(spark):
+    texts = ["score=1e-05)", "count=35,", "no digits", "-2.5 and 3", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(extract_number("t")).collect()] == [1e-05, 35.0, None, -2.5, None]

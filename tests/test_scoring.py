@@ -197,3 +197,12 @@ def test_target_filed_under_two_middle_categories_gives_two_rows(spark):
     assert sorted(got) == [("M", 1, 2), ("N", 3, 3)]
     flagged = profiling.ambiguous_subcategories(rows).collect()
     assert [(r["subcategory"], r["middle_categories"], r["stores"]) for r in flagged] == [("t", ["M", "N"], 4)]
+
+
+def test_counting_totalling_and_joining_equals_the_fused_aggregate(stores):
+    counts = scoring.subcategory_counts(stores.filter("neighborhood IS NOT NULL"))
+    totals = scoring.middle_category_totals(stores.filter("neighborhood IS NOT NULL"))
+    joined = scoring.join_middle_totals(counts.filter(F.col("subcategory") == "t"), totals)
+    fused = scoring.target_groups(stores, "t")
+    columns = ["province", "neighborhood", "middle_category", "subcategory", "count", "middle_category_count"]
+    assert sorted(map(tuple, joined.select(*columns).collect())) == sorted(map(tuple, fused.select(*columns).collect()))
