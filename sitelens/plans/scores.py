@@ -93,12 +93,12 @@ def run_mean_ratio_by_category(spark, data_dir, province: str = DEFAULT_PROVINCE
 def publish_all_targets(scores: DataFrame, table: str) -> str:
     """Publishes the all-targets score table as a new version partitioned by subcategory.
 
-    Rows are clustered by subcategory first, so each subcategory folder gets few files; the
-    table is bounded by places times taxonomy, so even a dominant subcategory stays small.
+    Rows are range-partitioned by (subcategory, province, neighborhood) first: each
+    subcategory folder gets few files, and a subcategory holding a large share of the rows is
+    split across several writers at province and neighborhood boundaries.
     """
-    return sinks.publish_parquet(
-        scores.repartition("subcategory"), table, partition_by=["subcategory"], name="all_target_scores"
-    )
+    clustered = scores.repartitionByRange("subcategory", "province", "neighborhood")
+    return sinks.publish_parquet(clustered, table, partition_by=["subcategory"], name="all_target_scores")
 
 
 def run_rank_all_targets(spark, data_dir, table: str | None = None):
