@@ -24,7 +24,7 @@ def _q(pattern: str) -> str:
 
 
 def _text(key: str) -> str:
-    pat = _q(rf"(?:^Row\(|, ){key}='(.*?)'{_END}")
+    pat = _q(rf"(?:^Row\(|, ){key}='(.*?)'(?:, [^=,']+=|\)$|$)")
     return f"CASE WHEN regexp_matches(line, '{pat}') THEN regexp_extract(line, '{pat}', 1) END"
 
 
