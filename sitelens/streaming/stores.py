@@ -7,9 +7,9 @@ it left off with nothing lost or written twice:
 * the clean table uses the Parquet file sink, whose commit log makes appends
   exactly-once;
 * the counts are a stateful aggregation (state checkpointed with the query)
-  whose updated rows are appended per micro-batch, tagged with the batch id; a
-  replayed batch rewrites the same rows, and readers take each key's row from
-  the newest batch.
+  whose updated rows are appended per micro-batch into a folder per batch id; a
+  replayed batch rewrites the same rows, readers take each key's row from the
+  newest batch, and a compaction step folds old batches into a snapshot.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sitelens.operators.cleaning import clean_stores
 from sitelens.schema import GROUP_KEYS
+from sitelens.sources import sinks
 
 STREAM_CLEAN_COLUMNS = (
     "store_name", "branch_name", "province", "neighborhood", "middle_category", "subcategory",
@@ -51,7 +52,8 @@ def start_clean_stores_stream(
 
 def _append_updates(sink: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(sink)
+        tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        tagged.write.mode("append").partitionBy("batch_id").parquet(sink)
 
     return write
 
@@ -74,8 +76,40 @@ def start_subcategory_counts_stream(
     return writer.start()
 
 
-def current_counts(spark: SparkSession, sink: str) -> DataFrame:
-    """The latest count of every key from the appended updates (newest batch wins; replays are identical)."""
-    updates = spark.read.parquet(sink)
+def _latest_per_key(updates: DataFrame) -> DataFrame:
     latest = F.max(F.struct("batch_id", "count")).alias("_u")
-    return updates.groupBy(*COUNT_KEYS).agg(latest).select(*COUNT_KEYS, F.col("_u.count").alias("count"))
+    return updates.groupBy(*COUNT_KEYS).agg(latest).select(
+        *COUNT_KEYS, F.col("_u.batch_id").alias("batch_id"), F.col("_u.count").alias("count")
+    )
+
+
+def _updates_since_snapshot(spark: SparkSession, sink: str, compacted: str | None) -> DataFrame:
+    """Update rows, with the newest compacted snapshot standing in for the batches it covers."""
+    columns = [*COUNT_KEYS, "count", "batch_id"]
+    updates = spark.read.parquet(sink).select(*columns)
+    if compacted is None or sinks.latest_version(spark, compacted) is None:
+        return updates
+    snapshot = sinks.read_published(spark, compacted).select(*columns)
+    through = snapshot.agg(F.max("batch_id")).first()[0]
+    if through is None:
+        return updates
+    return snapshot.unionByName(updates.filter(F.col("batch_id") > F.lit(through)))
+
+
+def current_counts(spark: SparkSession, sink: str, compacted: str | None = None) -> DataFrame:
+    """The latest count of every key (newest batch wins; a replayed batch repeats identical rows).
+
+    With ``compacted`` (a table published by :func:`compact_counts`), only the update batches
+    after the snapshot are read; the batch folders before it are pruned by partition.
+    """
+    return _latest_per_key(_updates_since_snapshot(spark, sink, compacted)).select(*COUNT_KEYS, "count")
+
+
+def compact_counts(spark: SparkSession, sink: str, compacted: str) -> str:
+    """Folds the appended updates into a published snapshot of the current counts.
+
+    Each row keeps the batch id of its latest update, so later reads combine the snapshot with
+    the newer batches only.  Returns the published version path.
+    """
+    latest = _latest_per_key(_updates_since_snapshot(spark, sink, compacted))
+    return sinks.publish_parquet(latest, compacted, name="subcategory_counts")
