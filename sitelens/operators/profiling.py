@@ -157,6 +157,7 @@ def top_values(df: DataFrame, column: str, n: int = 10, name: str = "stores") ->
     """The n most frequent values, ties by value ascending, ranked from 1."""
     order = [F.col(name).desc(), F.col(column).asc()]
     top = df.groupBy(column).agg(F.count(F.lit(1)).alias(name)).orderBy(*order).limit(n)
+    # Numbering runs over the n rows the ordered limit kept, in one task.
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
     return ranked.select("rank", column, name).orderBy("rank")
 
@@ -169,6 +170,7 @@ def preview_rows(df: DataFrame, n: int = 5, order: str = "ingest_seq", columns:
     cols = list(columns) or [c for c in df.columns if c != order]
     head = df.orderBy(F.col(order).asc()).limit(n)
     tail = df.orderBy(F.col(order).desc()).limit(n)
+    # Numbering runs over the n rows each ordered limit kept, in one task.
     head = head.withColumn("pos", F.row_number().over(Window.orderBy(F.col(order).asc())))
     tail = tail.withColumn("pos", F.row_number().over(Window.orderBy(F.col(order).desc())))
     out = head.select(F.lit("head").alias("end"), "pos", order, *cols).unionByName(

@@ -209,14 +209,18 @@ def mean_middle_count(clean: DataFrame, target: str, province: str | None = None
 def top_n_by_metric(
     clean: DataFrame, province: str, target: str, metric: str = "combined_score", n: int = 10
 ) -> DataFrame:
-    """The n best rows of a province ranking by the chosen metric, numbered from 1."""
+    """The n best rows of a province ranking by the chosen metric, numbered from 1.
+
+    A per-province row number with ``rank <= n``: Catalyst keeps at most n rows per task
+    before the shuffle (a group limit).
+    """
     if metric not in METRICS:
         raise ValueError(f"metric must be one of {METRICS}, got {metric!r}")
     scoped = clean.filter(F.col("province") == F.lit(province))
     scored = score_target(scoped, target).select(*SCORE_COLUMNS)
     order = [F.col(metric).desc(), *[F.col(k).asc() for k in GROUP_KEYS]]
-    top = scored.orderBy(*order).limit(n)
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order))).orderBy("rank")
+    ranked = scored.withColumn("rank", F.row_number().over(Window.partitionBy("province").orderBy(*order)))
+    return ranked.filter(F.col("rank") <= n).orderBy("rank")
 
 
 def mean_ratio_by_category(clean: DataFrame, province: str, target: str) -> DataFrame:

@@ -180,6 +180,7 @@ def similar_tracks(
         .select("track_id", "track_name", "track_artist", F.sqrt(sq).alias("distance"))
     )
     top = candidates.orderBy("distance", "track_id").limit(n)
+    # Numbering runs over the n rows the ordered limit kept, in one task.
     return top.select(
         F.row_number().over(Window.orderBy("distance", "track_id")).cast("int").alias("rank"),
         "track_id", "track_name", "track_artist", "distance",
