@@ -27,6 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitelens.functions.text import snapshot_month
 from sitelens.schema import GROUP_KEYS, RATIO_COLUMNS, SCORE_COLUMNS
 
 METRICS = ("combined_score", "subcategory_ratio", "middle_category_count")
@@ -332,3 +333,41 @@ def target_coverage(clean: DataFrame, target: str) -> DataFrame:
         )
         .orderBy(F.col("target_stores").desc(), F.col("province").asc())
     )
+
+
+def rank_changes(clean: DataFrame, target: str, old_month: str | None = None, new_month: str | None = None) -> DataFrame:
+    """How a target's province rankings moved between two delivery months (default: the two newest).
+
+    Each month's stores (month = the ``yyyyMM`` part of ``source_file``) are scored on their
+    own, every province against its own mean, and ranked as in :func:`rank_in_each_province`.
+    One row per group ranked in either month: ranks and scores of both months (NULL where the
+    group is absent) and ``rank_change`` = old rank - new rank (positive: moved up).  The
+    months come from one small aggregate joined as a one-row broadcast.
+    """
+    dated = clean.withColumn("_month", snapshot_month("source_file")).filter(F.col("_month").isNotNull() & (F.col("_month") != ""))
+    newest_first = F.sort_array(F.collect_set("_month"), asc=False)
+    new = F.lit(new_month) if new_month is not None else F.get("_months", 0)
+    old = F.lit(old_month) if old_month is not None else F.array_max(F.filter("_months", lambda m: m < new))
+    months = dated.agg(newest_first.alias("_months")).select(new.alias("_new"), old.alias("_old"))
+    tagged = dated.crossJoin(F.broadcast(months)).filter(
+        (F.col("_month") == F.col("_new")) | (F.col("_month") == F.col("_old"))
+    ).withColumn("_which", F.when(F.col("_month") == F.col("_new"), F.lit("new")).otherwise(F.lit("old")))
+    keys = ["_which", *GROUP_KEYS]
+    groups = target_groups(tagged, target, keys)
+    scored = with_scores(groups, scope=["_which", "province"])
+    ranked = scored.withColumn("_rank", _rank_within(["_which", "province"], ["neighborhood", "middle_category"]))
+
+    def side(which: str) -> Column:
+        return F.max(F.when(F.col("_which") == F.lit(which), F.struct("_rank", "combined_score")))
+
+    both = ranked.groupBy(*GROUP_KEYS).agg(side("old").alias("_o"), side("new").alias("_n"))
+    return both.select(
+        *GROUP_KEYS,
+        F.lit(target).alias("subcategory"),
+        F.col("_o._rank").alias("old_rank"),
+        F.col("_n._rank").alias("new_rank"),
+        (F.col("_o._rank") - F.col("_n._rank")).alias("rank_change"),
+        F.col("_o.combined_score").alias("old_score"),
+        F.col("_n.combined_score").alias("new_score"),
+    ).orderBy("province", F.col("new_rank").asc_nulls_last(), F.col("old_rank").asc_nulls_last(), "neighborhood",
+              "middle_category")

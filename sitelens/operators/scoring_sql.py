@@ -318,3 +318,46 @@ SELECT province, CAST(COUNT(*) AS BIGINT) AS groups, CAST(SUM(count) AS BIGINT)
 FROM ({RANK_BY_SCORE_SQL}) r
 GROUP BY province ORDER BY target_stores DESC, province
 """
+
+RANK_CHANGES_SQL = f"""
+WITH clean AS ({CLEAN_STORES_SQL}),
+dated AS (
+    SELECT *, regexp_replace(string_split(source_file, '_')[4], '\\.csv$', '') AS month
+    FROM clean WHERE len(string_split(source_file, '_')) >= 4
+),
+months AS (
+    SELECT MAX(month) AS new_month,
+           (SELECT MAX(month) FROM dated WHERE month <> ''
+              AND month < (SELECT MAX(month) FROM dated WHERE month <> '')) AS old_month
+    FROM dated WHERE month <> ''
+),
+tagged AS (
+    SELECT d.*, CASE WHEN d.month = m.new_month THEN 'new' ELSE 'old' END AS which
+    FROM dated d, months m WHERE d.month = m.new_month OR d.month = m.old_month
+),
+groups AS (
+    SELECT which, province, neighborhood, middle_category,
+           COUNT(*) FILTER (WHERE subcategory = '{DEFAULT_TARGET}') AS cnt, COUNT(*) AS total
+    FROM tagged
+    WHERE province IS NOT NULL AND neighborhood IS NOT NULL AND middle_category IS NOT NULL
+    GROUP BY which, province, neighborhood, middle_category
+),
+scored AS (
+    SELECT *, CAST(cnt AS DOUBLE) / total
+              + CAST(total AS DOUBLE) / AVG(total) OVER (PARTITION BY which, province) AS score
+    FROM groups WHERE cnt > 0
+),
+ranked AS (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY which, province
+                                 ORDER BY score DESC, neighborhood, middle_category) AS rnk
+    FROM scored
+)
+SELECT province, neighborhood, middle_category, '{DEFAULT_TARGET}' AS subcategory,
+       MAX(rnk) FILTER (WHERE which = 'old') AS old_rank,
+       MAX(rnk) FILTER (WHERE which = 'new') AS new_rank,
+       MAX(rnk) FILTER (WHERE which = 'old') - MAX(rnk) FILTER (WHERE which = 'new') AS rank_change,
+       MAX(score) FILTER (WHERE which = 'old') AS old_score,
+       MAX(score) FILTER (WHERE which = 'new') AS new_score
+FROM ranked GROUP BY province, neighborhood, middle_category
+ORDER BY province, new_rank NULLS LAST, old_rank NULLS LAST, neighborhood, middle_category
+"""

@@ -139,3 +139,8 @@ def run_rank_in_province_all_targets(spark, data_dir):
 def run_target_coverage(spark, data_dir, target: str = DEFAULT_TARGET):
     """Per province: groups, target stores and market size behind a target's ranking."""
     return scoring.target_coverage(load_clean_stores(spark, data_dir), target)
+
+
+def run_rank_changes(spark, data_dir, target: str = DEFAULT_TARGET):
+    """How the target's province rankings moved between the two newest delivery months."""
+    return scoring.rank_changes(load_clean_stores(spark, data_dir), target)
