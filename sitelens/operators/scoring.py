@@ -371,3 +371,17 @@ def rank_changes(clean: DataFrame, target: str, old_month: str | None = None, ne
         F.col("_n.combined_score").alias("new_score"),
     ).orderBy("province", F.col("new_rank").asc_nulls_last(), F.col("old_rank").asc_nulls_last(), "neighborhood",
               "middle_category")
+
+
+def rank_in_each_district(clean: DataFrame, target: str) -> DataFrame:
+    """Every district's own ranking of its neighborhoods, each against the district's own mean.
+
+    Groups are (province, district, neighborhood, middle category), so same-named
+    neighborhoods of different districts stay apart; rows with a NULL district are ignored.
+    ``rank`` is the position within (province, district).
+    """
+    keys = ["province", "district", "neighborhood", "middle_category"]
+    groups = target_groups(clean, target, keys)
+    scored = with_scores(groups, scope=["province", "district"])
+    ranked = scored.withColumn("rank", _rank_within(["province", "district"], ["neighborhood", "middle_category"]))
+    return ranked.select("province", "district", *SCORE_COLUMNS[1:], "rank").orderBy("province", "district", "rank")

@@ -361,3 +361,26 @@ SELECT province, neighborhood, middle_category, '{DEFAULT_TARGET}' AS subcategor
 FROM ranked GROUP BY province, neighborhood, middle_category
 ORDER BY province, new_rank NULLS LAST, old_rank NULLS LAST, neighborhood, middle_category
 """
+
+RANK_IN_EACH_DISTRICT_SQL = f"""
+WITH clean AS ({CLEAN_STORES_SQL}),
+groups AS (
+    SELECT province, district, neighborhood, middle_category, '{DEFAULT_TARGET}' AS subcategory,
+           CAST(COUNT(*) FILTER (WHERE subcategory = '{DEFAULT_TARGET}') AS BIGINT) AS count,
+           CAST(COUNT(*) AS BIGINT) AS middle_category_count
+    FROM clean
+    WHERE province IS NOT NULL AND district IS NOT NULL AND neighborhood IS NOT NULL
+      AND middle_category IS NOT NULL
+    GROUP BY province, district, neighborhood, middle_category
+),
+kept AS (SELECT *, CAST(count AS DOUBLE) / middle_category_count AS subcategory_ratio FROM groups WHERE count > 0),
+weighted AS (
+    SELECT *, CAST(middle_category_count AS DOUBLE)
+              / AVG(middle_category_count) OVER (PARTITION BY province, district) AS weighted_middle_category
+    FROM kept
+),
+scored AS (SELECT *, subcategory_ratio + weighted_middle_category AS combined_score FROM weighted)
+SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY province, district
+               ORDER BY combined_score DESC, neighborhood, middle_category) AS INTEGER) AS rank
+FROM scored ORDER BY province, district, rank
+"""

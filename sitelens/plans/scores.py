@@ -144,3 +144,8 @@ def run_target_coverage(spark, data_dir, target: str = DEFAULT_TARGET):
 def run_rank_changes(spark, data_dir, target: str = DEFAULT_TARGET):
     """How the target's province rankings moved between the two newest delivery months."""
     return scoring.rank_changes(load_clean_stores(spark, data_dir), target)
+
+
+def run_rank_in_each_district(spark, data_dir, target: str = DEFAULT_TARGET):
+    """Every district's own neighborhood ranking for the target."""
+    return scoring.rank_in_each_district(load_clean_stores(spark, data_dir), target)
