@@ -93,11 +93,11 @@ def run_mean_ratio_by_category(spark, data_dir, province: str = DEFAULT_PROVINCE
 def publish_all_targets(scores: DataFrame, table: str) -> str:
     """Publishes the all-targets score table as a new version partitioned by subcategory.
 
-    Rows are range-partitioned by (subcategory, province, neighborhood) first: each
-    subcategory folder gets few files, and a subcategory holding a large share of the rows is
-    split across several writers at province and neighborhood boundaries.
+    Rows are hash-partitioned by (subcategory, province) first: a subcategory folder gets at
+    most one file per province, and a subcategory holding a large share of the rows is
+    spread over the writers of its provinces instead of one.
     """
-    clustered = scores.repartitionByRange("subcategory", "province", "neighborhood")
+    clustered = scores.repartition("subcategory", "province")
     return sinks.publish_parquet(clustered, table, partition_by=["subcategory"], name="all_target_scores")
 
 
