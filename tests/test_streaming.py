@@ -11,6 +11,7 @@ from sitelens.streaming import stores
 
 
 def split_registry(spark, sf_dir: str, folder: str, parts: int) -> list:
+    """The registry cut into delivery-sized pieces that together hold every row once."""
     raw = spark.read.parquet(f"{sf_dir}/store_rows.parquet")
     pieces = [raw.filter(F.col("ingest_seq") % parts == i) for i in range(parts)]
     return pieces
