@@ -169,7 +169,8 @@ def quarterly_refresh_and_rank(
     """Refresh raw stores, clean them and rank one province, publishing only when every stage succeeds.
 
     Stages write under ``<base>/runs/<run_id>/<stage>``; a rerun with the same ``run_id``
-    resumes after the last completed stage.  Publishing writes a manifest under
+    resumes after the last completed stage.  Run ids should sort in time order (for
+    example ``2024Q3``), since readers take the greatest published one.  Publishing writes a manifest under
     ``<base>/published``, and readers (:func:`published_run`) only ever see complete runs.
     """
     run_dir = f"{base}/runs/{run_id}"
@@ -199,7 +200,7 @@ def quarterly_refresh_and_rank(
 
 
 def published_run(spark: SparkSession, base: str) -> dict[str, str] | None:
-    """The manifest of the newest published quarterly run, or None."""
+    """The manifest of the published quarterly run with the greatest run id, or None."""
     names = sorted(n for n in hadoop_fs.list_names(spark, f"{base}/published") if n.endswith(".json"))
     if not names:
         return None
