@@ -206,3 +206,11 @@ def test_counting_totalling_and_joining_equals_the_fused_aggregate(stores):
     fused = scoring.target_groups(stores, "t")
     columns = ["province", "neighborhood", "middle_category", "subcategory", "count", "middle_category_count"]
     assert sorted(map(tuple, joined.select(*columns).collect())) == sorted(map(tuple, fused.select(*columns).collect()))
+
+
+def test_flagship_scans_the_registry_once(spark, sf001):
+    ranking = scoring.rank_in_province(load_clean_stores(spark, sf001, "서울특별시"), "서울특별시", "가정식백반")
+    ranking.collect()
+    final = plan_text(ranking, mode="simple").split("== Initial Plan ==")[0]
+    assert final.count("FileScan parquet") == 1
+    assert "ReusedExchange" in final
