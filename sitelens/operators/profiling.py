@@ -165,18 +165,17 @@ def top_values(df: DataFrame, column: str, n: int = 10, name: str = "stores") ->
 def preview_rows(df: DataFrame, n: int = 5, order: str = "ingest_seq", columns: Sequence[str] = ()) -> DataFrame:
     """The first and last n rows in load order, numbered from each end.
 
-    Each end is an ordered limit (a top-n per task, then a merge), never a full sort.
+    One scan: every row is offered to both ends, and a row number per end with ``pos <= n``
+    lets Catalyst keep at most n rows per end in each task before the shuffle (a group
+    limit), so no full sort and no second pass.
     """
     cols = list(columns) or [c for c in df.columns if c != order]
-    head = df.orderBy(F.col(order).asc()).limit(n)
-    tail = df.orderBy(F.col(order).desc()).limit(n)
-    # Numbering runs over the n rows each ordered limit kept, in one task.
-    head = head.withColumn("pos", F.row_number().over(Window.orderBy(F.col(order).asc())))
-    tail = tail.withColumn("pos", F.row_number().over(Window.orderBy(F.col(order).desc())))
-    out = head.select(F.lit("head").alias("end"), "pos", order, *cols).unionByName(
-        tail.select(F.lit("tail").alias("end"), "pos", order, *cols)
-    )
-    return out.orderBy("end", "pos")
+    both = df.select(F.explode(F.array(F.lit("head"), F.lit("tail"))).alias("end"), order, *cols)
+    ascending = F.when(F.col("end") == F.lit("head"), F.col(order))
+    descending = F.when(F.col("end") == F.lit("tail"), F.col(order))
+    w = Window.partitionBy("end").orderBy(ascending.asc_nulls_last(), descending.desc_nulls_last())
+    numbered = both.withColumn("pos", F.row_number().over(w))
+    return numbered.filter(F.col("pos") <= n).select("end", "pos", order, *cols).orderBy("end", "pos")
 
 
 def file_region_slugs(df: DataFrame, file_column: str = "source_file") -> DataFrame:
