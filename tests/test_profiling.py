@@ -36,7 +36,7 @@ def test_approx_quantiles_are_within_one_percent_in_rank(spark, sf001):
         assert r["combined_score"] in vs
         # With tied scores the rank of a value is the interval [below + 1, at_most].
         target = r["p"] * n
-        assert below - 0.01 * n <= target + 1 and at_most + 0.01 * n >= target, (r, n, below, at_most)
+        assert below <= target + 0.01 * n and at_most >= target - 0.01 * n, (r, n, below, at_most)
 
 
 def test_table_shape_lists_every_column_with_its_type_and_rows(spark, odd):
