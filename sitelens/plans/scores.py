@@ -93,11 +93,12 @@ def run_mean_ratio_by_category(spark, data_dir, province: str = DEFAULT_PROVINCE
 def publish_all_targets(scores: DataFrame, table: str) -> str:
     """Publishes the all-targets score table as a new version partitioned by subcategory.
 
-    Rows are hash-partitioned by (subcategory, province) first: a subcategory folder gets at
-    most one file per province, and a subcategory holding a large share of the rows is
-    spread over the writers of its provinces instead of one.
+    Rows are hash-partitioned by subcategory first, so each subcategory folder gets one file
+    instead of one per task.  One writer per subcategory is safe here: the score table has
+    one row per (place, middle category, subcategory), bounded by geography and taxonomy
+    rather than by the number of stores, so even a dominant subcategory is a small file.
     """
-    clustered = scores.repartition("subcategory", "province")
+    clustered = scores.repartition("subcategory")
     return sinks.publish_parquet(clustered, table, partition_by=["subcategory"], name="all_target_scores")
 
 
