@@ -2,12 +2,26 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.llm.storage import stored
 
 
+def reachable_roots(near: np.ndarray, ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For every id the smallest one that links lead to; ``near[i, j]`` links rows ``left[i]`` and ``right[j]``."""
+    root = ids.copy()
+    highest = np.iinfo(root.dtype).max
+    while near.any():
+        before = root.copy()
+        root[left] = np.minimum(root[left], np.where(near, root[right], highest).min(axis=1))
+        root[right] = np.minimum(root[right], np.where(near, root[left][:, None], highest).min(axis=0))
+        if np.array_equal(before, root):
+            break
+    return root
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Connects each node's larger neighbours to the smallest node near it."""
     both = links.union(links.select("b", "a")).toDF("a", "b")

@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitelens.llm.components import connected_components
-from sitelens.llm.hashing import mix, shingle_hashes, text_groups
+from sitelens.llm.components import connected_components, reachable_roots
+from sitelens.llm.hashing import SEED, mix, shingle_hashes, text_groups
 from sitelens.llm.storage import stored
 
 PERCENT = 80
@@ -29,6 +29,9 @@ BAND_RATIO = 1.3
 # Share of all hash values whose tokens are looked at to find sets that may have a partner.
 SCREENED_SHARE = 1 / 3
 SCREEN_BLOCK = 1 << 21
+# Sets compared with each other in one task at a time, and the tokens looked at together.
+BLOCK_SETS = 1024
+BLOCK_TOKENS = 4096
 NONE = np.int64(-(2**63))
 
 
@@ -189,13 +192,68 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def common_tokens(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many tokens each set on the left has in common with each on the right."""
+    shared = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    common = np.zeros((len(left), len(right)), np.float32)
+
+    def places(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        tokens = np.concatenate(sets)
+        place = np.minimum(np.searchsorted(shared, tokens), max(len(shared) - 1, 0))
+        known = np.flatnonzero(shared[place] == tokens) if len(shared) else np.zeros(0, np.int64)
+        return np.repeat(np.arange(len(sets)), [len(one) for one in sets])[known], place[known]
+
+    sides = [places(left), places(right)]
+    for start in range(0, len(shared), BLOCK_TOKENS):
+        held = []
+        for (owner, place), sets in zip(sides, (left, right)):
+            inside = (place >= start) & (place < start + BLOCK_TOKENS)
+            held.append(np.zeros((len(sets), BLOCK_TOKENS), np.float32))
+            held[-1][owner[inside], place[inside] - start] = 1
+        common += held[0] @ held[1].T
+    return common
+
+
+def compare_block(rows: pa.Table) -> pa.Table:
+    """Compares the sets of one part of a cluster with those of another, or with each other; yields links that connect all similar ones."""
+    parts, keys = rows.column("part").to_numpy(), rows.column("set").to_numpy()
+    sets = [tokens.values.to_numpy() for tokens in rows.column("tokens")]
+    left, right = (np.flatnonzero(parts == rows.column(side)[0].as_py()) for side in ("i", "j"))
+    if not len(left) or not len(right):
+        return pa.table({"a": keys[:0], "b": keys[:0]})
+    common = common_tokens([sets[i] for i in left], [sets[j] for j in right])
+    sizes = np.array([len(one) for one in sets])
+    near = common * (100 + PERCENT) >= (sizes[left][:, None] + sizes[right]) * PERCENT
+    root = reachable_roots(near, keys, left, right)
+    return pa.table({"a": root[root != keys], "b": keys[root != keys]})
+
+
+def link_clusters(index: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between all similar sets that have a common signature in ``index``.
+
+    Sets connected by common signatures form a cluster.  Each cluster is cut
+    into parts, and every two parts are compared in one task, so a pair with
+    many common signatures is compared once, and only found links are returned.
+    """
+    centers = index.groupBy("signature").agg(F.min("set").alias("a"))
+    spokes = index.join(centers, "signature").select("a", F.col("set").alias("b")).distinct()
+    members = connected_components(spokes).toDF("set", "cluster")
+    parts = F.ceil(F.col("members") / BLOCK_SETS).cast("int")
+    blocks = (
+        members.join(members.groupBy("cluster").agg(F.count("*").alias("members")), "cluster")
+        .withColumn("part", F.pmod(F.xxhash64("set", F.lit(SEED)), parts).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .select("cluster", "set", "part", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
+    )
+    return blocks.join(sets, "set").groupBy("cluster", "i", "j").applyInArrow(compare_block, "a long, b long")
+
+
 def link_sets(sets: DataFrame) -> DataFrame:
     """``node`` and ``component`` of all sets with a similar one; ``sets`` has distinct keys ``set`` and their ``tokens``.
 
     Sets with a common signature are first compared with one of them only.
-    Sets found to be connected need no more comparisons with each other; the
-    other pairs with a common signature are then compared.  A large group of
-    near copies thus takes about one comparison for each.
+    Where that connects all sets of a signature, they need no more comparisons;
+    the rest are compared by :func:`link_clusters`.
     """
     tokens = sets.select("set", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
     held = tokens.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1")
@@ -206,20 +264,13 @@ def link_sets(sets: DataFrame) -> DataFrame:
     )
     index = stored(ranked.mapInArrow(index_sets, "signature long, set long"), "signatures")
     centers = index.groupBy("signature").agg(F.min("set").alias("a"), F.max("set").alias("last")).where("a < last")
-    spokes = stored(index.join(centers, "signature").where("set > a").select("a", F.col("set").alias("b")).distinct(), "spokes")
+    spokes = index.join(centers, "signature").where("set > a").select("a", F.col("set").alias("b")).distinct()
     links = stored(similar_pairs(spokes, sets), "similar")
     connected = connected_components(links).withColumnRenamed("node", "set")
     placed = index.join(connected, "set", "left").withColumn("component", F.coalesce("component", "set"))
     unsettled = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rest = stored(placed.join(unsettled.select("signature"), "signature"), "unsettled")
-    others = rest.toDF(*(f"other_{name}" for name in rest.columns))
-    pairs = (
-        rest.join(others, (F.col("signature") == F.col("other_signature")) & (F.col("component") < F.col("other_component")))
-        .select(F.least("set", "other_set").alias("a"), F.greatest("set", "other_set").alias("b"))
-        .distinct()
-        .join(spokes, ["a", "b"], "left_anti")
-    )
-    return connected_components(links.union(similar_pairs(pairs, sets)))
+    rest = stored(index.join(unsettled.select("signature"), "signature"), "unsettled")
+    return connected_components(links.union(link_clusters(rest, sets)))
 
 
 def link_similar_documents(docs: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitelens.llm.components import connected_components
+from sitelens.llm.components import connected_components, reachable_roots
 from sitelens.llm.hashing import SEED
 from sitelens.llm.storage import stored
 
@@ -105,14 +105,7 @@ def compare(bucket: dict[str, np.ndarray], table: int, sides: tuple[int, int], t
     counts[left] += near @ copies[right]
     if sides[0] != sides[1]:
         counts[right] += near.T @ copies[left]
-    root = ids.copy()
-    while near.any():
-        before = root.copy()
-        highest = np.iinfo(np.int64).max
-        root[left] = np.minimum(root[left], np.where(near, root[right], highest).min(axis=1))
-        root[right] = np.minimum(root[right], np.where(near, root[left][:, None], highest).min(axis=0))
-        if np.array_equal(before, root):
-            break
+    root = reachable_roots(near, ids, left, right)
     found = counts > 0
     return {"id": ids[found], "links": counts[found], "near": root[found]}
 
