@@ -82,9 +82,9 @@ def shingle_hashes(texts: list[str], words: int = SHINGLE_WORDS) -> list[np.ndar
 def text_groups(texts: list[str], max_chars: int = 1 << 20) -> list[list[str]]:
     """Consecutive texts in lists of about ``max_chars`` characters, which bounds the size of their arrays."""
     groups: list[list[str]] = []
-    chars = max_chars
+    chars = 0
     for text in texts:
-        if chars + len(text) > max_chars:
+        if not groups or chars + len(text) > max_chars:
             groups.append([])
             chars = 0
         groups[-1].append(text)
