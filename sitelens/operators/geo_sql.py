@@ -15,7 +15,7 @@ _KEYS = {
     "middle_category": "상권업종중분류명",
     "subcategory": "상권업종소분류명",
 }
-_END = r"(?:, [^=,']+=|\)$)"
+_END = r"(?:,(?: [^=,']*(?:=|$)|$)|\)$)"
 _DEC = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
@@ -24,7 +24,7 @@ def _q(pattern: str) -> str:
 
 
 def _text(key: str) -> str:
-    pat = _q(rf"(?:^Row\(|, ){key}='(.*?)'(?:, [^=,']+=|\)$|$)")
+    pat = _q(rf"(?:^Row\(|, ){key}='(.*?)'(?:,(?: [^=,']*(?:=|$)|$)|\)$|$)")
     return f"CASE WHEN regexp_matches(line, '{pat}') THEN regexp_extract(line, '{pat}', 1) END"
 
 

@@ -76,23 +76,20 @@ def null_profile(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def approx_distinct_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-NULL values per column (HyperLogLog++), with the exact row count.
+def approx_distinct_profile(df: DataFrame, lg_size: int = 14) -> DataFrame:
+    """Estimated distinct non-NULL values per column (HyperLogLog sketches), with the exact row count.
 
-    The table is unpivoted to (column, text value) and one sketch is kept per column name, so a
-    single aggregate expression serves every column and the per-task state is one sketch per
-    column.  ``rsd`` is the relative standard deviation of each estimate; 0.01 keeps estimates
-    well within 5% of the exact count.  Values compare as text.
+    One aggregate keeps a sketch per column.  A sketch has ``2**lg_size`` slots; with 14, the
+    standard error is below 1 %.  Values compare as text.
     """
     columns = list(df.columns)
-    as_text = df.select(*[F.col(c).cast("string").alias(f"_{i}") for i, c in enumerate(columns)])
-    long = _unpivot_counts(as_text, [], columns, "value")
-    per_column = long.groupBy("column_name").agg(
-        F.approx_count_distinct("value", rsd).cast("long").alias("approx_distinct"),
-        F.count(F.lit(1)).alias("rows"),
-    )
-    pos = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column_name"))
-    return per_column.select("column_name", "approx_distinct", "rows").orderBy(pos)
+    sketches = [F.hll_sketch_agg(F.col(f"`{c}`").cast("string"), F.lit(lg_size)).alias(f"_{i}") for i, c in enumerate(columns)]
+    totals = df.agg(F.count(F.lit(1)).alias("rows"), *sketches)
+    estimates = [
+        F.struct(F.lit(c).alias("column_name"), F.coalesce(F.hll_sketch_estimate(f"_{i}"), F.lit(0)).alias("approx_distinct"))
+        for i, c in enumerate(columns)
+    ]
+    return totals.select("rows", F.inline(F.array(*estimates))).select("column_name", "approx_distinct", "rows")
 
 
 def distinct_values(df: DataFrame, column: str = "major_category") -> DataFrame:
@@ -165,17 +162,14 @@ def top_values(df: DataFrame, column: str, n: int = 10, name: str = "stores") ->
 def preview_rows(df: DataFrame, n: int = 5, order: str = "ingest_seq", columns: Sequence[str] = ()) -> DataFrame:
     """The first and last n rows in load order, numbered from each end.
 
-    One scan: every row is offered to both ends, and a row number per end with ``pos <= n``
-    lets Catalyst keep at most n rows per end in each task before the shuffle (a group
-    limit), so no full sort and no second pass.
+    Each end is an ordered limit, for which every task keeps n rows at most.
     """
     cols = list(columns) or [c for c in df.columns if c != order]
-    both = df.select(F.explode(F.array(F.lit("head"), F.lit("tail"))).alias("end"), order, *cols)
-    ascending = F.when(F.col("end") == F.lit("head"), F.col(order))
-    descending = F.when(F.col("end") == F.lit("tail"), F.col(order))
-    w = Window.partitionBy("end").orderBy(ascending.asc_nulls_last(), descending.desc_nulls_last())
-    numbered = both.withColumn("pos", F.row_number().over(w))
-    return numbered.filter(F.col("pos") <= n).select("end", "pos", order, *cols).orderBy("end", "pos")
+    ends = []
+    for end, by in (("head", F.col(order).asc_nulls_last()), ("tail", F.col(order).desc_nulls_last())):
+        rows = df.select(F.lit(end).alias("end"), order, *cols).orderBy(by).limit(n)
+        ends.append(rows.withColumn("pos", F.row_number().over(Window.partitionBy("end").orderBy(by))))
+    return ends[0].union(ends[1]).select("end", "pos", order, *cols).orderBy("end", "pos")
 
 
 def file_region_slugs(df: DataFrame, file_column: str = "source_file") -> DataFrame:

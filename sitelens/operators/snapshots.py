@@ -71,7 +71,7 @@ def snapshot_changes(raw: DataFrame, old_month: str | None = None, new_month: st
     new = F.lit(new_month) if new_month is not None else F.get("_months", 0)
     old = F.lit(old_month) if old_month is not None else F.array_max(F.filter("_months", lambda m: m < new))
     months = rows.agg(newest_first.alias("_months")).select(new.alias("_new"), old.alias("_old"))
-    tagged = rows.crossJoin(F.broadcast(months))
+    tagged = rows.crossJoin(F.broadcast(months)).filter(F.col("snapshot_month").isin(F.col("_old"), F.col("_new")))
     fields = F.struct("ingest_seq", *COMPARED_FIELDS)
     per_store = tagged.groupBy("store_id").agg(
         F.max(F.when(F.col("snapshot_month") == F.col("_old"), fields)).alias("_o"),

@@ -21,8 +21,8 @@ from sitelens.operators.cleaning import clean_stores, dedup_first_by, integratio
 from sitelens.operators.cleaning import out_of_range_coordinates
 from sitelens.operators.snapshots import flag_latest, merge_latest, snapshot_rows
 from sitelens.sources import hadoop_fs, sinks
-from sitelens.sources.registry import rename_to_english
-from sitelens.sources.zip_csv import member_headers, zip_csv_scan
+from sitelens.sources.registry import english_name
+from sitelens.sources.zip_csv import archive_paths, member_headers, zip_csv_scan
 
 log = logging.getLogger("sitelens")
 
@@ -102,11 +102,17 @@ def _region_token_of(name: str) -> str | None:
     return parts[2] if len(parts) >= 3 else None
 
 
-def snapshot_from_archives(spark: SparkSession, archives: str | list[str]) -> tuple[DataFrame, list[str]]:
-    """Registry rows of the delivered archives with their region slug, and the rejected file names.
+def _column_name(header: str) -> str:
+    return english_name(header.strip())
 
-    A member whose name has fewer than three ``_``-separated parts has no region: it is not
-    loaded and is listed as rejected.  Files sharing a region are unioned.  ``source_file`` is
+
+def snapshot_from_archives(
+    spark: SparkSession, archives: str | list[str], keep_malformed: bool = False
+) -> tuple[DataFrame, list[str]]:
+    """Registry rows of the delivered archives with their region slug, and the names of malformed files.
+
+    A member whose name has fewer than three ``_``-separated parts has no region and is listed
+    as malformed.  Its rows are left out, or with ``keep_malformed`` kept with a NULL region.  Files sharing a region are unioned.  ``source_file`` is
     the member's base name; ``ingest_seq`` is read as a number when the files carry it.
     """
     members = archive_members(spark, archives)
@@ -114,11 +120,12 @@ def snapshot_from_archives(spark: SparkSession, archives: str | list[str]) -> tu
     columns: dict[str, None] = {}
     for _, header in sorted(members, key=lambda m: m[1]):
         for c in header:
-            columns.setdefault(c, None)
-    rows = rename_to_english(zip_csv_scan(spark, archives, list(columns)))
+            columns.setdefault(_column_name(c), None)
+    rows = zip_csv_scan(spark, archives, list(columns), rename=_column_name)
     base = file_base_name("member_name")
     token = region_token(base)
-    table = rows.filter(token.isNotNull()).withColumn("source_file", base).withColumn("region", region_slug(token))
+    known = rows if keep_malformed else rows.filter(token.isNotNull())
+    table = known.withColumn("source_file", base).withColumn("region", region_slug(token))
     if "ingest_seq" in table.columns:
         table = table.withColumn("ingest_seq", F.col("ingest_seq").try_cast("long"))
     else:
@@ -172,13 +179,23 @@ def quarterly_refresh_and_rank(
     resumes after the last completed stage.  Run ids should sort in time order (for
     example ``2024Q3``), since readers take the greatest published one.  Publishing writes a manifest under
     ``<base>/published``, and readers (:func:`published_run`) only ever see complete runs.
+
+    A run id belongs to one province, target and set of archives; using it with others raises
+    an error.  Rows of files with malformed names are ranked too, and the names are logged.
     """
     run_dir = f"{base}/runs/{run_id}"
+    files = sorted(row["path"] for row in archive_paths(spark, archives).collect())
+    parameters = {"province": province, "target": target, "archives": files}
+    saved = f"{run_dir}/parameters.json"
+    if not hadoop_fs.exists(spark, saved):
+        hadoop_fs.write_text(spark, saved, json.dumps(parameters, ensure_ascii=False))
+    elif json.loads(hadoop_fs.read_text(spark, saved)) != parameters:
+        raise ValueError(f"run {run_id} was started with other parameters: see {saved}")
 
     def write_raw(path: str) -> None:
-        snapshot, rejected = snapshot_from_archives(spark, archives)
-        if rejected:
-            log.warning("quarterly run %s: rejected files: %s", run_id, ", ".join(rejected))
+        snapshot, malformed = snapshot_from_archives(spark, archives, keep_malformed=True)
+        if malformed:
+            log.warning("quarterly run %s: files without a region in their name: %s", run_id, ", ".join(malformed))
         snapshot.write.partitionBy("region").parquet(path)
 
     raw_path = _run_stage(spark, f"{run_dir}/raw", write_raw)

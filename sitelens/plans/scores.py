@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sitelens.operators import scoring
 from sitelens.operators.cleaning import clean_stores
 from sitelens.operators.scoring_sql import DEFAULT_PROVINCE, DEFAULT_TARGET
-from sitelens.schema import SCORE_COLUMNS
+from sitelens.schema import SCORE_COLUMNS, SCORE_SCHEMA
 from sitelens.session import new_run_path
 from sitelens.sources import sinks
 from sitelens.sources.registry import read_store_rows
@@ -106,7 +106,7 @@ def run_rank_all_targets(spark, data_dir, table: str | None = None):
     """Every subcategory's national ranking, written partitioned by subcategory and read back in rank order."""
     table = table or new_run_path(spark, "all_target_scores")
     path = publish_all_targets(scoring.score_all_targets(load_clean_stores(spark, data_dir)), table)
-    published = spark.read.parquet(path).select(*SCORE_COLUMNS)
+    published = spark.read.schema(SCORE_SCHEMA).parquet(path).select(*SCORE_COLUMNS)
     return published.orderBy(
         "subcategory", F.col("combined_score").desc(), "province", "neighborhood", "middle_category"
     )

@@ -7,6 +7,8 @@ never for table data.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -21,6 +23,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_and_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the direct children of a folder (empty when it does not exist)."""
     fs, p = _fs_and_path(spark, path)
@@ -30,22 +37,28 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Creates a small UTF-8 text file (a marker or manifest); fails if it already exists."""
+    """Creates a small UTF-8 text file (a marker or manifest); fails if it already exists.
+
+    The text is written under another name first, so readers never see part of it.
+    """
     fs, p = _fs_and_path(spark, path)
-    out = fs.create(p, False)
+    partial = p.suffix(f".{uuid.uuid4().hex}.partial")
+    out = fs.create(partial, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if fs.exists(p) or not fs.rename(partial, p):
+        raise FileExistsError(path)
 
 
-def read_text(spark: SparkSession, path: str, limit: int = 1 << 20) -> str:
+def read_text(spark: SparkSession, path: str) -> str:
     """Reads a small UTF-8 text file (markers and manifests only)."""
     fs, p = _fs_and_path(spark, path)
     stream = fs.open(p)
     try:
         jvm = spark.sparkContext._jvm
-        data = jvm.org.apache.commons.io.IOUtils.toByteArray(stream, min(limit, fs.getFileStatus(p).getLen()))
+        data = jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
         return bytes(data).decode("utf-8")
     finally:
         stream.close()

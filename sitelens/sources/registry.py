@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sitelens.schema import SOURCE_TO_ENGLISH
+from sitelens.sources import hadoop_fs
 from sitelens.sources.arrow_files import open_input_stream
 
 log = logging.getLogger("sitelens")
@@ -77,7 +78,7 @@ def _read_csv_group(spark: SparkSession, files: list[str], header: tuple[str, ..
         .option("multiLine", multi_line)
         .option("mode", "PERMISSIVE")
         .schema(schema)
-        .csv(files)
+        .csv([re.sub(r"([\\\[\]{}*?])", r"\\\1", file) for file in files])
     )
     return df.toDF(*[english_name(c.strip()) for c in header])
 
@@ -102,12 +103,14 @@ def csv_scan(spark: SparkSession, paths: str | list[str], multi_line: bool = Tru
 def parquet_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``*.parquet`` file of a folder (marker and text files ignored) as one table, by column name.
 
-    Schemas are merged, so a column missing from some files is NULL for their rows.
+    Schemas are merged, so a column missing from some files is NULL for their rows.  In a
+    partitioned table, the columns in folder names are read too.
     """
+    partitioned = any("=" in name for name in hadoop_fs.list_names(spark, folder))
     return (
         spark.read.option("pathGlobFilter", "*.parquet")
         .option("mergeSchema", True)
-        .option("recursiveFileLookup", True)
+        .option("recursiveFileLookup", not partitioned)
         .parquet(folder)
     )
 

@@ -4,8 +4,8 @@ Spark has no ZIP source.  The ``binaryFile`` source lists the archives (paths
 and sizes only; their content is not loaded into rows), and ``mapInPandas``
 opens each archive through Arrow's file systems (local, HDFS, object stores)
 and streams its members through Python's ``csv`` reader, emitting Arrow batches
-of bounded size.  Archives are not splittable, so an archive is read by one
-task; memory stays bounded by the batch size, not by the archive size.  Only
+of bounded size.  Each member is read by a task of its own, so one archive with
+many members is read in parallel; memory stays bounded by the batch size.  Only
 top-level members whose names end in ``.csv`` are read.  Listing headers reads
 only each archive's directory and the first line of each member.
 """
@@ -15,7 +15,7 @@ from __future__ import annotations
 import csv
 import io
 import zipfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -30,10 +30,11 @@ def _top_level_csv(info: zipfile.ZipInfo) -> bool:
     return not info.is_dir() and "/" not in info.filename and info.filename.endswith(".csv")
 
 
-def _members(path: str):
+def _members(path: str, name: str | None = None):
+    """(name, CSV reader) of the members of an archive, or of the one named."""
     with open_input_file(path) as handle, zipfile.ZipFile(handle) as zf:
         for info in zf.infolist():
-            if _top_level_csv(info):
+            if _top_level_csv(info) and name in (None, info.filename):
                 with zf.open(info) as raw:
                     text = io.TextIOWrapper(raw, encoding="utf-8-sig", newline="")
                     yield info.filename, csv.reader(text)
@@ -58,7 +59,16 @@ def member_headers(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return archive_paths(spark, paths).mapInPandas(_headers, "member_name string, header array<string>")
 
 
-def _rows(columns: Sequence[str], with_line: bool):
+def _member_names(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        out = []
+        for path in pdf["path"]:
+            with open_input_file(path) as handle, zipfile.ZipFile(handle) as zf:
+                out += [(path, name) for name in dict.fromkeys(i.filename for i in zf.infolist() if _top_level_csv(i))]
+        yield pd.DataFrame(out, columns=["path", "name"])
+
+
+def _rows(columns: Sequence[str], with_line: bool, rename: Callable[[str], str]):
     index = {c: i for i, c in enumerate(columns)}
     extra = ["member_name"] + (["member_line"] if with_line else [])
 
@@ -68,10 +78,9 @@ def _rows(columns: Sequence[str], with_line: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         buffer: list[list] = []
         for pdf in batches:
-            for path in pdf["path"]:
-                for name, reader in _members(path):
-                    header = next(reader, [])
-                    slots = [index.get(h) for h in header]
+            for path, member in zip(pdf["path"], pdf["name"]):
+                for name, reader in _members(path, member):
+                    slots = [index.get(rename(h)) for h in next(reader, [])]
                     for line_no, record in enumerate(reader, start=1):
                         row = [None] * len(columns)
                         for slot, value in zip(slots, record):
@@ -95,23 +104,27 @@ def zip_csv_scan(
     paths: str | list[str],
     columns: Sequence[str] | None = None,
     with_line_numbers: bool = False,
+    rename: Callable[[str], str] = str,
 ) -> DataFrame:
     """Data lines of every top-level ``.csv`` member of the archives, as text, tagged with the member name.
 
     ``columns`` fixes the output columns; by default they are the union of the distinct member
     headers, in header order (found by a light first pass over header lines only; only the
     distinct headers reach the driver).  Empty fields are NULL; quoted commas, quotes and line
-    breaks round-trip exactly.
+    breaks round-trip exactly.  ``rename`` maps each member's header names to column names
+    before they are matched, so members may name the same column differently.
     """
     if columns is None:
         seen: dict[str, None] = {}
         headers = sorted(tuple(r["header"]) for r in member_headers(spark, paths).select("header").distinct().collect())
         for header in headers:
             for c in header:
-                seen.setdefault(c, None)
+                seen.setdefault(rename(c), None)
         columns = list(seen)
     columns = list(columns)
     fields = [T.StructField(c, T.StringType()) for c in columns] + [T.StructField("member_name", T.StringType())]
     if with_line_numbers:
         fields.append(T.StructField("member_line", T.LongType()))
-    return archive_paths(spark, paths).mapInPandas(_rows(columns, with_line_numbers), T.StructType(fields))
+    members = archive_paths(spark, paths).mapInPandas(_member_names, "path string, name string")
+    spread = members.repartition(max(1, members.count()))
+    return spread.mapInPandas(_rows(columns, with_line_numbers, rename), T.StructType(fields))

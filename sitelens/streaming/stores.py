@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sitelens.operators.cleaning import clean_stores
 from sitelens.schema import GROUP_KEYS
-from sitelens.sources import sinks
+from sitelens.sources import hadoop_fs, sinks
 
 STREAM_CLEAN_COLUMNS = (
     "store_name", "branch_name", "province", "neighborhood", "middle_category", "subcategory",
@@ -105,11 +105,16 @@ def current_counts(spark: SparkSession, sink: str, compacted: str | None = None)
     return _latest_per_key(_updates_since_snapshot(spark, sink, compacted)).select(*COUNT_KEYS, "count")
 
 
-def compact_counts(spark: SparkSession, sink: str, compacted: str) -> str:
+def compact_counts(spark: SparkSession, sink: str, compacted: str, checkpoint: str) -> str:
     """Folds the appended updates into a published snapshot of the current counts.
 
+    Only batches that the stream's ``checkpoint`` lists as committed are folded in: a later one
+    may be half written, and is read from its own folder once the stream has written it again.
+
     Each row keeps the batch id of its latest update, so later reads combine the snapshot with
     the newer batches only.  Returns the published version path.
     """
-    latest = _latest_per_key(_updates_since_snapshot(spark, sink, compacted))
+    committed = [int(name) for name in hadoop_fs.list_names(spark, f"{checkpoint}/commits") if name.isdigit()]
+    updates = _updates_since_snapshot(spark, sink, compacted).filter(F.col("batch_id") <= max(committed, default=-1))
+    latest = _latest_per_key(updates)
     return sinks.publish_parquet(latest, compacted, name="subcategory_counts")

@@ -48,11 +48,11 @@ def test_count_stream_survives_a_restart(spark, scratch, odd):
         stores.start_subcategory_counts_stream(rows, sink, checkpoint).awaitTermination()
 
     run()
-    stores.compact_counts(spark, sink, f"{scratch}/compacted")
+    stores.compact_counts(spark, sink, f"{scratch}/compacted", checkpoint)
     pieces[1].write.parquet(f"{scratch}/in/part1")
     run()
     expected = subcategory_counts(clean_stores(spark.read.parquet(f"{odd}/store_rows.parquet"))).collect()
     assert_same_rows(stores.current_counts(spark, sink).collect(), expected)
     assert_same_rows(stores.current_counts(spark, sink, f"{scratch}/compacted").collect(), expected)
-    stores.compact_counts(spark, sink, f"{scratch}/compacted")
+    stores.compact_counts(spark, sink, f"{scratch}/compacted", checkpoint)
     assert_same_rows(stores.current_counts(spark, sink, f"{scratch}/compacted").collect(), expected)
