@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 from collections.abc import Callable, Iterable
 
 WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -42,3 +43,51 @@ class ChunkCache:
             ordered = list(new)
             self._known.update(zip(ordered, self._encode(ordered)))
         return list(map(self._known.__getitem__, chunks))
+
+
+def open_tokenizer(tokenizer_file: str):
+    """A tokenizer without truncation and padding, which leaves the use of cores to Spark."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    import tokenizers
+
+    tokenizer = tokenizers.Tokenizer.from_file(tokenizer_file)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def chunk_encoder(tokenizer, lower: bool) -> Callable[[list[str]], list[bytes]]:
+    """Encodes chunks to ids as little-endian unsigned 32-bit integers.
+
+    A word of letters, with at most one space before and some marks after it,
+    goes straight to the merges, which takes a third of the time; its letters
+    are a token group of their own under the split patterns used here.  All
+    else is encoded by the whole tokenizer.  ``lower`` says that the tokenizer
+    composes letters and puts them in lower case.
+    """
+    # Byte-level models write every byte as one printable character: visible Latin-1 ones as themselves, the rest from 256.
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [byte for byte in range(256) if byte not in visible]
+    shown = {byte: 256 + i for i, byte in enumerate(hidden)}
+    merge, marks = tokenizer.model.tokenize, {"": b""}
+    codes = [i.to_bytes(4, "little") for i in range(tokenizer.get_vocab_size())]
+
+    def whole(chunk: str) -> bytes:
+        return b"".join([codes[i] for i in tokenizer.encode(chunk, add_special_tokens=False).ids])
+
+    def encode(chunk: str) -> bytes:
+        word = chunk.rstrip(".,!?")
+        letters = word[1:] if word[:1] == " " else word
+        if not letters.isalpha() or (lower and ("\u03a3" in letters or "\u0130" in letters)):
+            return whole(chunk)
+        tail = chunk[len(word) :]
+        if tail not in marks:
+            if len(marks) > 1000:
+                return whole(chunk)
+            marks[tail] = whole(tail)
+        if lower:
+            word = unicodedata.normalize("NFC", word).lower()
+        data = word.encode("utf-8").decode("latin-1").translate(shown)
+        return b"".join([codes[token.id] for token in merge(data)]) + marks[tail]
+
+    return lambda chunks: [encode(chunk) for chunk in chunks]

@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitelens.llm.chunks import WORDS, ChunkCache
+from sitelens.llm.chunks import WORDS, ChunkCache, chunk_encoder, open_tokenizer
 
 ID_TYPE = np.dtype("<u4")
 SENTENCE_ENDS = (".", "!", "?", "。", "！", "？")
@@ -27,11 +27,7 @@ PIECES = (
 @functools.lru_cache(maxsize=2)
 def _encoder(tokenizer_file: str) -> tuple[ChunkCache, np.ndarray]:
     """Chunk encoder, and for every id whether it ends a sentence."""
-    import tokenizers
-
-    tokenizer = tokenizers.Tokenizer.from_file(tokenizer_file)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+    tokenizer = open_tokenizer(tokenizer_file)
     ends = np.zeros(tokenizer.get_vocab_size(), bool)
     marks = tuple(
         token
@@ -41,11 +37,7 @@ def _encoder(tokenizer_file: str) -> tuple[ChunkCache, np.ndarray]:
     for token, i in tokenizer.get_vocab().items():
         ends[i] = token.endswith(marks)
 
-    def encode(chunks: list[str]) -> Iterator[bytes]:
-        for encoding in tokenizer.encode_batch_fast(chunks, add_special_tokens=False):
-            yield np.array(encoding.ids, ID_TYPE).tobytes()
-
-    return ChunkCache(encode), ends
+    return ChunkCache(chunk_encoder(tokenizer, lower=True)), ends
 
 
 def cut_points(ids: np.ndarray, doc_ends: np.ndarray, ends_sentence: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitelens.llm.chunks import SPACED_WORDS, ChunkCache
+from sitelens.llm.chunks import SPACED_WORDS, ChunkCache, chunk_encoder, open_tokenizer
 
 ID_TYPE = np.dtype("<u4")
 LEAF_CHARS = 32_768
@@ -21,23 +21,12 @@ ENCODED = "doc_id long, n_tokens long, ids binary"
 
 @functools.lru_cache(maxsize=2)
 def _tokenizer(tokenizer_file: str):
-    import tokenizers
-
-    tokenizer = tokenizers.Tokenizer.from_file(tokenizer_file)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
+    return open_tokenizer(tokenizer_file)
 
 
 @functools.lru_cache(maxsize=2)
 def _chunk_ids(tokenizer_file: str) -> ChunkCache:
-    tokenizer = _tokenizer(tokenizer_file)
-
-    def encode(chunks: list[str]) -> Iterator[bytes]:
-        for encoding in tokenizer.encode_batch_fast(chunks, add_special_tokens=False):
-            yield np.array(encoding.ids, ID_TYPE).tobytes()
-
-    return ChunkCache(encode)
+    return ChunkCache(chunk_encoder(_tokenizer(tokenizer_file), lower=False))
 
 
 def encode_text(text: str, tokenizer_file: str) -> bytes:
