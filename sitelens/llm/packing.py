@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitelens.llm.chunks import WORDS, ChunkCache, chunk_encoder, open_tokenizer
+from sitelens.llm.chunks import ChunkCache, chunk_encoder, open_tokenizer, words
 
 ID_TYPE = np.dtype("<u4")
 SENTENCE_ENDS = (".", "!", "?", "。", "！", "？")
@@ -164,7 +164,8 @@ def pack_documents(
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, ends_sentence = _encoder(tokenizer_file)
+        chunk_ids, ends_sentence = _encoder(tokenizer_file)
+        encode = chunk_ids.__getitem__
         packer = _Packer(window, ends_sentence, TaskContext.get().partitionId() << 40)
         end = np.array([end_id], ID_TYPE).tobytes()
         schema = pa.schema([
@@ -173,7 +174,7 @@ def pack_documents(
         ])
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
-                ids = b"".join([*encode(WORDS.findall(text.as_py() or "")), end])
+                ids = b"".join([*map(encode, words(text.as_py() or "")), end])
                 packer.add(doc_id.as_py(), np.frombuffer(ids, ID_TYPE))
                 if packer.tokens >= window * block_windows:
                     yield pa.RecordBatch.from_pydict(packer.pack(last=False), schema)

@@ -31,7 +31,7 @@ def _chunk_ids(tokenizer_file: str) -> ChunkCache:
 
 def encode_text(text: str, tokenizer_file: str) -> bytes:
     """Ids of a text as little-endian unsigned 32-bit integers."""
-    return b"".join(_chunk_ids(tokenizer_file)(SPACED_WORDS.findall(text)))
+    return b"".join(map(_chunk_ids(tokenizer_file).__getitem__, SPACED_WORDS.findall(text)))
 
 
 def join_encodings(

@@ -27,10 +27,7 @@ def _piece_counts(model_file: str) -> ChunkCache:
         raise ValueError(f"{model_file} joins words across spaces, so words cannot be counted on their own")
     lone_space = len(model.encode("a ")) - len(model.encode("a"))
 
-    def count(pre_tokens: list[str]) -> list[int]:
-        return [len(ids) if text else lone_space for text, ids in zip(pre_tokens, model.encode(pre_tokens, num_threads=1))]
-
-    return ChunkCache(count)
+    return ChunkCache(lambda pre_token: len(model.encode(pre_token)) if pre_token else lone_space)
 
 
 def pre_tokens(text: str) -> list[str]:
@@ -60,9 +57,9 @@ def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = _piece_counts(model_file)
+        count_pieces = _piece_counts(model_file).__getitem__
         for batch in batches:
-            totals = [sum(counts(pre_tokens(text.as_py() or ""))) for text in batch.column("text")]
+            totals = [sum(map(count_pieces, pre_tokens(text.as_py() or ""))) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("n_bytes"), pa.array(totals, pa.int64())],
                 ["doc_id", "n_bytes", "n_tokens"],
