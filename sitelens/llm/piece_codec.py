@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitelens.llm.chunks import SPACED_WORDS, ChunkCache, chunk_encoder, open_tokenizer
+from sitelens.llm.chunks import SPACED_WORDS, ChunkCache, byte_characters, chunk_encoder, open_tokenizer
 
 ID_TYPE = np.dtype("<u4")
 LEAF_CHARS = 32_768
@@ -34,6 +34,19 @@ def encode_text(text: str, tokenizer_file: str) -> bytes:
     return b"".join(map(_chunk_ids(tokenizer_file).__getitem__, SPACED_WORDS.findall(text)))
 
 
+@functools.lru_cache(maxsize=2)
+def _token_bytes(tokenizer_file: str) -> list[bytes]:
+    """The bytes that each id stands for."""
+    tokenizer = _tokenizer(tokenizer_file)
+    data = {chr(character): bytes([byte]) for byte, character in byte_characters().items()}
+    return [b"".join(map(data.__getitem__, tokenizer.id_to_token(i))) for i in range(tokenizer.get_vocab_size())]
+
+
+def decode_ids(ids: np.ndarray, tokenizer_file: str) -> str:
+    """The text of token ids, special tokens included; bytes that form no character become U+FFFD."""
+    return b"".join(map(_token_bytes(tokenizer_file).__getitem__, ids.tolist())).decode("utf-8", "replace")
+
+
 def join_encodings(
     left: np.ndarray, right: np.ndarray, encode: Callable[[str], np.ndarray], decode: Callable[[np.ndarray], str]
 ) -> np.ndarray:
@@ -85,13 +98,12 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, leaf_chars: int = LEA
 
     def join_parts(parts: pa.Table) -> pa.Table:
         parts = parts.sort_by("part")
-        tokenizer = _tokenizer(tokenizer_file)
         numbers = parts.column("part").to_numpy()
         first = np.flatnonzero(np.diff(numbers, prepend=-1))
         joined = join_tree(
             [np.frombuffer(parts.column("ids")[int(i)].as_py(), ID_TYPE) for i in first],
             lambda text: np.frombuffer(encode_text(text, tokenizer_file), ID_TYPE),
-            lambda ids: tokenizer.decode(ids.tolist(), skip_special_tokens=False),
+            lambda ids: decode_ids(ids, tokenizer_file),
         )
         copies = int((numbers == 0).sum())
         return pa.table({
@@ -118,13 +130,9 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """Adds the decoded ``text`` to the rows of :func:`encode_documents`, special tokens included."""
 
     def decode_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(tokenizer_file)
         for batch in batches:
             for rows in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
-                texts = [
-                    tokenizer.decode(np.frombuffer(ids.as_py(), ID_TYPE).tolist(), skip_special_tokens=False)
-                    for ids in rows.column("ids")
-                ]
+                texts = [decode_ids(np.frombuffer(ids.as_py(), ID_TYPE), tokenizer_file) for ids in rows.column("ids")]
                 yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string())], [*rows.schema.names, "text"])
 
     return encoded.select("doc_id", "n_tokens", "ids").mapInArrow(decode_rows, f"{ENCODED}, text string")
