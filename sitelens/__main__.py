@@ -28,14 +28,17 @@ def jobs() -> dict:
     return found
 
 
-def _param(text: str) -> tuple[str, object]:
-    key, _, value = text.partition("=")
-    for cast in (int, float):
-        try:
-            return key, cast(value)
-        except ValueError:
-            pass
-    return key, value
+def _params(job, pairs: list[str]) -> dict[str, object]:
+    """``key=value`` texts as arguments of the job, each converted to the type that the job declares for it."""
+    declared = inspect.signature(job, eval_str=True).parameters
+    values: dict[str, object] = {}
+    for pair in pairs:
+        key, _, value = pair.partition("=")
+        if key not in declared:
+            raise ValueError(f"unknown parameter {key!r}; the job takes {', '.join(list(declared)[2:]) or 'none'}")
+        kind = declared[key].annotation
+        values[key] = kind(value) if kind in (int, float) else value
+    return values
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -57,7 +60,7 @@ def main(argv: list[str] | None = None) -> None:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"sitelens-{args.job}").getOrCreate()
-    result = available[args.job](spark, args.data, **dict(_param(p) for p in args.param))
+    result = available[args.job](spark, args.data, **_params(available[args.job], args.param))
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

@@ -12,8 +12,11 @@ middle category) holding at least one store of ``t``::
 ``M`` is the plain mean of ``middle_category_count`` over the groups that are
 output, so it depends on the scope (one province, or the whole country).
 
+Rankings by these keys start from cleaned stores or from the shared counts of
+:func:`subcategory_counts`; both give the same rows.
+
 Plan shape: the count, the total and the target filter collapse into one
-hash aggregate with ``count_if`` (partial aggregation before the shuffle, so a
+hash aggregate (partial aggregation before the shuffle, so a
 hot neighborhood or category is combined map-side).  The mean is a one-row
 aggregate over the grouped table, cross-joined as a broadcast; the grouped
 table is bounded by geography times taxonomy, not by the number of stores.
@@ -40,15 +43,20 @@ def _not_null(keys: Sequence[str]) -> Column:
     return cond
 
 
+def _stores(rows: DataFrame) -> Column:
+    """How many stores a row stands for: its count in a table of shared counts, else one."""
+    return F.col("count") if "count" in rows.columns else F.lit(1).cast("long")
+
+
 def subcategory_counts(clean: DataFrame) -> DataFrame:
     """Stores per (province, neighborhood, middle category, subcategory); NULL is a value of its own."""
     keys = [*GROUP_KEYS, "subcategory"]
-    return clean.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
+    return clean.groupBy(*keys).agg(F.sum(_stores(clean)).alias("count"))
 
 
 def middle_category_totals(clean: DataFrame) -> DataFrame:
     """Stores per (province, neighborhood, middle category), whatever their subcategory."""
-    return clean.groupBy(*GROUP_KEYS).agg(F.count(F.lit(1)).alias("middle_category_count"))
+    return clean.groupBy(*GROUP_KEYS).agg(F.sum(_stores(clean)).alias("middle_category_count"))
 
 
 def target_groups(clean: DataFrame, target: str, keys: Sequence[str] = GROUP_KEYS) -> DataFrame:
@@ -59,12 +67,12 @@ def target_groups(clean: DataFrame, target: str, keys: Sequence[str] = GROUP_KEY
     """
     keys = list(keys)
     return (
-        clean.select(*keys, "subcategory")
+        clean.select(*keys, "subcategory", _stores(clean).alias("stores"))
         .filter(_not_null(keys))
         .groupBy(*keys)
         .agg(
-            F.count_if(F.col("subcategory") == F.lit(target)).alias("count"),
-            F.count(F.lit(1)).alias("middle_category_count"),
+            F.sum(F.when(F.col("subcategory") == F.lit(target), F.col("stores")).otherwise(0)).alias("count"),
+            F.sum("stores").alias("middle_category_count"),
         )
         .filter(F.col("count") > 0)
         .select(*keys, F.lit(target).alias("subcategory"), "count", "middle_category_count")

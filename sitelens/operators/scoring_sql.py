@@ -8,10 +8,7 @@ Parameters are the documented defaults (Seoul, set-meal target).
 
 from __future__ import annotations
 
-from sitelens.schema import DROPPED_COLUMNS, MAIN_BRANCH, NULL_TOKENS
-
-DEFAULT_PROVINCE = "서울특별시"
-DEFAULT_TARGET = "가정식백반"
+from sitelens.schema import DEFAULT_PROVINCE, DEFAULT_TARGET, DROPPED_COLUMNS, MAIN_BRANCH, NULL_TOKENS
 
 _TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
 

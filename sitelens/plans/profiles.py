@@ -11,6 +11,7 @@ from sitelens.operators.snapshots import flag_latest, merge_latest, snapshot_cha
 from sitelens.plans.ingest import integrate_and_clean, publish_clean_stores, read_latest_stores
 from sitelens.plans.ingest import upsert_latest_stores
 from sitelens.plans.scores import load_clean_stores
+from sitelens.schema import ZONE_CENTRAL, ZONE_LAT_MIN, ZONE_LON_MIN, ZONE_OTHER
 from sitelens.session import new_run_path
 from sitelens.sources import sinks
 from sitelens.sources.registry import read_store_rows
@@ -128,9 +129,12 @@ def run_store_centroids(spark, data_dir):
     return profiling.store_centroids(load_clean_stores(spark, data_dir))
 
 
-def run_classify_zone(spark, data_dir, **params):
+def run_classify_zone(
+    spark, data_dir, lat_min: float = ZONE_LAT_MIN, lon_min: float = ZONE_LON_MIN,
+    central: str = ZONE_CENTRAL, other: str = ZONE_OTHER,
+):
     """Quadrant zone label per cleaned store, thresholds and labels as parameters."""
-    return profiling.classify_zone_table(load_clean_stores(spark, data_dir), **params)
+    return profiling.classify_zone_table(load_clean_stores(spark, data_dir), lat_min, lon_min, central, other)
 
 
 def run_latest_store_per_id(spark, data_dir):

@@ -118,6 +118,10 @@ SCORE_SCHEMA = T.StructType([
 SCORE_COLUMNS: tuple[str, ...] = tuple(SCORE_SCHEMA.fieldNames())
 RATIO_COLUMNS: tuple[str, ...] = SCORE_COLUMNS[:7]
 
+# The ranking that jobs give unless told otherwise: set-meal restaurants in Seoul.
+DEFAULT_PROVINCE = "서울특별시"
+DEFAULT_TARGET = "가정식백반"
+
 # Field names of the captured score text (Row(...) dumps and ASCII tables) -> score columns.
 DUMP_FIELD_NAMES: dict[str, str] = {
     "시도명": "province",

@@ -17,6 +17,7 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sitelens.sources import hadoop_fs
 
@@ -42,12 +43,16 @@ def latest_version(spark: SparkSession, table: str) -> str | None:
     return None
 
 
-def read_published(spark: SparkSession, table: str) -> DataFrame:
-    """The newest complete version of a published Parquet table."""
+def read_published(spark: SparkSession, table: str, schema: StructType | None = None) -> DataFrame:
+    """The newest complete version of a published Parquet table.
+
+    A partitioned table needs its ``schema``: Spark guesses the types of partition columns from
+    the folder names, so text such as ``0101`` would come back as a number.
+    """
     path = latest_version(spark, table)
     if path is None:
         raise FileNotFoundError(f"no complete version under {table}")
-    return spark.read.parquet(path)
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
 def publish_parquet(
