@@ -36,7 +36,7 @@ class ChunkCache(dict):
     starts again empty, which costs time but changes no result.
     """
 
-    def __init__(self, encode: Callable[[str], object], max_entries: int = 1_200_000):
+    def __init__(self, encode: Callable[[str], object], max_entries: int = 600_000):
         super().__init__()
         self._encode = encode
         self._max_entries = max_entries
