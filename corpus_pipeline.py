@@ -21,8 +21,9 @@ from sitelens.llm.shingle_join import link_similar_documents
 from sitelens.llm.storage import stored
 from sitelens.llm.toxicity import toxicity, train_toxicity
 
-# Below this score another language fits a text as well or better.
-LEAST_LANGUAGE_SCORE = 0.4
+# Below this score another language fits a text nearly as well, or fits much of it better.  Of labelled documents with
+# over 40 characters, about 1 in 200 scores less.
+LEAST_LANGUAGE_SCORE = 0.55
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

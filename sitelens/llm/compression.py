@@ -56,6 +56,16 @@ def compressed_sizes(texts: pd.Series, dictionaries: tuple[bytes, ...]) -> np.nd
     return sizes
 
 
+def part_sizes(text: str, dictionaries: tuple[bytes, ...], part_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes that each part of a text takes with each dictionary, and the parts' lengths; parts are about equally long."""
+    compressors = [_compressor(content).compress for content in dictionaries]
+    data = text.encode("utf-8")
+    count = max(1, round(len(data) / part_bytes))
+    edges = [len(data) * i // count for i in range(count + 1)]
+    sizes = [[len(compress(data[start:end])) for compress in compressors] for start, end in zip(edges, edges[1:])]
+    return np.array(sizes, float), np.diff(edges)
+
+
 def fit_logistic(features: np.ndarray, labels: np.ndarray, penalty: float = 1e-3, rounds: int = 50) -> np.ndarray:
     """Weights and, last, the intercept of a logistic regression, by Newton's method; labels may be probabilities."""
     x = np.column_stack([features, np.ones(len(features))])

@@ -10,13 +10,17 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitelens.llm.compression import compressed_sizes, dictionary
+from sitelens.llm.compression import dictionary, part_sizes
 from sitelens.llm.samples import labelled_sample
 
 TRAINING_DOCUMENTS = 300
 MOST_LANGUAGES = 200
 UNDETERMINED = "und"
 LETTER = re.compile(r"[^\W\d_]")
+# Texts are compared in parts of about this size, so that a change of language inside a text shows.
+PART_BYTES = 512
+# A part that gets smaller by this share than with any other language is clear; more does not count.
+CLEAR_ADVANTAGE = 0.08
 
 
 def train_languages(docs: DataFrame, labels: DataFrame, per_class: int = TRAINING_DOCUMENTS) -> dict[str, bytes]:
@@ -38,19 +42,27 @@ def train_languages(docs: DataFrame, labels: DataFrame, per_class: int = TRAININ
     return {language: dictionary(texts.str.lower().tolist()) for language, texts in rows.groupby("label")["text"]}
 
 
+def clearness(sizes: np.ndarray, best: int, lengths: np.ndarray) -> float:
+    """How clearly parts of a text fit the best language (a column of ``sizes``): 0, as well as another, to 1."""
+    own, other = sizes[:, best], np.delete(sizes, best, axis=1).min(axis=1)
+    advantage = (other - own) / np.maximum(own, other)
+    return max(0.0, float(np.average(np.clip(advantage / CLEAR_ADVANTAGE, -1, 1), weights=lengths)))
+
+
 def predict(texts: pd.Series, samples: dict[str, bytes]) -> pd.DataFrame:
     """Language and score of each text.
 
-    Texts are compared in lower case.  Sizes are read as code lengths: with every byte that a text takes more, a
-    language becomes half as likely.  The score is the likelihood of the best.
+    Texts are compared in lower case.  The language is the one with the smallest total size.  Its advantage over the
+    best other language is measured in each part, relative to the part's size, so the length of a text does not matter.
+    The score is the mean advantage, as a share of a clear one; parts that fit another language better count against it.
     """
     names = np.array([*samples, UNDETERMINED], object)
     known = np.array([bool(samples) and bool(text) and LETTER.search(text) is not None for text in texts], bool)
     best, score = np.full(len(texts), len(samples)), np.zeros(len(texts))
-    if known.any():
-        sizes = compressed_sizes(texts[known].str.lower(), tuple(samples.values())).astype(float)
-        best[known] = sizes.argmin(axis=1)
-        score[known] = 1 / np.exp2(np.maximum(sizes.min(axis=1, keepdims=True) - sizes, -60)).sum(axis=1)
+    for i in np.flatnonzero(known):
+        sizes, lengths = part_sizes(texts.iloc[i].lower(), tuple(samples.values()), PART_BYTES)
+        best[i] = sizes.sum(axis=0).argmin()
+        score[i] = clearness(sizes, best[i], lengths) if len(samples) > 1 else 1
     return pd.DataFrame({"lang_pred": names[best], "score": score})
 
 
@@ -69,7 +81,9 @@ def identify_languages(docs: DataFrame, samples: dict[str, bytes]) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` (0 to 1) of every whole ``text``.
 
     The language is the one whose samples compress the text best.  A low score
-    means that another does nearly as well; callers reject such texts.  A text
+    means that another does nearly as well, or better in much of the text;
+    callers reject such texts.  With a single language there is no other, and
+    the score is 1.  Texts of under about 30 characters rarely show a language.  A text
     that is null or has no letter is ``und``, with score 0.  Repeated rows and
     null ids are kept, other columns are ignored.
     """

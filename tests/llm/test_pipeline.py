@@ -2,8 +2,31 @@
 
 from __future__ import annotations
 
+import random
+
 import corpus_pipeline
 
+# Syllables of made-up languages.
+SYLLABLES = {"aa": "ka to mi re su no ha ki", "bb": "der sch ung ein ver lich keit", "other": "wy zlo bju gra pfi xe"}
+
+
+def prose(source, language, count):
+    syllables = SYLLABLES[language].split()
+    return " ".join("".join(source.choices(syllables, k=source.randint(1, 4))) for _ in range(count))
+
+
+def test_texts_without_one_clear_language_are_dropped(spark):
+    source = random.Random(5)
+    rows = [(i, prose(source, language, 80), language) for i, language in enumerate(["aa", "bb"] * 100)]
+    clear = [(1000 + i, prose(source, language, count), None) for i, (language, count) in enumerate([("aa", 12), ("bb", 12), ("aa", 3000), ("bb", 3000)])]
+    unclear = [prose(source, "aa", count) + " " + prose(source, "bb", count) for count in (100, 300, 2000)]
+    unclear += [prose(source, "other", count) for count in (12, 300, 3000)]
+    unclear += ["".join(source.choices("abcdefghijklmnopqrstuvwxyz ", k=2000)), "q", "1 2 3", "", None]
+    rows += clear + [(2000 + i, text, None) for i, text in enumerate(unclear)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert kept == {row[0] for row in rows if row[0] < 2000}
+
 
 def test_stages_keep_the_columns_and_drop_copies(spark, data_root):
     folder = f"{data_root}/sf0.001"
