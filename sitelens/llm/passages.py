@@ -18,20 +18,40 @@ LEAST_WORDS = 30
 # A sentence ends at final marks or line breaks.  One of more words than this counts as several: its clauses,
 # and of long clauses every so many words.
 SENTENCE_WORDS = 16
-SENTENCES = re.compile(r"[^.!?\n]*[.!?\n]+\s*|[^.!?\n]+")
-CLAUSES = re.compile(r"[^,;:|]*[,;:|]+\s*|[^,;:|]+")
-CLAUSE_PARTS = re.compile(r"\s*(?:\S+\s*){1,%d}" % SENTENCE_WORDS)
+SENTENCES = re.compile(r"[^.!?\n。！？｡．]*[.!?\n。！？｡．]+\s*|[^.!?\n。！？｡．]+")
+CLAUSES = re.compile(r"[^,;:|，、；：]*[,;:|，、；：]+\s*|[^,;:|，、；：]+")
+# Scripts written without spaces between words: Chinese and Japanese, with about two characters a word, and Thai, Lao,
+# Burmese and Khmer, with about four.
+IDEOGRAPHS = r"\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+SYLLABICS = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff"
+UNSPACED_WORDS = re.compile(f"[{IDEOGRAPHS}]{{1,2}}|[{SYLLABICS}]{{1,4}}")
+# There, a space ends a phrase.
+PHRASE_ENDS = re.compile(rf"(?<=[{IDEOGRAPHS}{SYLLABICS}]\s)(?=\S)")
+CLAUSE_PARTS = re.compile(
+    rf"\s*(?:(?:{UNSPACED_WORDS.pattern}|[^\s{IDEOGRAPHS}{SYLLABICS}]+)\s*){{1,{SENTENCE_WORDS}}}"
+)
+
+
+def unspaced_words(text: str) -> int:
+    """About how many words a text has in scripts without spaces."""
+    return 0 if text.isascii() else len(UNSPACED_WORDS.findall(text))
 
 
 def sentences(text: str) -> list[str]:
     """Splits a text into sentences of bounded length; joined, they are the text again."""
+    unspaced = not text.isascii() and UNSPACED_WORDS.search(text) is not None
+
+    def is_short(part: str) -> bool:
+        return part.count(" ") + (unspaced_words(part) if unspaced else 0) < SENTENCE_WORDS
+
     parts: list[str] = []
     for sentence in SENTENCES.findall(text):
-        if sentence.count(" ") < SENTENCE_WORDS:
+        if is_short(sentence):
             parts.append(sentence)
             continue
         for clause in CLAUSES.findall(sentence):
-            parts += [clause] if clause.count(" ") < SENTENCE_WORDS or clause.isspace() else CLAUSE_PARTS.findall(clause)
+            for phrase in PHRASE_ENDS.split(clause) if unspaced and not is_short(clause) else [clause]:
+                parts += [phrase] if is_short(phrase) or phrase.isspace() else CLAUSE_PARTS.findall(phrase)
     return parts
 
 
@@ -55,7 +75,7 @@ def without_runs(parts: list[str], starts: np.ndarray, run_sentences: int, least
     edges = np.flatnonzero(np.diff(covered)).tolist()
     kept, at = [], 0
     for start, end in zip(edges[::2], edges[1::2]):
-        if sum(len(part.split()) for part in parts[start:end]) >= least_words:
+        if sum(len(part.split()) + unspaced_words(part) for part in parts[start:end]) >= least_words:
             kept += parts[at:start]
             at = end
     return "".join(kept + parts[at:])
@@ -69,11 +89,13 @@ def remove_repeated_passages(
     Every run of ``run_sentences`` consecutive sentences is hashed, and the
     hashes are compared over all documents.  Sentences in a run that occurred
     before are removed where they add up to ``least_words`` words in a row, so
-    short stock phrases stay.  The first occurrence always stays.
+    short stock phrases stay.  In scripts without spaces, words are estimated
+    from the number of characters.  The first occurrence always stays.
 
     Returns all rows and columns of ``docs`` with the new ``text``, and
     ``removed_chars``.  Null and empty texts are unchanged.  A copy of an
-    earlier text becomes empty.  Rows that share an id count as one document,
+    earlier text becomes empty if it has ``least_words`` words; a shorter one
+    stays.  Rows that share an id count as one document,
     so none is cut because of another; rows without an id are ordered by a
     hash of their text.
     """

@@ -104,6 +104,22 @@ def test_repeated_passages_stay_once(make_docs):
     assert remove_repeated_passages(make_docs([])).count() == 0
 
 
+@pytest.mark.parametrize(
+    ("first", "last", "end"), [(0x4E00, 0x9FFF, "。"), (0x3041, 0x3096, "！"), (0x0E01, 0x0E2E, " "), (0x4E00, 0x9FFF, "，")]
+)
+def test_repeated_passages_without_spaces_between_words(make_docs, first, last, end):
+    source = random.Random(6)
+
+    def sentences_of(count) -> str:
+        return "".join("".join(chr(source.randint(first, last)) for _ in range(25)) + end for _ in range(count))
+
+    passage, short = sentences_of(8), sentences_of(1)
+    own = [sentences_of(4) for _ in range(3)]
+    docs = [(1, own[0] + passage), (2, own[1] + passage + own[2]), (3, passage), (4, short), (5, short)]
+    texts = {row.doc_id: row.text for row in remove_repeated_passages(make_docs(docs)).collect()}
+    assert texts == {1: own[0] + passage, 2: own[1] + own[2], 3: "", 4: short, 5: short}
+
+
 def test_likeness_estimates_common_shingles(make_docs):
     source = random.Random(9)
     base = words(source, 2000)
