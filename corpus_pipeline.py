@@ -43,11 +43,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of similar texts, once; rows without an id all stay."""
-    groups = link_similar_documents(docs.where("doc_id is not null"))
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    named = docs.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi").dropDuplicates(["doc_id", "text"])
-    return named.unionByName(docs.where("doc_id is null"))
+    """Keeps the document with the smallest id of each group of similar texts, once.
+
+    Rows without an id come after those with one, in the order of a hash of
+    their text, so they are kept only where no row of their group has an id.
+    """
+    # Hashes of 62 bits, above any id below 2**62.
+    text_key = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
+    keyed = docs.withColumn("similar_key", F.coalesce(F.col("doc_id").cast("long"), text_key))
+    groups = link_similar_documents(keyed.select(F.col("similar_key").alias("doc_id"), "text"))
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("similar_key")).distinct()
+    return keyed.join(kept, "similar_key", "left_semi").dropDuplicates(["similar_key", "text"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

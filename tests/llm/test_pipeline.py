@@ -38,6 +38,17 @@ def test_stages_keep_the_columns_and_drop_copies(spark, data_root):
     assert kept.count() <= docs.count()
 
 
+def test_similar_documents_without_ids_stay_once(make_docs):
+    source = random.Random(8)
+    one, two, three = (prose(source, "aa", 100) for _ in range(3))
+    rows = [(None, one), (9, one), (12, f"{one} su"), (None, two), (None, two), (None, f"{two} su"), (None, three), (None, None)]
+    kept = corpus_pipeline.keep_one_of_similar(None, make_docs(rows), "").collect()
+    texts = [row.text for row in kept]
+    assert [row.text for row in kept if row.doc_id is not None] == [one]
+    assert len(kept) == 4 and {one, three, None} < set(texts)
+    assert (two in texts) != (f"{two} su" in texts)
+
+
 def test_run_packs_the_remaining_documents(spark, data_root):
     folder = f"{data_root}/sf0.001"
     pieces = corpus_pipeline.run(spark, folder)
