@@ -14,16 +14,15 @@ EXCERPT_BYTES = 512
 LEVEL = 6
 
 
-def dictionary(texts: list[str], size: int = DICTIONARY_BYTES) -> bytes:
-    """Raw content for a dictionary: an excerpt of each text, from its middle, until the size is reached."""
-    excerpts, total = [], 0
-    for text in texts:
-        data = text.encode("utf-8")
-        start = max(0, (len(data) - EXCERPT_BYTES) // 2)
-        excerpts.append(data[start : start + EXCERPT_BYTES])
-        total += len(excerpts[-1])
-        if total >= size:
-            break
+def excerpt(text: str) -> bytes:
+    """A short piece from the middle of a whole text."""
+    data = text.encode("utf-8")
+    start = max(0, (len(data) - EXCERPT_BYTES) // 2)
+    return data[start : start + EXCERPT_BYTES]
+
+
+def dictionary(excerpts: list[bytes], size: int = DICTIONARY_BYTES) -> bytes:
+    """Raw content for a dictionary: excerpts, until the size is reached."""
     return b"\n".join(excerpts)[:size]
 
 

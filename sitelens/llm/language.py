@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitelens.llm.compression import dictionary, part_sizes
+from sitelens.llm.compression import dictionary, excerpt, part_sizes
 from sitelens.llm.samples import labelled_sample
 
 TRAINING_DOCUMENTS = 300
@@ -37,9 +37,14 @@ def train_languages(docs: DataFrame, labels: DataFrame, per_class: int = TRAININ
     if not languages:
         return {}
     sample = labelled_sample(docs, labels, languages, per_class)
-    rows = sample.select("label", F.substring("text", 1, 1 << 14).alias("text"), F.xxhash64("doc_id").alias("place")).toPandas()
+
+    @F.pandas_udf("binary")
+    def excerpts(texts: pd.Series) -> pd.Series:
+        return texts.str.lower().map(excerpt)
+
+    rows = sample.select("label", excerpts("text").alias("excerpt"), F.xxhash64("doc_id").alias("place")).toPandas()
     rows = rows.sort_values("place")
-    return {language: dictionary(texts.str.lower().tolist()) for language, texts in rows.groupby("label")["text"]}
+    return {language: dictionary(found.tolist()) for language, found in rows.groupby("label")["excerpt"]}
 
 
 def clearness(sizes: np.ndarray, best: int, lengths: np.ndarray) -> float:

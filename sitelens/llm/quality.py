@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitelens.llm.compression import compressed_sizes, dictionary, fit_logistic
+from sitelens.llm.compression import compressed_sizes, dictionary, excerpt, fit_logistic
 from sitelens.llm.samples import labelled_sample
 
 # Labelled documents used per class; a third of them fill the dictionaries, the others calibrate the score.
@@ -38,17 +38,32 @@ def size_difference(texts: pd.Series, dictionaries: tuple[bytes, bytes]) -> np.n
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, per_class: int = TRAINING_DOCUMENTS) -> QualityModel:
-    """Fits a model to at most ``per_class`` documents of each class; ``labels`` has ``doc_id`` and ``label`` (0 or 1)."""
-    sample = labelled_sample(docs, labels, [0, 1], per_class).select(
-        "label", F.substring("text", 1, 1 << 16).alias("text"), F.xxhash64("doc_id").alias("place")
-    )
-    rows = sample.toPandas().sort_values("place", ignore_index=True)
+    """Fits a model to at most ``per_class`` documents of each class; ``labels`` has ``doc_id`` and ``label`` (0 or 1).
+
+    Whole texts are read in Spark tasks, which return an excerpt and a size difference of each.
+    """
+    sample = labelled_sample(docs, labels, [0, 1], per_class)
+
+    def collect(value: Column) -> pd.DataFrame:
+        rows = sample.select("label", F.xxhash64("doc_id").alias("place"), value.alias("value")).toPandas()
+        return rows.sort_values(["place", "label"], ignore_index=True)
+
+    @F.pandas_udf("binary")
+    def excerpts(texts: pd.Series) -> pd.Series:
+        return texts.map(excerpt)
+
+    rows = collect(excerpts("text"))
     first = rows.groupby("label").cumcount() < rows.groupby("label")["label"].transform("size") / 3
     if rows["label"].nunique() < 2:
         return QualityModel((b"", b""), 0.0, 30.0 * float(np.sign(rows["label"].mean() - 0.5)) if len(rows) else 0.0)
-    content = tuple(dictionary(rows["text"][first & (rows["label"] == label)].tolist()) for label in (0, 1))
-    rest = rows[~first]
-    slope, intercept = fit_logistic(size_difference(rest["text"], content)[:, None], rest["label"].to_numpy())
+    content = tuple(dictionary(rows["value"][first & (rows["label"] == label)].tolist()) for label in (0, 1))
+
+    @F.pandas_udf("double")
+    def differences(texts: pd.Series) -> pd.Series:
+        return pd.Series(size_difference(texts, content))
+
+    rest = collect(differences("text"))[~first]
+    slope, intercept = fit_logistic(rest[["value"]].to_numpy(), rest["label"].to_numpy())
     return QualityModel(content, float(slope), float(intercept))
 
 

@@ -56,6 +56,17 @@ def test_quality(spark, make_docs, source):
     assert score_quality(docs, train_quality(docs, known.limit(0))).where("score is null").count() == 0
 
 
+def test_long_documents_are_learned_from_as_a_whole(spark, make_docs, source):
+    labels = [(i, i // 4 % 2) for i in range(80)]
+    texts = [(i, "same start " * 6500 + 6 * prose(source, "bb" if label else "aa", 2000)) for i, label in labels]
+    docs = make_docs(texts)
+    known, held_out = split(spark, labels, "int")
+    assert accuracy(score_quality(docs, train_quality(docs, known)), held_out) > 0.95
+    short = make_docs([(i, prose(source, "bb" if label else "aa")) for i, label in held_out])
+    languages = train_languages(docs, known.selectExpr("doc_id", "if(label = 1, 'bb', 'aa') AS label"))
+    assert accuracy(identify_languages(short, languages), [(i, "bb" if label else "aa") for i, label in held_out], "lang_pred") > 0.95
+
+
 def test_toxicity(spark, make_docs, source):
     insults = ["grumfel", "snorkit", "blasgor", "wuzzock", "idiot"]
     labels = [(i, int(i % 3 == 0)) for i in range(600)]
