@@ -10,6 +10,7 @@ from sitelens.llm.language import identify_languages, train_languages
 from sitelens.llm.packing import pack_documents
 from sitelens.llm.passages import remove_repeated_passages
 from sitelens.llm.piece_codec import decode_documents, encode_documents
+from sitelens.llm.piece_spans import encode_with_spans
 from sitelens.llm.quality import score_quality, train_quality
 from sitelens.llm.samples import fold
 from sitelens.llm.shingle_join import link_similar_documents
@@ -89,3 +90,15 @@ def run_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     labels = docs.select("doc_id", F.col("lang").alias("label")).where(fold("doc_id", 5) != 0)
     found = identify_languages(docs, train_languages(docs, labels))
     return found.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def run_piece_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of every document's pieces, of their places in the text, and of the text decoded from them."""
+    encoded = encode_with_spans(documents(spark, sf_dir), tokenizer_path("piece_bpe_32k.model"))
+    return encoded.select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+        F.sha2("spans", 256).alias("spans_sha256"),
+    )
