@@ -83,6 +83,8 @@ def chunk_encoder(tokenizer, lower: bool) -> Callable[[str], bytes]:
         return b"".join([codes[i] for i in tokenizer.encode(chunk, add_special_tokens=False).ids])
 
     def encode(chunk: str) -> bytes:
+        # Composed first: some letters are taken apart by it, and marks among them are not letters.
+        chunk = unicodedata.normalize("NFC", chunk) if lower else chunk
         word = chunk.rstrip(string.punctuation)
         letters = word[1:] if word[:1] == " " else word
         if not letters.isalpha() or (lower and ("\u03a3" in letters or "\u0130" in letters)):
@@ -93,7 +95,7 @@ def chunk_encoder(tokenizer, lower: bool) -> Callable[[str], bytes]:
                 return whole(chunk)
             marks[tail] = whole(tail)
         if lower:
-            word = unicodedata.normalize("NFC", word).lower()
+            word = word.lower()
         data = word.encode("utf-8").decode("latin-1").translate(shown)
         return b"".join([codes[token.id] for token in merge(data)]) + marks[tail]
 

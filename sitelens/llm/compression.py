@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import functools
-
 import numpy as np
 import pandas as pd
 
+from sitelens.llm.worker_caches import free_other_caches, worker_cache
+
 # A text is compressed in parts of this size, so that a long one cannot serve as its own sample.
 PART_BYTES = 2048
 DICTIONARY_BYTES = 110 * 1024
@@ -26,7 +26,6 @@ def dictionary(excerpts: list[bytes], size: int = DICTIONARY_BYTES) -> bytes:
     return b"\n".join(excerpts)[:size]
 
 
-@functools.lru_cache(maxsize=64)
 def _compressor(content: bytes):
     import zstandard
 
@@ -43,9 +42,15 @@ def _compressor(content: bytes):
     return zstandard.ZstdCompressor(dict_data=loaded, compression_params=parameters)
 
 
+@worker_cache(maxsize=1)
+def _compressors(dictionaries: tuple[bytes, ...]) -> list:
+    return [_compressor(content).compress for content in dictionaries]
+
+
 def compressed_sizes(texts: pd.Series, dictionaries: tuple[bytes, ...]) -> np.ndarray:
     """Bytes that each whole text takes with each dictionary: one row per text."""
-    compressors = [_compressor(content).compress for content in dictionaries]
+    free_other_caches(__name__)
+    compressors = _compressors(dictionaries)
     sizes = np.zeros((len(texts), len(dictionaries)), np.int64)
     for i, text in enumerate(texts):
         data = (text or "").encode("utf-8")
@@ -57,7 +62,8 @@ def compressed_sizes(texts: pd.Series, dictionaries: tuple[bytes, ...]) -> np.nd
 
 def part_sizes(text: str, dictionaries: tuple[bytes, ...], part_bytes: int) -> tuple[np.ndarray, np.ndarray]:
     """Bytes that each part of a text takes with each dictionary, and the parts' lengths; parts are about equally long."""
-    compressors = [_compressor(content).compress for content in dictionaries]
+    free_other_caches(__name__)
+    compressors = _compressors(dictionaries)
     data = text.encode("utf-8")
     count = max(1, round(len(data) / part_bytes))
     edges = [len(data) * i // count for i in range(count + 1)]

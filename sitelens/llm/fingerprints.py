@@ -6,15 +6,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sitelens.llm.hashing import SEED, shingle_hashes, text_groups
+from sitelens.llm.worker_caches import free_other_caches
 
 # 256 bins of 4 bits make a fingerprint of 128 bytes, with a standard error of at most 0.034.
 BIN_BITS = 8
 KEPT_BITS = 4
 EMPTY = np.uint64(2**64 - 1)
+# Rows whose texts are fingerprinted together.
+BATCH_ROWS = 256
 
 
 def _bin_minima(shingles: np.ndarray) -> np.ndarray:
@@ -45,7 +50,7 @@ def densify(minima: np.ndarray) -> np.ndarray:
 def fingerprint_texts(texts: list[str]) -> list[str]:
     """Hexadecimal fingerprints; that of a text without words is empty."""
     prints: list[str] = []
-    for group in text_groups(texts):
+    for group in text_groups(texts, 1 << 18):
         minima = densify(np.stack([_bin_minima(shingles) for shingles in shingle_hashes(group)]))
         low = (minima & np.uint64((1 << KEPT_BITS) - 1)).astype(np.uint8)
         packed = low[:, ::2] << KEPT_BITS | low[:, 1::2]
@@ -60,7 +65,8 @@ def with_fingerprints(df: DataFrame, outputs: dict[str, str]) -> DataFrame:
     words: every run is hashed once, the hashes are dealt into bins, and the
     lowest bits of each bin's minimum are kept.  Equal texts have equal
     fingerprints.  A null text is treated as empty; a text without words has
-    an empty fingerprint.  Other columns and repeated rows are kept.
+    an empty fingerprint.  Other columns and repeated rows are kept; a column
+    that has the name of an output is replaced.
     """
 
     @F.pandas_udf("string")
@@ -71,6 +77,17 @@ def with_fingerprints(df: DataFrame, outputs: dict[str, str]) -> DataFrame:
     return df.withColumns({output: fingerprint(F.col(text)) for text, output in outputs.items()})
 
 
+def likenesses(left: list[str], right: list[str]) -> np.ndarray:
+    """Estimated share of common shingles of the texts of two lists of fingerprints."""
+    bins, chance = 1 << BIN_BITS, 1 / (1 << KEPT_BITS)
+    blank = "0" * (bins * KEPT_BITS // 4)
+    codes = [np.frombuffer("".join([one or blank for one in side]).encode(), np.uint8).reshape(-1, bins) for side in (left, right)]
+    estimate = np.clip(((codes[0] == codes[1]).mean(axis=1) - chance) / (1 - chance), 0, 1)
+    empty = np.array([not a or not b for a, b in zip(left, right)], bool)
+    equal = np.array([a == b for a, b in zip(left, right)], bool)
+    return np.where(empty, equal, estimate)
+
+
 def likeness(a: str, b: str) -> Column:
     """Estimated share of common shingles (0 to 1) of the texts of two fingerprint columns.
 
@@ -81,16 +98,37 @@ def likeness(a: str, b: str) -> Column:
 
     @F.pandas_udf("double")
     def compare(left: pd.Series, right: pd.Series) -> pd.Series:
-        bins = 1 << BIN_BITS
-        chance = 1 / (1 << KEPT_BITS)
-        blank = "0" * (bins * KEPT_BITS // 4)
-        codes = [
-            np.array([list(text.encode()) for text in side.fillna("").replace("", blank)], np.uint8).reshape(-1, bins)
-            for side in (left, right)
-        ]
-        estimate = ((codes[0] == codes[1]).mean(axis=1) - chance) / (1 - chance)
-        empty = (left == "") | (right == "")
-        result = pd.Series(estimate, left.index).clip(0, 1).where(~empty, (left == right).astype(float))
-        return result.where(left.notna() & right.notna())
+        found = pd.Series(likenesses(left.fillna("").tolist(), right.fillna("").tolist()), left.index)
+        return found.where(left.notna() & right.notna())
 
     return compare(F.col(a), F.col(b))
+
+
+def replace_by_fingerprints(df: DataFrame, outputs: dict[str, str], compared: dict[str, tuple[str, str]]) -> DataFrame:
+    """Replaces text columns by their fingerprints and compares these, reading every text once.
+
+    ``outputs`` names the fingerprint column of each text column, and ``compared`` two text columns for each column of
+    likenesses.  A text that stands in several columns or rows near each other is fingerprinted once.  Other columns
+    and repeated rows are kept; see :func:`with_fingerprints` and :func:`likeness` for null and empty texts.
+    """
+    others = [name for name in df.columns if name not in outputs]
+
+    def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_other_caches(__name__)
+        for batch in batches:
+            for rows in (batch.slice(i, BATCH_ROWS) for i in range(0, batch.num_rows, BATCH_ROWS)):
+                texts = {name: [text or "" for text in rows.column(name).to_pylist()] for name in outputs}
+                distinct = list(dict.fromkeys(text for column in texts.values() for text in column))
+                prints = dict(zip(distinct, fingerprint_texts(distinct)))
+                found = {name: [prints[text] for text in column] for name, column in texts.items()}
+                columns = {name: rows.column(name) for name in others}
+                columns |= {outputs[name]: pa.array(column, pa.string()) for name, column in found.items()}
+                columns |= {name: pa.array(likenesses(found[a], found[b]), pa.float64()) for name, (a, b) in compared.items()}
+                yield pa.RecordBatch.from_pydict(columns)
+
+    schema = StructType([df.schema[name] for name in others])
+    for name in outputs.values():
+        schema = schema.add(name, "string")
+    for name in compared:
+        schema = schema.add(name, "double")
+    return df.mapInArrow(replace, schema)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,9 +13,7 @@ from sitelens.llm.compression import dictionary, excerpt, part_sizes
 from sitelens.llm.samples import labelled_sample
 
 TRAINING_DOCUMENTS = 300
-MOST_LANGUAGES = 200
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 # Texts are compared in parts of about this size, so that a change of language inside a text shows.
 PART_BYTES = 512
 # A part that gets smaller by this share than with any other language is clear; more does not count.
@@ -27,12 +24,9 @@ def train_languages(docs: DataFrame, labels: DataFrame, per_class: int = TRAININ
     """A dictionary of sample text for each language.
 
     ``labels`` has ``doc_id`` and ``label``, the language.  At most
-    ``per_class`` documents of each are used.  There may be at most
-    ``MOST_LANGUAGES``, else an error is raised.
+    ``per_class`` documents of each are used.
     """
-    found = labels.where("label is not null").groupBy("label").count().limit(MOST_LANGUAGES + 1).collect()
-    if len(found) > MOST_LANGUAGES:
-        raise ValueError(f"more than {MOST_LANGUAGES} languages")
+    found = labels.where("label is not null").select("label").distinct().collect()
     languages = sorted(row["label"] for row in found)
     if not languages:
         return {}
@@ -62,7 +56,7 @@ def predict(texts: pd.Series, samples: dict[str, bytes]) -> pd.DataFrame:
     The score is the mean advantage, as a share of a clear one; parts that fit another language better count against it.
     """
     names = np.array([*samples, UNDETERMINED], object)
-    known = np.array([bool(samples) and bool(text) and LETTER.search(text) is not None for text in texts], bool)
+    known = np.array([bool(samples) and bool(text) and any(map(str.isalpha, text)) for text in texts], bool)
     best, score = np.full(len(texts), len(samples)), np.zeros(len(texts))
     for i in np.flatnonzero(known):
         sizes, lengths = part_sizes(texts.iloc[i].lower(), tuple(samples.values()), PART_BYTES)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 from collections import deque
 from collections.abc import Iterator
 
@@ -13,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.llm.chunks import ChunkCache, chunk_encoder, open_tokenizer, words
+from sitelens.llm.worker_caches import free_other_caches, worker_cache
 
 ID_TYPE = np.dtype("<u4")
 SENTENCE_ENDS = (".", "!", "?", "。", "！", "？")
@@ -24,7 +24,7 @@ PIECES = (
 )
 
 
-@functools.lru_cache(maxsize=2)
+@worker_cache(maxsize=2)
 def _encoder(tokenizer_file: str) -> tuple[ChunkCache, np.ndarray]:
     """Chunk encoder, and for every id whether it ends a sentence."""
     tokenizer = open_tokenizer(tokenizer_file)
@@ -164,6 +164,7 @@ def pack_documents(
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_other_caches(__name__)
         chunk_ids, ends_sentence = _encoder(tokenizer_file)
         encode = chunk_ids.__getitem__
         packer = _Packer(window, ends_sentence, TaskContext.get().partitionId() << 40)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.llm.hashing import mix
+from sitelens.llm.worker_caches import free_other_caches
 
 RUN_SENTENCES = 3
 LEAST_WORDS = 30
@@ -101,6 +102,7 @@ def remove_repeated_passages(
     """
 
     def emit_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_other_caches(__name__)
         for batch in batches:
             for rows in (batch.slice(i, 512) for i in range(0, batch.num_rows, 512)):
                 ids, runs, positions = [], [], []

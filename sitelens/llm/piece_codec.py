@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -11,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.llm.chunks import SPACED_WORDS, ChunkCache, byte_characters, chunk_encoder, open_tokenizer
+from sitelens.llm.worker_caches import free_other_caches, worker_cache
 
 ID_TYPE = np.dtype("<u4")
 LEAF_CHARS = 32_768
@@ -19,12 +19,12 @@ AGREEING_TOKENS = 8
 ENCODED = "doc_id long, n_tokens long, ids binary"
 
 
-@functools.lru_cache(maxsize=2)
+@worker_cache(maxsize=2)
 def _tokenizer(tokenizer_file: str):
     return open_tokenizer(tokenizer_file)
 
 
-@functools.lru_cache(maxsize=2)
+@worker_cache(maxsize=2)
 def _chunk_ids(tokenizer_file: str) -> ChunkCache:
     return ChunkCache(chunk_encoder(_tokenizer(tokenizer_file), lower=False))
 
@@ -34,7 +34,7 @@ def encode_text(text: str, tokenizer_file: str) -> bytes:
     return b"".join(map(_chunk_ids(tokenizer_file).__getitem__, SPACED_WORDS.findall(text)))
 
 
-@functools.lru_cache(maxsize=2)
+@worker_cache(maxsize=2)
 def _token_bytes(tokenizer_file: str) -> list[bytes]:
     """The bytes that each id stands for."""
     tokenizer = _tokenizer(tokenizer_file)
@@ -89,6 +89,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, leaf_chars: int = LEA
     """
 
     def encode_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_other_caches(__name__)
         for batch in batches:
             for rows in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
                 ids = [encode_text(text.as_py(), tokenizer_file) for text in rows.column("text")]
@@ -130,6 +131,7 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """Adds the decoded ``text`` to the rows of :func:`encode_documents`, special tokens included."""
 
     def decode_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_other_caches(__name__)
         for batch in batches:
             for rows in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
                 texts = [decode_ids(np.frombuffer(ids.as_py(), ID_TYPE), tokenizer_file) for ids in rows.column("ids")]

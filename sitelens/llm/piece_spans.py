@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from sitelens.llm.character_map import SPACE, Normalizer
 from sitelens.llm.chunks import ChunkCache
 from sitelens.llm.token_counts import SPACE_MARK, pre_tokens
+from sitelens.llm.worker_caches import free_other_caches, worker_cache
 
 ID_TYPE = np.dtype("<u4")
 MARK_BYTES = len(SPACE_MARK.encode())
@@ -68,7 +68,7 @@ class PieceEncoder:
         return self.model.decode(ids.tolist())
 
 
-@functools.lru_cache(maxsize=1)
+@worker_cache(maxsize=1)
 def _encoder(model_file: str) -> PieceEncoder:
     return PieceEncoder(model_file)
 
@@ -92,6 +92,7 @@ def encode_with_spans(docs: DataFrame, model_file: str) -> DataFrame:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_other_caches(__name__)
         encoder = _encoder(model_file)
         for batch in batches:
             for rows in (batch.slice(i, ROWS) for i in range(0, batch.num_rows, ROWS)):

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from sitelens.llm.components import connected_components, reachable_roots
 from sitelens.llm.hashing import SEED, mix, shingle_hashes, text_groups
 from sitelens.llm.storage import stored
+from sitelens.llm.worker_caches import free_other_caches
 
 PERCENT = 80
 # Tokens in more sets than this are frequent, and are indexed in pairs.
@@ -28,7 +29,10 @@ CLASS_TOKENS = 4
 BAND_RATIO = 1.3
 # Share of all hash values whose tokens are looked at to find sets that may have a partner.
 SCREENED_SHARE = 1 / 3
-SCREEN_BLOCK = 1 << 21
+SCREEN_BLOCK = 1 << 20
+# Rows and characters of a batch that are hashed together, which bounds a worker's memory.
+BATCH_ROWS = 512
+BATCH_CHARS = 1 << 18
 # Sets compared with each other in one task at a time, and the tokens looked at together.
 BLOCK_SETS = 1024
 BLOCK_TOKENS = 4096
@@ -47,21 +51,19 @@ def set_key(shingles: np.ndarray) -> int:
 
 
 def _sets(batch: pa.RecordBatch) -> Iterator[list[np.ndarray]]:
-    for group in text_groups(batch.column("text").to_pylist()):
-        yield shingle_hashes(group)
+    """The shingles of the texts in a batch, for a small part of them at a time."""
+    free_other_caches(__name__)
+    for start in range(0, batch.num_rows, BATCH_ROWS):
+        for group in text_groups(batch.column("text").slice(start, BATCH_ROWS).to_pylist(), BATCH_CHARS):
+            yield shingle_hashes(group)
 
 
 def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Size and key of every document's set; no key where it is empty."""
     for batch in batches:
-        sets = [one for group in _sets(batch) for one in group]
+        found = [(len(one), set_key(one) if len(one) else None) for group in _sets(batch) for one in group]
         yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("doc_id"),
-                pa.array([len(one) for one in sets], pa.int64()),
-                pa.array([set_key(one) if len(one) else None for one in sets], pa.int64()),
-            ],
-            ["doc_id", "n_shingles", "set"],
+            [batch.column("doc_id"), *(pa.array(values, pa.int64()) for values in zip(*found))], ["doc_id", "n_shingles", "set"]
         )
 
 

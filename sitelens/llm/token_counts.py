@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 import re
 from collections.abc import Iterator
 
@@ -11,13 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.llm.chunks import ChunkCache
+from sitelens.llm.worker_caches import free_other_caches, worker_cache
 
 # The model writes a space as this character, and reads it as a space.
 SPACE_MARK = "▁"
 PRE_TOKENS = re.compile(" *[^ ]+| +")
 
 
-@functools.lru_cache(maxsize=2)
+@worker_cache(maxsize=2)
 def _piece_counts(model_file: str) -> ChunkCache:
     import sentencepiece
 
@@ -57,6 +57,7 @@ def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_other_caches(__name__)
         count_pieces = _piece_counts(model_file).__getitem__
         for batch in batches:
             totals = [sum(map(count_pieces, pre_tokens(text.as_py() or ""))) for text in batch.column("text")]

@@ -11,7 +11,7 @@ from sitelens.llm.quality import score_quality, train_quality
 from sitelens.llm.toxicity import score_toxicity, train_toxicity
 
 SYLLABLES = {"aa": "ka to mi re su no ha ki", "bb": "der sch ung ein ver lich keit", "cc": "tion eau oui ment elle que"}
-ODD = [(9000, None), (9001, ""), (9002, "123 ..."), (None, "x"), (9003, "x"), (9003, "x")]
+ODD = [(9000, None), (9001, ""), (9002, "123 ... ½ ² ①"), (None, "x"), (9003, "x"), (9003, "x")]
 
 
 def prose(source, language="aa", count=60):

@@ -10,7 +10,7 @@ import pytest
 
 from sitelens.llm import shingle_join, vector_links
 from sitelens.llm.components import connected_components
-from sitelens.llm.fingerprints import likeness, with_fingerprints
+from sitelens.llm.fingerprints import likeness, replace_by_fingerprints, with_fingerprints
 from sitelens.llm.passages import remove_repeated_passages
 from sitelens.llm.shingle_join import link_similar_documents
 from sitelens.llm.vector_links import link_vectors
@@ -136,3 +136,16 @@ def test_fingerprints_of_texts_without_words(make_docs):
     assert [(row.a == "", row.near) for row in docs.withColumn("near", likeness("a", "b")).orderBy("doc_id").collect()] == [
         (True, 1.0), (True, 1.0), (False, 0.0),
     ]
+
+
+def test_texts_replaced_by_fingerprints_in_one_python_step(make_docs, capsys):
+    source = random.Random(8)
+    texts = [" ".join(words(source, 80)) for _ in range(20)] + ["", None]
+    pairs = make_docs(enumerate(texts)).selectExpr("*", "concat(text, ' one two') as other")
+    apart = with_fingerprints(pairs, {"text": "a", "other": "b"}).withColumn("near", likeness("a", "b"))
+    together = replace_by_fingerprints(pairs, {"text": "a", "other": "b"}, {"near": ("text", "other")})
+    assert sorted(together.select("doc_id", "a", "b", "near").collect()) == sorted(apart.select("doc_id", "a", "b", "near").collect())
+    assert "text" not in together.columns and {"part", "set", "row"} <= set(together.columns)
+    together.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("MapInArrow") == 1 and "ArrowEvalPython" not in plan

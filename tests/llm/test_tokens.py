@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import unicodedata
 from collections import defaultdict
 
 import numpy as np
@@ -91,3 +92,18 @@ def test_best_cuts_equal_trying_all():
         cuts = best_cuts(points, price, 10)
         assert sum(10 - (points[b] - points[a]) + price[b] for a, b in zip(cuts[:-2], cuts[1:-1])) == least
     assert powers_of_two(13) == [8, 4, 1]
+
+
+def test_packed_ids_of_letters_that_normalisation_takes_apart(make_docs, tokenizers_dir):
+    import tokenizers
+
+    tokenizer_file = f"{tokenizers_dir}/word_bpe_49k.json"
+    tokenizer = tokenizers.Tokenizer.from_file(tokenizer_file)
+    apart = [chr(code) for code in range(0x110000) if len(unicodedata.normalize("NFC", chr(code))) > 1]
+    texts = {i: f"{letter}लक a{letter}" for i, letter in enumerate(apart)}
+    assert len(texts) > 50
+    found = defaultdict(bytes)
+    for row in pack_documents(make_docs(texts.items()), tokenizer_file, 2, window=64).orderBy("doc_id", "start").collect():
+        found[row.doc_id] += row.ids
+    for i, text in texts.items():
+        assert np.frombuffer(found[i], "<u4").tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
