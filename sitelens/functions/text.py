@@ -77,18 +77,16 @@ def parse_decimal(c: Column | str) -> Column:
 
 
 def parse_whole_number(c: Column | str) -> Column:
-    """Reads text as a whole number ('120.0' is 120); missing, unreadable or fractional text is NULL.
+    """Reads text as a whole number and cuts off any fraction ('12.5' is 12); missing or unreadable text is NULL.
 
-    Digit strings (optionally with a zero fraction) are read exactly as integers; other decimal
-    forms (such as exponents) go through a double and must have an integral value.
+    Plain digit strings are read exactly as integers; other decimal forms (such as exponents) go through a double.
     """
     raw = _col(c)
     text = strip_space(raw)
-    digits = F.regexp_extract(text, r"^([+-]?[0-9]+)(?:[.]0*)?$", 1)
+    digits = F.regexp_extract(text, r"^([+-]?[0-9]+)(?:[.][0-9]*)?$", 1)
     exact = F.when(present(raw) & (digits != ""), digits.try_cast("long"))
     value = parse_decimal(raw)
-    whole = (value == F.floor(value)) & (F.abs(value) < F.lit(9.2e18))
-    return F.coalesce(exact, F.when(whole, value.cast("long")))
+    return F.coalesce(exact, F.when(F.abs(value) < F.lit(9.2e18), value.cast("long")))
 
 
 def whole_number_or_zero(c: Column | str) -> Column:

@@ -95,7 +95,7 @@ def _whole_or_zero(c: str) -> str:
     return (
         f"COALESCE(CASE WHEN {c} IS NOT NULL AND {c} NOT IN ({_TOKENS}) "
         f"AND regexp_matches({t}, '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$') "
-        f"AND isfinite({v}) AND {v} = floor({v}) THEN CAST({v} AS BIGINT) END, 0) AS {c}"
+        f"AND isfinite({v}) THEN CAST(trunc({v}) AS BIGINT) END, 0) AS {c}"
     )
 
 

@@ -26,6 +26,7 @@ Rows with a NULL place or middle category are dropped before grouping.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -393,3 +394,29 @@ def rank_in_each_district(clean: DataFrame, target: str) -> DataFrame:
     scored = with_scores(groups, scope=["province", "district"])
     ranked = scored.withColumn("rank", _rank_within(["province", "district"], ["neighborhood", "middle_category"]))
     return ranked.select("province", "district", *SCORE_COLUMNS[1:], "rank").orderBy("province", "district", "rank")
+
+
+def recommendation_tables(stores: DataFrame, province: str, target: str) -> DataFrame:
+    """Every ranking of one target in one table, told apart by ``ranking`` and numbered from 1 by ``rank``.
+
+    ``stores`` holds clean stores or their shared counts, which give the same rows.  ``ratio``, ``volume``, ``score``
+    and ``province`` are the rankings of the same name, and ``best`` has the best group of each province, highest score
+    first.  The national groups are counted once for all of them; a ranking is as long as there are places, whatever
+    the number of stores.
+    """
+    groups = target_groups(stores, target).transform(with_ratio)
+    scored = with_scores(target_groups(stores, target))
+    in_province = score_target(stores.filter(F.col("province") == F.lit(province)), target)
+    tables = {
+        "ratio": (groups, "subcategory_ratio"),
+        "volume": (groups, "middle_category_count"),
+        "score": (scored, "combined_score"),
+        "province": (in_province, "combined_score"),
+        "best": (pick_best(scored.select(*SCORE_COLUMNS), ["province"]), "combined_score"),
+    }
+    ranked = [
+        table.withColumns({"ranking": F.lit(name), "metric": F.col(metric).cast("double")}) for name, (table, metric) in tables.items()
+    ]
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), ranked)
+    order = Window.partitionBy("ranking").orderBy(F.col("metric").desc(), *GROUP_KEYS)
+    return stacked.select("ranking", F.row_number().over(order).cast("int").alias("rank"), *SCORE_COLUMNS)

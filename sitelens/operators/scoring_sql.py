@@ -381,3 +381,23 @@ SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY province, district
                ORDER BY combined_score DESC, neighborhood, middle_category) AS INTEGER) AS rank
 FROM scored ORDER BY province, district, rank
 """
+
+
+def _numbered(ranking: str, query: str, metric: str, scored: bool = True) -> str:
+    scores = "weighted_middle_category, combined_score" if scored else "NULL AS weighted_middle_category, NULL AS combined_score"
+    return f"""
+SELECT '{ranking}' AS ranking,
+       ROW_NUMBER() OVER (ORDER BY {metric} DESC, province, neighborhood, middle_category) AS rank,
+       province, neighborhood, middle_category, subcategory, count, middle_category_count, subcategory_ratio, {scores}
+FROM ({query})
+"""
+
+
+# Every ranking of the default target, each as its own query gives it.
+RECOMMENDATION_REPORT_SQL = " UNION ALL ".join([
+    _numbered("ratio", RANK_BY_RATIO_SQL, "subcategory_ratio", scored=False),
+    _numbered("volume", RANK_BY_VOLUME_SQL, "middle_category_count", scored=False),
+    _numbered("score", RANK_BY_SCORE_SQL, "combined_score"),
+    _numbered("province", RANK_IN_PROVINCE_SQL, "combined_score"),
+    _numbered("best", BEST_PER_PROVINCE_SQL, "combined_score"),
+])

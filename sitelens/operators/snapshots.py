@@ -54,6 +54,16 @@ def flag_latest(current: DataFrame) -> DataFrame:
 COMPARED_FIELDS = ("store_name", "province", "neighborhood", "subcategory", "longitude", "latitude")
 
 
+def compared_months(rows: DataFrame, old_month: str | None = None, new_month: str | None = None) -> DataFrame:
+    """One row with the months to compare, ``_old`` and ``_new``: by default the two newest of ``rows``."""
+    # Delivery months are few (one per quarter), so their distinct set is a small, bounded
+    # aggregate; it reads only the file-name column.
+    newest_first = F.sort_array(F.collect_set("snapshot_month"), asc=False)
+    new = F.lit(new_month) if new_month is not None else F.get("_months", 0)
+    old = F.lit(old_month) if old_month is not None else F.array_max(F.filter("_months", lambda m: m < new))
+    return rows.agg(newest_first.alias("_months")).select(new.alias("_new"), old.alias("_old"))
+
+
 def snapshot_changes(raw: DataFrame, old_month: str | None = None, new_month: str | None = None) -> DataFrame:
     """Stores opened, closed or changed between two delivery months (default: the two newest).
 
@@ -65,12 +75,7 @@ def snapshot_changes(raw: DataFrame, old_month: str | None = None, new_month: st
     aggregate by store id.
     """
     rows = snapshot_rows(raw)
-    # Delivery months are few (one per quarter), so their distinct set is a small, bounded
-    # aggregate; it reads only the file-name column.
-    newest_first = F.sort_array(F.collect_set("snapshot_month"), asc=False)
-    new = F.lit(new_month) if new_month is not None else F.get("_months", 0)
-    old = F.lit(old_month) if old_month is not None else F.array_max(F.filter("_months", lambda m: m < new))
-    months = rows.agg(newest_first.alias("_months")).select(new.alias("_new"), old.alias("_old"))
+    months = compared_months(rows, old_month, new_month)
     tagged = rows.crossJoin(F.broadcast(months)).filter(F.col("snapshot_month").isin(F.col("_old"), F.col("_new")))
     fields = F.struct("ingest_seq", *COMPARED_FIELDS)
     per_store = tagged.groupBy("store_id").agg(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from sitelens.operators import scoring
 from sitelens.operators.cleaning import clean_stores
+from sitelens.plans.ingest import publish_clean_stores
 from sitelens.schema import DEFAULT_PROVINCE, DEFAULT_TARGET, SCORE_COLUMNS, SCORE_SCHEMA
 from sitelens.session import new_run_path
 from sitelens.sources import sinks
@@ -170,3 +171,21 @@ def run_rank_changes(spark, data_dir, target: str = DEFAULT_TARGET):
 def run_rank_in_each_district(spark, data_dir, target: str = DEFAULT_TARGET):
     """Every district's own neighborhood ranking for the target."""
     return scoring.rank_in_each_district(load_clean_stores(spark, data_dir), target)
+
+
+def run_recommendation_report(
+    spark, data_dir, province: str = DEFAULT_PROVINCE, target: str = DEFAULT_TARGET,
+    stores: str | None = None, counts: str | None = None,
+):
+    """Cleans once, publishes clean stores and shared counts, and returns every ranking of one target.
+
+    With ``counts``, the rankings start from that published table and nothing else is read or written.  With
+    ``stores``, new counts are published from that table of clean stores, without reading the raw registry.
+    """
+    if counts is None:
+        if stores is None:
+            stores = new_run_path(spark, "clean_stores")
+            publish_clean_stores(read_store_rows(spark, f"{data_dir}/store_rows.parquet"), stores)
+        counts = new_run_path(spark, "subcategory_counts")
+        sinks.publish_parquet(scoring.subcategory_counts(sinks.read_published(spark, stores)), counts, name="subcategory_counts")
+    return scoring.recommendation_tables(sinks.read_published(spark, counts), province, target)

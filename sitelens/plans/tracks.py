@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens.operators import tracks
+from sitelens.operators.components import written
+from sitelens.operators.track_index import NEIGHBORS, measured_points, track_neighbors
 from sitelens.session import new_run_path
 from sitelens.sources import sinks
 
@@ -79,3 +81,9 @@ def run_similar_tracks(spark, data_dir, title: str | None = None, n: int = 10):
         first = most_popular_title(pages, features).first()
         title = "" if first is None else first["track_name"]
     return tracks.similar_tracks(tracks.catalog_rows(pages), features, title, n)
+
+
+def run_track_neighbors(spark, data_dir, neighbors: int = NEIGHBORS):
+    """The most similar tracks of every listed track with audio features."""
+    listed = tracks.explode_track_pages(track_pages(spark, data_dir))
+    return track_neighbors(written(measured_points(listed, audio_features(spark, data_dir)), "track-measures"), neighbors)

@@ -6,7 +6,7 @@ import math
 
 import duckdb
 
-TABLES = ("store_rows", "geocode_responses", "track_pages", "audio_features", "result_lines")
+TABLES = ("store_rows", "geocode_responses", "track_pages", "audio_features", "result_lines", "neighborhood_areas")
 
 
 def duck_rows(data_dir: str, sql: str) -> list[tuple]:

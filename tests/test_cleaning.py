@@ -78,10 +78,10 @@ def test_null_tokens_and_text_forms(spark):
 
 
 def test_whole_numbers_read_exactly(spark):
-    texts = ["120.0", "111100000001.0", " 7 ", "12.5", "NA", None, "1e3", "9007199254740993"]
+    texts = ["120.0", "111100000001.0", " 7 ", "12.5", "NA", None, "1e3", "9007199254740993", "-3.9", ".5", "12.5e1", "1.2.3"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(parse_whole_number("t")).collect()]
-    assert got == [120, 111100000001, 7, None, None, None, 1000, 9007199254740993]
+    assert got == [120, 111100000001, 7, 12, None, None, 1000, 9007199254740993, -3, 0, 125, None]
 
 
 def test_file_name_parts(spark):

@@ -7,7 +7,7 @@ import pytest
 from helpers import assert_same_rows, plan_text
 from sitelens.__main__ import main
 from sitelens.operators import scoring
-from sitelens.plans import profiles, reports, scores
+from sitelens.plans import ingest, profiles, reports, scores
 from sitelens.schema import DEFAULT_PROVINCE, DEFAULT_TARGET
 from sitelens.sources import sinks
 
@@ -71,3 +71,17 @@ def test_the_command_line_converts_parameters_by_their_type(spark, sf001, scratc
     assert spark.read.parquet(f"{scratch}/none").count() == 0
     with pytest.raises(ValueError, match="unknown parameter"):
         main(["clean_stores", "--data", sf001, "--param", "colour=red"])
+
+
+def test_recommendations_are_the_same_from_every_starting_table(spark, sf001, scratch):
+    stores, counts = f"{scratch}/stores", f"{scratch}/counts"
+    ingest.publish_clean_stores(profiles.raw_stores(spark, sf001), stores)
+    scores.run_subcategory_counts(spark, sf001, counts)
+    expected = sorted(scores.run_recommendation_report(spark, sf001).collect())
+    # There is no registry to read in the empty folder.
+    assert sorted(scores.run_recommendation_report(spark, scratch, stores=stores).collect()) == expected
+    assert sorted(scores.run_recommendation_report(spark, scratch, counts=counts).collect()) == expected
+    assert {row.ranking for row in expected} == {"ratio", "volume", "score", "province", "best"}
+    unknown = scores.run_recommendation_report(spark, scratch, province="nowhere", counts=counts)
+    assert {row.ranking for row in unknown.collect()} == {"ratio", "volume", "score", "best"}
+    assert scores.run_recommendation_report(spark, scratch, target="nothing", counts=counts).count() == 0

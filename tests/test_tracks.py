@@ -7,6 +7,9 @@ import json
 import numpy as np
 
 from sitelens.operators import tracks
+from sitelens.operators.track_index import measured_points, track_neighbors
+from sitelens.operators.tracks import explode_track_pages
+from sitelens.plans.tracks import audio_features, track_pages
 
 
 def page(items):
@@ -67,3 +70,35 @@ def test_similar_tracks_matches_brute_force(spark, sf001):
     assert [r["track_id"] for r in got] == list(expected["track_id"])
     assert np.allclose([r["distance"] for r in got], expected["distance"].to_numpy(), rtol=1e-9)
     assert [r["rank"] for r in got] == list(range(1, 11))
+
+
+def test_most_similar_tracks_of_every_track(spark, sf001):
+    points = measured_points(explode_track_pages(track_pages(spark, sf001)), audio_features(spark, sf001)).cache()
+    rows = points.orderBy("track_id").collect()
+    ids, at = [row.track_id for row in rows], np.array([row.point for row in rows])
+    assert np.allclose(at.std(axis=0), 1)
+    found = {}
+    for row in track_neighbors(points).collect():
+        found.setdefault(row.track_id, {})[row.rank] = (row.neighbor_id, row.distance)
+    place = {track: i for i, track in enumerate(ids)}
+    near = 0
+    for i in range(0, len(ids), max(1, len(ids) // 1000)):
+        apart = np.sqrt(((at - at[i]) ** 2).sum(axis=1))
+        apart[i] = np.inf
+        limit = np.sort(apart)[9]
+        answers = found[ids[i]]
+        assert sorted(answers) == list(range(1, 11)) and len({track for track, _ in answers.values()}) == 10
+        assert all(abs(apart[place[track]] - distance) < 1e-9 for track, distance in answers.values())
+        near += sum(distance <= limit + 1e-9 for _, distance in answers.values()) / 10
+    assert near / len(range(0, len(ids), max(1, len(ids) // 1000))) >= 0.95
+
+
+def test_tracks_at_one_point_are_neighbors(spark):
+    points = spark.createDataFrame([(f"t{i:02}", [1.0, 2.0]) for i in range(30)] + [("far", [5.0, 5.0])], "track_id string, point array<double>")
+    found = {}
+    for row in track_neighbors(points).orderBy("track_id", "rank").collect():
+        found.setdefault(row.track_id, []).append((row.neighbor_id, row.distance))
+    assert found["t00"] == [(f"t{i:02}", 0.0) for i in range(1, 11)]
+    assert found["t20"] == [(f"t{i:02}", 0.0) for i in range(10)]
+    assert found["far"] == [(f"t{i:02}", 5.0) for i in range(10)]
+    assert track_neighbors(points.limit(2)).count() == 2 and track_neighbors(points.limit(0)).count() == 0
