@@ -22,8 +22,9 @@ def excerpt(text: str) -> bytes:
 
 
 def dictionary(excerpts: list[bytes], size: int = DICTIONARY_BYTES) -> bytes:
-    """Raw content for a dictionary: excerpts, until the size is reached."""
-    return b"\n".join(excerpts)[:size]
+    """Raw content for a dictionary: of every excerpt as much as fits if all get the same share of the size."""
+    share = size // max(1, len(excerpts)) - 1
+    return b"\n".join(excerpt[:share] for excerpt in excerpts)
 
 
 def _compressor(content: bytes):

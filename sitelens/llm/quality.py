@@ -64,7 +64,10 @@ def train_quality(docs: DataFrame, labels: DataFrame, per_class: int = TRAINING_
 
     rest = collect(differences("text"))[~first]
     slope, intercept = fit_logistic(rest[["value"]].to_numpy(), rest["label"].to_numpy())
-    return QualityModel(content, float(slope), float(intercept))
+    # Where the bound cuts a class, each of its sampled documents stands for several, which the odds make up for.
+    sizes = {row["label"]: row["count"] for row in labels.where("label in (0, 1)").groupBy("label").count().collect()}
+    bad, good = (np.log(sizes[label] / min(sizes[label], per_class)) for label in (0, 1))
+    return QualityModel(content, float(slope), float(intercept + good - bad))
 
 
 def quality(text: str, model: QualityModel) -> Column:

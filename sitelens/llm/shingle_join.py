@@ -15,10 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitelens.llm.components import connected_components, reachable_roots
+from sitelens.llm.components import reachable_roots
 from sitelens.llm.hashing import SEED, mix, shingle_hashes, text_groups
 from sitelens.llm.storage import stored
 from sitelens.llm.worker_caches import free_other_caches
+from sitelens.operators.components import connected_components
 
 PERCENT = 80
 # Tokens in more sets than this are frequent, and are indexed in pairs.

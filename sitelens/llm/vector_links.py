@@ -12,9 +12,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitelens.llm.components import connected_components, reachable_roots
+from sitelens.llm.components import reachable_roots
 from sitelens.llm.hashing import SEED
 from sitelens.llm.storage import stored
+from sitelens.operators.components import connected_components
 
 # A pair at the threshold shares a bucket in some table with at least this probability; closer pairs nearly always do.
 RECALL = 0.999

@@ -77,3 +77,15 @@ def test_toxicity(spark, make_docs, source):
     assert accuracy(scores, held_out) > 0.95
     assert scores.where("score between 0 and 1").count() == 600 + len(ODD)
     assert score_toxicity(docs, train_toxicity(docs, known.limit(0))).where("predicted = 1").count() == 0
+
+
+def test_quality_scores_keep_the_share_of_good_documents_whatever_the_bound(spark, make_docs, source):
+    # Good and bad texts overlap, so that scores are not all close to 0 or 1.
+    labels = [(i, int(source.random() < 0.8)) for i in range(600)]
+    texts = [(i, " ".join(prose(source, "aa" if source.random() < (0.62 if good else 0.38) else "bb", 3) for _ in range(6))) for i, good in labels]
+    docs = make_docs(texts)
+    known, held_out = split(spark, labels, "int")
+    share = sum(good for _, good in held_out) / len(held_out)
+    for per_class in (80, 1500):
+        scores = {row.doc_id: row.score for row in score_quality(docs, train_quality(docs, known, per_class)).collect()}
+        assert sum(scores[i] for i, _ in held_out) / len(held_out) == pytest.approx(share, abs=0.08)

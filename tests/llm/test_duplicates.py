@@ -9,11 +9,11 @@ import numpy as np
 import pytest
 
 from sitelens.llm import shingle_join, vector_links
-from sitelens.llm.components import connected_components
 from sitelens.llm.fingerprints import likeness, replace_by_fingerprints, with_fingerprints
 from sitelens.llm.passages import remove_repeated_passages
 from sitelens.llm.shingle_join import link_similar_documents
 from sitelens.llm.vector_links import link_vectors
+from sitelens.operators.components import connected_components
 
 
 def smallest_reachable(nodes, linked):
