@@ -13,9 +13,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from sitelens.plans import ingest, profiles, reports, scores, streams, tracks
+from sitelens.plans import ingest, places, profiles, reports, scores, streams, tracks
 
-MODULES = (scores, profiles, reports, tracks, streams, ingest)
+MODULES = (scores, places, profiles, reports, tracks, streams, ingest)
 
 
 def jobs() -> dict:
