@@ -8,6 +8,7 @@ from sitelens.operators import geo, markets, spatial
 from sitelens.operators.closures import closure_risk
 from sitelens.operators.components import written
 from sitelens.operators.history import delivery_descriptions, store_history
+from sitelens.operators.matches import RELISTED_DISTANCE_M, old_and_new_stores, relisted_stores
 from sitelens.operators.repairs import repair_coordinates
 from sitelens.operators.snapshots import flag_latest, merge_latest, snapshot_rows
 from sitelens.plans.reports import geocode_responses
@@ -90,3 +91,9 @@ def run_store_history(spark, data_dir, table: str | None = None):
     """Every store's history across the deliveries in the registry, merged into a stored table."""
     rows = snapshot_rows(read_store_rows(spark, f"{data_dir}/store_rows.parquet"))
     return merge_delivery(spark, rows, table or new_run_path(spark, "store_history"))
+
+
+def run_store_matches(spark, data_dir, radius_m: float = RELISTED_DISTANCE_M):
+    """Stores that left the registry, with those that the newest delivery lists near by under a new id and a similar name."""
+    rows = snapshot_rows(read_store_rows(spark, f"{data_dir}/store_rows.parquet"))
+    return relisted_stores(*old_and_new_stores(rows), radius_m)
