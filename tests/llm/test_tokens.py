@@ -33,8 +33,10 @@ def test_token_counts_equal_the_library(make_docs, texts, tokenizers_dir):
 
     model_file = f"{tokenizers_dir}/piece_bpe_32k.model"
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
-    rows = sorted(count_tokens(make_docs(enumerate(texts)), model_file).collect())
-    assert rows == [(i, len((t or "").encode()), len(model.encode(t or ""))) for i, t in enumerate(texts)]
+    expected = [(i, len((t or "").encode()), len(model.encode(t or ""))) for i, t in enumerate(texts)]
+    # With all pre-tokens sent to the tasks, with some of them, and with every one joined.
+    for frequent in (100_000, 20, 0):
+        assert sorted(count_tokens(make_docs(enumerate(texts)), model_file, frequent).collect()) == expected
 
 
 def test_token_counts_keep_null_and_repeated_ids(make_docs, tokenizers_dir):
