@@ -23,7 +23,7 @@ PRE_TOKENS = re.compile(" *[^ ]+| +")
 # Distinct pre-tokens that a task counts before it passes them on.
 COUNTED_AT_ONCE = 200_000
 # The most frequent pre-tokens are sent to every task; the rest is joined by a shuffle.
-FREQUENT_PRE_TOKENS = 100_000
+FREQUENT_PRE_TOKENS = 400_000
 # Longer pre-tokens are known by their digest.
 KEY_CHARS = 64
 BATCH_ROWS = 256
