@@ -60,24 +60,27 @@ def table_sizes(size: int, count: int, threshold: float) -> tuple[int, int]:
     return math.ceil(math.log(1 - RECALL) / math.log(1 - hit)), rotations
 
 
-def codes(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rotated unit vectors, the signs of their coordinates, and the correction factor of each sign code.
+def codes(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The signs of unit vectors' coordinates after a rotation, as packed bits, and the correction factor of each code.
 
     The factor is the inner product of a vector with its own code.  Dividing
     by it makes the inner product of a code with another vector an unbiased
     estimate of that of the two vectors.
     """
     turned = vectors @ rotation(vectors.shape[1], CODE_ROTATION)
-    signs = np.where(turned < 0, -1, 1).astype(np.float32) / np.float32(math.sqrt(vectors.shape[1]))
-    return turned, signs, (turned * signs).sum(axis=1)
+    return np.packbits(turned >= 0, axis=1), np.abs(turned).sum(axis=1) / np.float32(math.sqrt(vectors.shape[1]))
 
 
-def linked(left: np.ndarray, right: np.ndarray, threshold: float) -> np.ndarray:
-    """Which pairs of rows have at least the threshold's cosine; inputs are double vectors of any length but zero."""
+def linked(left: np.ndarray, right: np.ndarray, code: np.ndarray, factor: np.ndarray, threshold: float) -> np.ndarray:
+    """Which pairs of rows have at least the threshold's cosine; inputs are double vectors of any length but zero.
+
+    ``code`` and ``factor`` are the stored codes of the left rows.
+    """
     left = left / np.linalg.norm(left, axis=1, keepdims=True)
     right = right / np.linalg.norm(right, axis=1, keepdims=True)
-    _, signs, factor = codes(left.astype(np.float32))
-    turned = codes(right.astype(np.float32))[0]
+    size = left.shape[1]
+    signs = (np.unpackbits(code, axis=1, count=size).astype(np.float32) * 2 - 1) / np.float32(math.sqrt(size))
+    turned = right.astype(np.float32) @ rotation(size, CODE_ROTATION)
     error = np.sqrt(np.maximum(1 - factor**2, 0)) / factor / math.sqrt(max(left.shape[1] - 1, 1))
     possible = signs @ turned.T / factor[:, None] + CONFIDENCE * error[:, None] >= threshold
     rows, columns = np.nonzero(possible)
@@ -94,7 +97,7 @@ def compare(bucket: dict[str, np.ndarray], table: int, sides: tuple[int, int], t
     """
     left, right = (np.flatnonzero(bucket["part"] == side) for side in sides)
     vectors, keys, copies, ids = bucket["vector"], bucket["keys"], bucket["copies"], bucket["id"]
-    near = linked(vectors[left], vectors[right], threshold)
+    near = linked(vectors[left], vectors[right], bucket["code"][left], bucket["factor"][left], threshold)
     if sides[0] == sides[1]:
         np.fill_diagonal(near, False)
         near |= near.T
@@ -156,9 +159,11 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
                 for table in range(tables):
                     for i in range(rotations):
                         keys[:, table] = keys[:, table] * (2 * length) + nearest_axis(unit, table * rotations + i)
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array(list(keys), pa.list_(pa.int64()))], [*part.schema.names, "keys"]
-                )
+                code, factor = codes(unit)
+                added = [
+                    pa.array(list(keys), pa.list_(pa.int64())), pa.array([row.tobytes() for row in code], pa.binary()), pa.array(factor)
+                ]
+                yield pa.RecordBatch.from_arrays([*part.columns, *added], [*part.schema.names, "keys", "code", "factor"])
 
     def compare_bucket(rows: pa.Table) -> pa.Table:
         rows = rows.combine_chunks()
@@ -166,13 +171,17 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
         def matrix(name: str) -> np.ndarray:
             return pc.list_flatten(rows.column(name)).to_numpy().reshape(rows.num_rows, -1)
 
-        bucket = {name: rows.column(name).to_numpy() for name in ("id", "copies", "part")}
+        bucket = {name: rows.column(name).to_numpy() for name in ("id", "copies", "part", "factor")}
+        bucket["code"] = np.frombuffer(b"".join(rows.column("code").to_pylist()), np.uint8).reshape(rows.num_rows, -1)
         bucket |= {"vector": matrix("embedding").astype(np.float64), "keys": matrix("keys")}
         table, i, j = (rows.column(name)[0].as_py() for name in ("table", "i", "j"))
         return pa.table(compare(bucket, table, (i, j), threshold))
 
     coded = stored(
-        distinct.mapInArrow(deal, "id long, label string, embedding array<float>, copies long, keys array<long>"), "coded-vectors"
+        distinct.mapInArrow(
+            deal, "id long, label string, embedding array<float>, copies long, keys array<long>, code binary, factor float"
+        ),
+        "coded-vectors",
     )
     slots = coded.select("id", "label", F.size("embedding").alias("size"), F.posexplode("keys").alias("table", "key")).select(
         "id", "table", F.xxhash64("table", "label", "size", "key").alias("bucket")
@@ -186,7 +195,7 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
         .select("id", "bucket", "table", "part", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
     )
     links = stored(
-        pairs.join(coded.select("id", "embedding", "copies", "keys"), "id")
+        pairs.join(coded.select("id", "embedding", "copies", "keys", "code", "factor"), "id")
         .groupBy("bucket", "i", "j")
         .applyInArrow(compare_bucket, "id long, links long, near long"),
         "vector-links",
