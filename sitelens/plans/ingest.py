@@ -51,23 +51,24 @@ def integrate_and_clean(spark: SparkSession, raw: DataFrame, out_dir: str) -> di
 
     Writes ``<out_dir>/stores`` (UTF-8 CSV, header, no index) and the reports under
     ``<out_dir>/reports``: shape and types before and after, missing values per column, rows
-    removed as duplicate store ids, and rows with an out-of-range coordinate.  All figures are
-    observed during the single CSV write (one pass over the input); the reports are a few rows
-    each.  Returns the figures.
+    removed as duplicate store ids, and rows with an out-of-range coordinate.  Returns the figures.
+
+    What remains after deduplication is observed during the CSV write.  Figures of the rows before it are aggregated
+    on their own: an observation ahead of a shuffle counts rows again when a lost executor's tasks are repeated.
     """
-    seen_raw, seen_base, seen_dedup, seen_out = (Observation(f"integration_{n}") for n in ("in", "base", "dedup", "out"))
+    seen_dedup, seen_out = (Observation(f"integration_{n}") for n in ("dedup", "out"))
     parsed = profiling.coordinates(raw)
     missing = [F.count_if(profiling.missing_value(raw, c)).alias(c) for c in raw.columns]
     outliers = F.count_if(out_of_range_coordinates("lon", "lat")).alias("_out_of_range")
-    observed = parsed.observe(seen_raw, _count("_rows"), outliers, *missing).drop("lon", "lat")
-    base = integration_base(observed).observe(seen_base, _count("rows"))
+    raw_figures = parsed.agg(_count("_rows"), outliers, *missing).first()
+    base = integration_base(raw)
+    rows_base = base.count()
     deduplicated = dedup_first_by(base, "store_id", "ingest_seq").observe(seen_dedup, _count("rows"))
     clean = integration_finish(deduplicated).observe(seen_out, _count("rows"))
     sinks.write_csv(clean, f"{out_dir}/stores")
 
-    raw_figures, rows_in = seen_raw.get, seen_raw.get["_rows"]
-    rows_out = seen_out.get["rows"]
-    removed = seen_base.get["rows"] - seen_dedup.get["rows"]
+    rows_in, rows_out = raw_figures["_rows"], seen_out.get["rows"]
+    removed = rows_base - seen_dedup.get["rows"]
     shape = [
         (stage, i + 1, f.name, f.dataType.simpleString(), rows)
         for stage, schema, rows in (("before", raw.schema, rows_in), ("after", clean.schema, rows_out))
@@ -80,7 +81,7 @@ def integrate_and_clean(spark: SparkSession, raw: DataFrame, out_dir: str) -> di
             "column_name string, missing long, rows long, missing_pct double",
         ),
         "duplicates": spark.createDataFrame(
-            [(seen_base.get["rows"], seen_dedup.get["rows"], removed)], "rows long, kept long, removed long"
+            [(rows_base, seen_dedup.get["rows"], removed)], "rows long, kept long, removed long"
         ),
         "out_of_range": spark.createDataFrame([(raw_figures["_out_of_range"],)], "out_of_range long"),
     }
