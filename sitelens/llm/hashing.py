@@ -5,6 +5,8 @@ from __future__ import annotations
 import functools
 
 import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 SEED = 20_240_917
 SHINGLE_WORDS = 5
@@ -12,6 +14,11 @@ SHINGLE_WORDS = 5
 SEPARATORS = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 
+def row_key(doc_id: str, text: str) -> Column:
+    """The id of a document; without one, a hash of its text from 2**62 up, after all smaller ids."""
+    return F.coalesce(F.col(doc_id).cast("long"), F.shiftrightunsigned(F.xxhash64(text), 2) + F.lit(1 << 62))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spreads every input bit over all 64 output bits."""
     values = values ^ (values >> np.uint64(32))

@@ -11,7 +11,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitelens.llm.hashing import mix
+from sitelens.llm.hashing import mix, row_key
+from sitelens.llm.storage import stored
 from sitelens.llm.worker_caches import free_other_caches
 
 RUN_SENTENCES = 3
@@ -97,9 +98,11 @@ def remove_repeated_passages(
     ``removed_chars``.  Null and empty texts are unchanged.  A copy of an
     earlier text becomes empty if it has ``least_words`` words; a shorter one
     stays.  Rows that share an id count as one document,
-    so none is cut because of another; rows without an id are ordered by a
-    hash of their text.
+    so none is cut because of another; rows without an id come after those with
+    one, ordered by a hash of their text.  A column ``removed_chars`` of
+    ``docs`` is replaced.
     """
+    docs = docs.drop("removed_chars")
 
     def emit_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         free_other_caches(__name__)
@@ -133,10 +136,9 @@ def remove_repeated_passages(
                 ["row", "text", "removed_chars"],
             )
 
-    rows = docs.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("doc"), "text", F.struct("*").alias("row")
-    )
-    runs = rows.where("text is not null").select("doc", "text").mapInArrow(emit_runs, "run long, doc long, position int")
+    rows = docs.select(row_key("doc_id", "text").alias("doc"), "text", F.struct("*").alias("row"))
+    texts = rows.where("text is not null").select("doc", "text")
+    runs = stored(texts.mapInArrow(emit_runs, "run long, doc long, position int"), "sentence-runs")
     first = runs.groupBy("run").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
     repeats = runs.join(first, "run").where("doc > first").groupBy("doc").agg(F.collect_set("position").alias("starts"))
     row_type = rows.schema["row"].dataType.simpleString()

@@ -104,6 +104,23 @@ def test_repeated_passages_stay_once(make_docs):
     assert remove_repeated_passages(make_docs([])).count() == 0
 
 
+def test_repeated_passages_with_clashing_column_and_missing_ids(make_docs):
+    source = random.Random(14)
+    passage = " ".join(" ".join(words(source, 9)) + "." for _ in range(7))
+    docs = make_docs([(None, passage), (4, passage), (4, passage), (10**12, passage)]).selectExpr("*", "'x' as removed_chars")
+    rows = remove_repeated_passages(docs).collect()
+    assert sorted((row.doc_id or 0, row.text, row.removed_chars) for row in rows) == [
+        (0, "", len(passage)), (4, passage, 0), (4, passage, 0), (10**12, "", len(passage)),
+    ]
+
+
+def test_repeated_passages_in_a_very_long_text(make_docs):
+    source = random.Random(15)
+    own = [" ".join(" ".join(words(source, 9)) + "." for _ in range(count)) for count in (20_000, 8, 20_000)]
+    docs = make_docs([(1, own[1]), (2, " ".join(own))])
+    assert {row.doc_id: row.text for row in remove_repeated_passages(docs).collect()} == {1: own[1], 2: f"{own[0]} {own[2]}"}
+
+
 @pytest.mark.parametrize(
     ("first", "last", "end"), [(0x4E00, 0x9FFF, "。"), (0x3041, 0x3096, "！"), (0x0E01, 0x0E2E, " "), (0x4E00, 0x9FFF, "，")]
 )

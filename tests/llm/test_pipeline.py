@@ -42,7 +42,9 @@ def test_similar_documents_without_ids_stay_once(make_docs):
     source = random.Random(8)
     one, two, three = (prose(source, "aa", 100) for _ in range(3))
     rows = [(None, one), (9, one), (12, f"{one} su"), (None, two), (None, two), (None, f"{two} su"), (None, three), (None, None)]
-    kept = corpus_pipeline.keep_one_of_similar(None, make_docs(rows), "").collect()
+    docs = make_docs(rows).selectExpr("*", "'mine' as similar_key", "'mine' as key")
+    kept = corpus_pipeline.keep_one_of_similar(None, docs, "").collect()
+    assert {(row.similar_key, row.key) for row in kept} == {("mine", "mine")}
     texts = [row.text for row in kept]
     assert [row.text for row in kept if row.doc_id is not None] == [one]
     assert len(kept) == 4 and {one, three, None} < set(texts)
