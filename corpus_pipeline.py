@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens.llm.chunks import tokenizer_path
+from sitelens.llm.hashing import row_key
 from sitelens.llm.language import UNDETERMINED, language, train_languages
 from sitelens.llm.packing import pack_documents
 from sitelens.llm.passages import remove_repeated_passages
@@ -35,7 +36,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops texts that the toxicity classifier flags."""
+    """Drops texts that the toxicity classifier flags.
+
+    Null and empty texts count as texts without toxic words.  Repeated rows are judged alike.
+    """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", F.col("toxic").alias("label"))
     model = train_toxicity(docs, labels)
     scored = docs.select(F.struct("*").alias("row"), toxicity("text", model).alias("score"))
@@ -48,21 +52,25 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     Rows without an id come after those with one, in the order of a hash of
     their text, so they are kept only where no row of their group has an id.
     """
-    # Hashes of 62 bits, above any id below 2**62.
-    text_key = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
-    keyed = docs.withColumn("similar_key", F.coalesce(F.col("doc_id").cast("long"), text_key))
-    groups = link_similar_documents(keyed.select(F.col("similar_key").alias("doc_id"), "text"))
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("similar_key")).distinct()
-    return keyed.join(kept, "similar_key", "left_semi").dropDuplicates(["similar_key", "text"]).select(docs.columns)
+    keyed = docs.select(row_key("doc_id", "text").alias("key"), "text", F.struct("*").alias("row"))
+    groups = link_similar_documents(keyed.select(F.col("key").alias("doc_id"), "text"))
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct()
+    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key", "text"]).select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts passages that an earlier document has, and updates ``n_chars``."""
+    """Cuts passages that an earlier document has, and updates ``n_chars``.
+
+    Null and empty texts stay as they are, and rows that share an id are not cut because of each other.
+    """
     return remove_repeated_passages(docs).withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Packs the remaining texts into sequences of 4096 tokens."""
+    """Packs the remaining texts into sequences of 4096 tokens.
+
+    Null and empty texts take only the token that ends a document.  Repeated rows are packed separately.
+    """
     return pack_documents(docs, tokenizer_path("word_bpe_49k.json"), END_ID, CONTEXT_TOKENS)
 
 

@@ -21,7 +21,7 @@ from sitelens.operators.cleaning import clean_stores, dedup_first_by, integratio
 from sitelens.operators.cleaning import out_of_range_coordinates
 from sitelens.operators.snapshots import flag_latest, merge_latest, snapshot_rows
 from sitelens.sources import hadoop_fs, sinks
-from sitelens.sources.registry import english_name
+from sitelens.sources.registry import drop_columns_matching, english_name
 from sitelens.sources.zip_csv import archive_paths, member_headers, zip_csv_scan
 
 log = logging.getLogger("sitelens")
@@ -114,7 +114,8 @@ def snapshot_from_archives(
 
     A member whose name has fewer than three ``_``-separated parts has no region and is listed
     as malformed.  Its rows are left out, or with ``keep_malformed`` kept with a NULL region.  Files sharing a region are unioned.  ``source_file`` is
-    the member's base name; ``ingest_seq`` is read as a number when the files carry it.
+    the member's base name; ``ingest_seq`` is read as a number when the files carry it.  Index columns that a
+    spreadsheet or data frame left in a file (``Unnamed: 0``) are dropped.
     """
     members = archive_members(spark, archives)
     rejected = sorted(name for name, _ in members if _region_token_of(name) is None)
@@ -122,7 +123,7 @@ def snapshot_from_archives(
     for _, header in sorted(members, key=lambda m: m[1]):
         for c in header:
             columns.setdefault(_column_name(c), None)
-    rows = zip_csv_scan(spark, archives, list(columns), rename=_column_name)
+    rows = drop_columns_matching(zip_csv_scan(spark, archives, list(columns), rename=_column_name))
     base = file_base_name("member_name")
     token = region_token(base)
     known = rows if keep_malformed else rows.filter(token.isNotNull())

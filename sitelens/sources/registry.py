@@ -16,6 +16,7 @@ import csv
 import io
 import logging
 import re
+from urllib.parse import unquote
 
 import pandas as pd
 
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sitelens.functions.text import file_base_name
 from sitelens.schema import SOURCE_TO_ENGLISH
 from sitelens.sources import hadoop_fs
 from sitelens.sources.arrow_files import open_input_stream
@@ -68,6 +70,24 @@ def file_headers(spark: SparkSession, paths: str | list[str], suffix: str = ".cs
     return [(r["path"], r["header"]) for r in listed.mapInPandas(_header_lines, "path string, header string").collect()]
 
 
+def _literal_path(path: str) -> str:
+    """A path whose special characters are not read as a pattern."""
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
+
+
+def files_with_quoted_breaks(spark: SparkSession, files: list[str]) -> set[str]:
+    """Those CSV files in which a quoted field contains a line break.
+
+    Such a field leaves an odd number of quotation marks on the line where it starts.  Lines are read in parts of
+    files, so this also works for files too large for one task.
+    """
+    marks = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    lines = spark.read.text([_literal_path(file) for file in files])
+    found = lines.where(marks % 2 == 1).select(file_base_name("_metadata.file_path").alias("name")).distinct().collect()
+    names = {row["name"] for row in found}
+    return {file for file in files if unquote(file.rsplit("/", 1)[-1]) in names}
+
+
 def _read_csv_group(spark: SparkSession, files: list[str], header: tuple[str, ...], multi_line: bool) -> DataFrame:
     schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(header))])
     df = (
@@ -78,17 +98,18 @@ def _read_csv_group(spark: SparkSession, files: list[str], header: tuple[str, ..
         .option("multiLine", multi_line)
         .option("mode", "PERMISSIVE")
         .schema(schema)
-        .csv([re.sub(r"([\\\[\]{}*?])", r"\\\1", file) for file in files])
+        .csv([_literal_path(file) for file in files])
     )
     return df.toDF(*[english_name(c.strip()) for c in header])
 
 
-def csv_scan(spark: SparkSession, paths: str | list[str], multi_line: bool = True) -> DataFrame:
+def csv_scan(spark: SparkSession, paths: str | list[str], multi_line: bool | None = None) -> DataFrame:
     """Registry CSV files (or folders of them) as one all-text table with English column names.
 
     Empty fields are NULL; nothing else is trimmed or converted.  A column absent from a file
-    is NULL for its rows; columns outside the mapping pass through.  ``multi_line`` allows line
-    breaks inside quoted fields (each file is then read by one task).
+    is NULL for its rows; columns outside the mapping pass through.  A file with line breaks
+    inside quoted fields is read by one task, any other file in parts.  ``multi_line`` says which kind all files are;
+    by default their lines are read once more to find out.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     headers = file_headers(spark, paths, ".csv")
@@ -97,7 +118,15 @@ def csv_scan(spark: SparkSession, paths: str | list[str], multi_line: bool = Tru
     groups: dict[tuple[str, ...], list[str]] = {}
     for path, header in sorted(headers):
         groups.setdefault(parse_header(header), []).append(path)
-    return union_regions([_read_csv_group(spark, fs, h, multi_line) for h, fs in groups.items()])
+    files = [path for path, _ in headers]
+    whole = files_with_quoted_breaks(spark, files) if multi_line is None else set(files if multi_line else [])
+    scans = []
+    for header, members in groups.items():
+        for one_task in (True, False):
+            chosen = [file for file in members if (file in whole) == one_task]
+            if chosen:
+                scans.append(_read_csv_group(spark, chosen, header, one_task))
+    return union_regions(scans)
 
 
 def parquet_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,7 +156,7 @@ def strip_headers(df: DataFrame) -> DataFrame:
     return df.toDF(*[c.strip() for c in df.columns])
 
 
-def drop_columns_matching(df: DataFrame, pattern: str = r"^(Unnamed|_c\d+$)") -> DataFrame:
+def drop_columns_matching(df: DataFrame, pattern: str = r"^(Unnamed|_c\d+$|$)") -> DataFrame:
     """Drops columns whose names match a pattern: by default index columns and blank headers."""
     keep = [c for c in df.columns if not re.search(pattern, c)]
     return df.select(*[F.col(f"`{c}`") for c in keep])

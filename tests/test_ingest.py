@@ -62,6 +62,16 @@ def test_refresh_lists_rejected_files_and_partitions_by_region(spark, scratch):
     assert sorted(map(tuple, spark.read.parquet(again).collect())) == sorted(map(tuple, table.collect()))
 
 
+def test_refresh_drops_index_columns(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    with zipfile.ZipFile(f"{scratch}/in/one.zip", "w") as archive:
+        archive.writestr("storeinfo_open_서울_202409.csv", ",store_id,Unnamed: 5\n0,S1,x\n")
+        archive.writestr("storeinfo_open_부산_202409.csv", "store_id,store_name\nS2,a\n")
+    table, _ = ingest.snapshot_from_archives(spark, f"{scratch}/in")
+    assert set(table.columns) == {"store_id", "store_name", "source_file", "region", "ingest_seq"}
+    assert sorted(map(tuple, table.select("store_id", "store_name").collect())) == [("S1", None), ("S2", "a")]
+
+
 def test_scheduled_run_resumes_and_publishes_once_complete(spark, scratch):
     delivery(f"{scratch}/in")
     base = f"{scratch}/q"

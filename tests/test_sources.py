@@ -8,7 +8,7 @@ import zipfile
 
 from pyspark.sql import functions as F
 
-from sitelens.sources.registry import csv_scan, drop_columns_matching, parquet_scan, strip_headers, union_regions
+from sitelens.sources.registry import csv_scan, drop_columns_matching, files_with_quoted_breaks, parquet_scan, strip_headers, union_regions
 from sitelens.sources.zip_csv import zip_csv_scan
 
 
@@ -37,6 +37,23 @@ def test_csv_scan_groups_files_by_header(spark, scratch):
     ]
 
 
+def test_csv_files_without_quoted_breaks_are_read_in_parts(spark, scratch):
+    # Made-up registry files whose names hold a space and characters of patterns.
+    plain, broken = f"{scratch}/s/상가 (1)[a].csv", f"{scratch}/s/상가 (2)[a].csv"
+    write(plain, "store_id,store_name\n" + "".join(f'S{i},"shop ""{i}"", open"\n' for i in range(400)))
+    write(broken, 'store_id,store_name\nT1,"two\nlines"\nT2,one\n')
+    assert [path[-9:] for path in files_with_quoted_breaks(spark, [plain, broken])] == ["(2)[a].csv"[-9:]]
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        rows = csv_scan(spark, f"{scratch}/s").select("store_id", "store_name", F.spark_partition_id().alias("part")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    expected = {(f"S{i}", f'shop "{i}", open') for i in range(400)} | {("T1", "two\nlines"), ("T2", "one")}
+    assert len(rows) == 402 and {(row.store_id, row.store_name) for row in rows} == expected
+    assert len({row.part for row in rows if row.store_id[0] == "S"}) > 1
+
+
 def test_zip_scan_reads_top_level_csv_members_only(spark, scratch):
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as zf:
