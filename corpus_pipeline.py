@@ -52,10 +52,11 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     Rows without an id come after those with one, in the order of a hash of
     their text, so they are kept only where no row of their group has an id.
     """
-    keyed = docs.select(row_key("doc_id", "text").alias("key"), "text", F.struct("*").alias("row"))
+    others = F.struct(*[F.col(f"`{name}`") for name in docs.columns if name != "text"])
+    keyed = docs.select(row_key("doc_id", "text").alias("key"), "text", others.alias("row"))
     groups = link_similar_documents(keyed.select(F.col("key").alias("doc_id"), "text"))
     kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct()
-    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key", "text"]).select("row.*")
+    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key", "text"]).select("row.*", "text").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
