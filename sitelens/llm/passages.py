@@ -121,7 +121,7 @@ def remove_repeated_passages(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, removed = [], []
-            for value, starts in zip(batch.column("text"), batch.column("starts")):
+            for value, starts in zip(batch.column("row").field(text_column), batch.column("starts")):
                 text = value.as_py()
                 parts = sentences(text or "")
                 runs = run_hashes(parts, run_sentences)
@@ -136,15 +136,16 @@ def remove_repeated_passages(
                 ["row", "text", "removed_chars"],
             )
 
-    rows = docs.select(row_key("doc_id", "text").alias("doc"), "text", F.struct("*").alias("row"))
-    texts = rows.where("text is not null").select("doc", "text")
+    text_column = [name.lower() for name in docs.columns].index("text")
+    rows = docs.select(row_key("doc_id", "text").alias("doc"), F.struct("*").alias("row"))
+    texts = docs.where("text is not null").select(row_key("doc_id", "text").alias("doc"), "text")
     runs = stored(texts.mapInArrow(emit_runs, "run long, doc long, position int"), "sentence-runs")
     first = runs.groupBy("run").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
     repeats = runs.join(first, "run").where("doc > first").groupBy("doc").agg(F.collect_set("position").alias("starts"))
     row_type = rows.schema["row"].dataType.simpleString()
     return (
         rows.join(repeats, "doc", "left")
-        .select("row", "text", "starts")
+        .select("row", "starts")
         .mapInArrow(cut, f"row {row_type}, text string, removed_chars long")
         .select(F.col("row").withField("text", F.col("text")).alias("row"), "removed_chars")
         .select("row.*", "removed_chars")
