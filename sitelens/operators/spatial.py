@@ -6,7 +6,8 @@ and a densely built area holds a bounded number of squares.
 
 Squares within the radius of each other are found with a grid over the three-dimensional space around the globe:
 every square goes to its own cube and to those that the radius around it touches.  Cubes have the same size at every
-latitude and know no date line.
+latitude and know no date line.  Within a cube, squares are sorted by row and longitude.  The near ones of any square
+are then a range in each of a fixed number of rows, so the work grows with the squares and not with their pairs.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from sitelens.functions.text import null_tokens_to_null
 from sitelens.operators.cleaning import filter_valid_coordinates, parse_coordinates
-from sitelens.operators.components import connected_components, written
+from sitelens.operators.components import connected_components, dealt, written
 
 EARTH_RADIUS_M = 6_371_000.0
 WALKING_DISTANCE_M = 500.0
@@ -28,10 +29,14 @@ TRADE_AREA_STORES = 10
 NEIGHBOR_DISTANCE_M = 100.0
 # Distances are computed for this many squares at a time.
 BLOCK_ROWS = 256
+# Cubes are this long, or four times the radius if that is more.
+CUBE_M = 3000.0
 # Squares per side and radius: a diagonal is then just under 1 % of the radius.
 SQUARES_PER_RADIUS = 143
 # More than the squares along a circle of longitude.
 ROW_FACTOR = 1 << 32
+# Longitudes are compared to this fraction of a square.
+STEPS = 1024
 
 
 def current_stores(latest: DataFrame) -> DataFrame:
@@ -62,19 +67,19 @@ def chord_length(distance_m: float) -> float:
     return 2 * EARTH_RADIUS_M * float(np.sin(distance_m / 2 / EARTH_RADIUS_M))
 
 
-def by_cube(squares: DataFrame, radius_m: float) -> DataFrame:
+def by_cube(squares: DataFrame, radius_m: float, cube_m: float = CUBE_M) -> DataFrame:
     """Every row of ``squares`` once per cube that the radius around it touches; ``home`` marks its own cube."""
     side = radius_m / SQUARES_PER_RADIUS / EARTH_RADIUS_M
     row, column = F.floor(F.col("square") / ROW_FACTOR), F.col("square") % ROW_FACTOR
     latitude, longitude = F.least((row + 0.5) * side, F.lit(np.pi)) - np.pi / 2, (column + 0.5) * side - np.pi
     points = (F.cos(latitude) * F.cos(longitude), F.cos(latitude) * F.sin(longitude), F.sin(latitude))
-    edge, names = 2 * radius_m, ("x", "y", "z")
+    edge, names = max(cube_m, 4 * radius_m), ("x", "y", "z")
     placed = squares.withColumns({f"at_{name}": value * EARTH_RADIUS_M for name, value in zip(names, points)})
     for name in names:
         at = F.col(f"at_{name}")
         placed = placed.withColumn(name, F.explode(F.sequence(F.floor((at - radius_m) / edge), F.floor((at + radius_m) / edge))))
     home = [F.col(name) == F.floor(F.col(f"at_{name}") / edge) for name in names]
-    return placed.withColumn("home", home[0] & home[1] & home[2]).drop(*(f"at_{name}" for name in names))
+    return dealt(placed.withColumn("home", home[0] & home[1] & home[2]).drop(*(f"at_{name}" for name in names)), *names)
 
 
 def near_blocks(points: np.ndarray, others: np.ndarray, radius_m: float):
@@ -89,29 +94,103 @@ def near_blocks(points: np.ndarray, others: np.ndarray, radius_m: float):
         yield np.arange(start, start + len(block)), np.where(distance <= limit, distance, np.inf)
 
 
+class SortedSquares:
+    """Squares of one cube by kind, row and longitude, to look up those of the same kind within the radius."""
+
+    def __init__(self, square: np.ndarray, kind: np.ndarray, radius_m: float):
+        self.side = radius_m / SQUARES_PER_RADIUS / EARTH_RADIUS_M
+        self.turn = round(2 * np.pi / self.side * STEPS)
+        self.middle, self.first_row = square[0] % ROW_FACTOR * STEPS, square.min() // ROW_FACTOR
+        self.radius, self.offsets = radius_m, np.arange(-SQUARES_PER_RADIUS, SQUARES_PER_RADIUS + 1)[:, None]
+        self.rows = square.max() // ROW_FACTOR - self.first_row + 1 + 2 * SQUARES_PER_RADIUS
+        row, at = self.row_and_longitude(square)
+        position = np.arange(len(square))
+        if at.max() - at.min() > self.turn // 2:
+            # Around a pole, squares are listed again a full turn to either side.
+            row, kind, position = (np.tile(values, 3) for values in (row, kind, position))
+            at = np.concatenate([at - self.turn, at, at + self.turn])
+        self.west, self.span = at.min(), at.max() - at.min() + 1
+        keys = self.keys(kind, row, at)
+        order = np.argsort(keys)
+        self.sorted, self.position = keys[order], position[order]
+
+    def row_and_longitude(self, square: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = (square % ROW_FACTOR * STEPS - self.middle + self.turn // 2) % self.turn
+        return square // ROW_FACTOR - self.first_row, at
+
+    def keys(self, kind: np.ndarray, row: np.ndarray, at: np.ndarray) -> np.ndarray:
+        return (kind * self.rows + row + SQUARES_PER_RADIUS) * self.span + np.clip(at - self.west, 0, self.span - 1)
+
+    def around(self, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Terms of the haversine formula between each row and those around it: the part of latitude, and the factor of longitude."""
+        latitude, other = (
+            np.minimum((self.first_row + rows + 0.5) * self.side, np.pi) - np.pi / 2 for rows in (row, row + self.offsets)
+        )
+        return np.sin((other - latitude) / 2) ** 2, np.maximum(np.cos(other) * np.cos(latitude), 1e-30)
+
+    def near(self, square: np.ndarray, kind: np.ndarray):
+        """For a few squares at a time: their positions, and per row the range of near ones in the sorted order."""
+        row, at = self.row_and_longitude(square)
+        order = np.lexsort((at, row, kind))
+        for block in (order[start : start + BLOCK_ROWS] for start in range(0, len(order), BLOCK_ROWS)):
+            rows, place = np.unique(row[block], return_inverse=True)
+            north, factor = self.around(rows)
+            part = np.clip((np.sin(self.radius / 2 / EARTH_RADIUS_M) ** 2 - north) / factor, 0, 1)
+            reach = np.minimum(2 * np.arcsin(np.sqrt(part)) / self.side * STEPS, (self.turn - 1) // 2).astype(np.int64)[:, place]
+            others = row[block] + self.offsets
+            first = np.searchsorted(self.sorted, self.keys(kind[block], others, at[block] - reach))
+            yield block, first, np.searchsorted(self.sorted, self.keys(kind[block], others, at[block] + reach), "right")
+
+    def count(self, stores: np.ndarray, square: np.ndarray, kind: np.ndarray) -> np.ndarray:
+        """How many ``stores``, given per sorted square, each of the asked squares has within the radius."""
+        before, total = np.concatenate([[0], np.cumsum(stores[self.position])]), np.zeros(len(square), np.int64)
+        for block, first, last in self.near(square, kind):
+            total[block] = (before[last] - before[first]).sum(axis=0)
+        return total
+
+    def nearest(self, square: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Straight distance to the nearest other square of the same kind, and its position; infinite if there is none."""
+        distance, found = np.full(len(square), np.inf), np.zeros(len(square), np.int64)
+        row, at = self.row_and_longitude(square)
+        for block, first, last in self.near(square, kind):
+            own = self.keys(kind[block], row[block] + self.offsets, at[block])
+            east = np.searchsorted(self.sorted, own)
+            west, best = east - 1, np.full(len(block), np.inf)
+            north, factor = self.around(row[block])
+            east = east + ((self.offsets == 0) & (self.sorted[np.minimum(east, len(self.sorted) - 1)] == own))
+            for side, known in ((west, west >= first), (east, east < last)):
+                side = np.clip(side, 0, len(self.sorted) - 1)
+                gap = np.sin((self.sorted[side] - own) * (self.side / STEPS / 2)) ** 2
+                half = np.where(known, north + factor * gap, np.inf)
+                closest = half.argmin(axis=0), np.arange(len(block))
+                nearer = half[closest] < best
+                best = np.where(nearer, half[closest], best)
+                found[block] = np.where(nearer, self.position[side[closest]], found[block])
+            distance[block] = 2 * EARTH_RADIUS_M * np.sqrt(best)
+        return distance, found
+
+
 def count_nearby(radius_m: float) -> Callable[[pa.Table], pa.Table]:
     """Counts for the home squares of one cube, per kind of store."""
 
     def count(rows: pa.Table) -> pa.Table:
         square, stores, home = (rows.column(name).to_numpy() for name in ("square", "stores", "home"))
-        kinds = rows.column("kind").combine_chunks().dictionary_encode()
-        kind = kinds.indices.fill_null(-1).to_numpy()
+        kind = rows.column("kind").combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy().astype(np.int64)
         places, place = np.unique(square, return_inverse=True)
-        points = square_points(places, radius_m)
-        own = np.unique(place[home])
-        total = np.zeros(len(places), np.int64)
-        at_place = np.bincount(place, stores, len(places))
-        for block, distance in near_blocks(points[own], points, radius_m):
-            total[own[block]] = (distance < np.inf) @ at_place
+        own, total = np.unique(place[home]), np.zeros(len(places), np.int64)
+        anything = np.zeros(len(places), np.int64)
+        if len(own):
+            at_place = np.bincount(place, stores, len(places)).astype(np.int64)
+            total[own] = SortedSquares(places, anything, radius_m).count(at_place, places[own], anything[own])
         same, nearest = np.zeros(len(square), np.int64), np.full(len(square), np.inf)
-        for one in range(len(kinds.dictionary)):
-            members = np.flatnonzero(kind == one)
-            at_home = members[home[members]]
-            for block, distance in near_blocks(points[place[at_home]], points[place[members]], radius_m):
-                found = at_home[block]
-                same[found] = (distance < np.inf) @ stores[members] - 1
-                distance[place[found][:, None] == place[members]] = np.inf
-                nearest[found] = np.where(stores[found] > 1, 0.0, distance.min(axis=1))
+        members = np.flatnonzero(kind >= 0)
+        asked = members[home[members]]
+        if len(asked):
+            kinds = SortedSquares(square[members], kind[members], radius_m)
+            same[asked] = kinds.count(stores[members], square[asked], kind[asked]) - 1
+            nearest[asked[stores[asked] > 1]] = 0
+            apart = asked[(stores[asked] == 1) & (same[asked] > 0)]
+            nearest[apart] = kinds.nearest(square[apart], kind[apart])[0]
         arc = 2 * EARTH_RADIUS_M * np.arcsin(np.minimum(nearest[home], EARTH_RADIUS_M) / 2 / EARTH_RADIUS_M)
         return pa.table({
             "square": square[home],
@@ -151,43 +230,64 @@ def count_all(radius_m: float) -> Callable[[pa.Table], pa.Table]:
 
     def count(rows: pa.Table) -> pa.Table:
         square, stores, home = (rows.column(name).to_numpy() for name in ("square", "stores", "home"))
-        points, own = square_points(square, radius_m), np.flatnonzero(home)
-        total = np.zeros(len(square), np.int64)
-        for block, distance in near_blocks(points[own], points, radius_m):
-            total[own[block]] = (distance < np.inf) @ stores
-        return pa.table({"square": square[own], "nearby": total[own]})
+        own, kind = square[home], np.zeros(len(square), np.int64)
+        total = SortedSquares(square, kind, radius_m).count(stores, own, kind[home]) if len(own) else kind[home]
+        return pa.table({"square": own, "nearby": total})
 
     return count
 
 
+def cell_numbers(squares: np.ndarray, radius_m: float) -> np.ndarray:
+    """The number of the cell that holds each square; cells are so small that all squares in one are near each other."""
+    edge = chord_length(radius_m) / np.sqrt(3)
+    x, y, z = np.floor((square_points(squares, radius_m) + EARTH_RADIUS_M) / edge).astype(np.int64).T
+    return (x << 42) + (y << 21) + z
+
+
 def local_areas(radius_m: float) -> Callable[[pa.Table], pa.Table]:
-    """Links every dense square of a cube to the first one that a chain of near dense squares leads to.
+    """Links every cell with dense squares to the first one that a chain of near dense squares leads to.
 
-    A home square that is not dense is linked, as a guest, to one dense square near it.
+    Rows with a ``square`` give the cell of a dense home square, or the cell nearest to another one, if any is near.
     """
 
     def link(rows: pa.Table) -> pa.Table:
         square, core, home = (rows.column(name).to_numpy() for name in ("square", "core", "home"))
-        order = np.argsort(square)
-        square, core, home = square[order], core[order], home[order]
-        points = square_points(square, radius_m)
-        dense, guests = np.flatnonzero(core), np.flatnonzero(~core & home)
-        left, first = dense, np.full(len(square), -1)
-        while len(left):
-            seed, waiting = left[0], left[:1]
-            first[seed], left = seed, left[1:]
-            while len(waiting) and len(left):
-                reached = np.zeros(len(left), bool)
-                for _, distance in near_blocks(points[waiting[:BLOCK_ROWS]], points[left], radius_m):
-                    reached |= (distance < np.inf).any(axis=0)
-                first[left[reached]] = seed
-                waiting, left = np.concatenate([waiting[BLOCK_ROWS:], left[reached]]), left[~reached]
-        for block, distance in near_blocks(points[guests], points[dense], radius_m):
-            closest = distance.argmin(axis=1)
-            near = np.isfinite(distance[np.arange(len(block)), closest])
-            first[guests[block[near]]] = dense[closest[near]]
-        found = np.flatnonzero(first >= 0)
-        return pa.table({"square": square[found], "linked": square[first[found]], "core": core[found]})
+        if not core.any():
+            own, nothing = square[home], pa.nulls(int(home.sum()), pa.int64())
+            return pa.table({"square": own, "core": core[home], "cell": nothing, "linked": nothing})
+        sorted_squares = SortedSquares(square, np.where(core, 0, 1), radius_m)
+        cells, dense_cell = np.unique(cell_numbers(square[core], radius_m), return_inverse=True)
+        cell = np.full(len(square), -1)
+        cell[core] = dense_cell
+        in_order = cell[sorted_squares.position]
+        linked = np.eye(len(cells), dtype=bool)
+        # Squares in a range are near the same one, so each is linked with the next.
+        changes = np.zeros(len(in_order) + 1, np.int64)
+        asked = np.flatnonzero(core & home)
+        for block, first, last in sorted_squares.near(square[asked], np.zeros(len(asked), np.int64)):
+            some = last > first
+            own = np.broadcast_to(cell[asked[block]], some.shape)[some]
+            first, last = first[some], last[some]
+            linked[own, in_order[first]] = True
+            low, length = first.min(), last.max() - first.min()
+            changes[low : low + length] += np.bincount(first - low, minlength=length) - np.bincount(last - 1 - low, minlength=length)
+        joined = np.flatnonzero(np.cumsum(changes)[: len(in_order) - 1] > 0)
+        linked[in_order[joined], in_order[joined + 1]] = True
+        linked |= linked.T
+        root, before = np.arange(len(cells)), None
+        while before is None or not np.array_equal(root, before):
+            before, root = root, np.where(linked, root, len(cells)).min(axis=1)
+        guests = np.flatnonzero(~core & home)
+        distance, closest = sorted_squares.nearest(square[guests], np.zeros(len(guests), np.int64))
+        cell[guests] = np.where(np.isfinite(distance), cell[closest], -1)
+        of_square, of_cell = cell[home], np.arange(len(cells))
+        is_square = np.arange(len(of_square) + len(cells)) < len(of_square)
+        return pa.table({
+            "square": pa.array(np.concatenate([square[home], cells]), mask=~is_square),
+            "core": pa.array(np.concatenate([core[home], of_cell >= 0]), mask=~is_square),
+            "cell": pa.array(cells[np.concatenate([of_square, of_cell])], mask=np.concatenate([of_square, of_cell]) < 0),
+            "linked": pa.array(cells[np.concatenate([of_square, root])], mask=is_square),
+        })
 
     return link
 
@@ -204,19 +304,19 @@ def trade_areas(stores: DataFrame, radius_m: float = WALKING_DISTANCE_M, least_s
     squares = placed.groupBy("square").agg(F.count("*").alias("stores"))
     counts = by_cube(squares, radius_m).groupBy("x", "y", "z").applyInArrow(count_all(radius_m), "square long, nearby long")
     dense = written(counts.select("square", (F.col("nearby") >= least_stores).alias("core")), "dense-squares")
-    links = written(
-        by_cube(dense, radius_m).groupBy("x", "y", "z").applyInArrow(local_areas(radius_m), "square long, linked long, core boolean"),
+    found = written(
+        by_cube(dense, radius_m).groupBy("x", "y", "z").applyInArrow(
+            local_areas(radius_m), "square long, core boolean, cell long, linked long"
+        ),
         "area-links",
     )
-    areas = connected_components(links.where("core").select("square", "linked")).withColumnRenamed("node", "linked")
-    # A dense square is linked in several cubes, always within its area; of a guest there is one row.
-    member = links.groupBy("square").agg(F.min("linked").alias("linked"))
-    named = member.join(areas, "linked", "left").select(
-        "square", F.coalesce("component", "linked").cast("string").alias("trade_area")
-    )
-    return placed.join(dense, "square").join(named, "square", "left").select(
-        "store_id", "longitude", "latitude", "core", "trade_area"
+    areas = connected_components(found.where("square is null").select("cell", "linked")).withColumnRenamed("node", "cell")
+    cells = found.where("core").groupBy("cell").agg(F.min("square").alias("first")).join(areas, "cell", "left").select(
+        "cell", "first", F.coalesce("component", "cell").alias("area")
     )
+    names = cells.groupBy("area").agg(F.min("first").cast("string").alias("trade_area"))
+    named = found.where("square is not null").join(cells.join(names, "area").select("cell", "trade_area"), "cell", "left")
+    return placed.join(named, "square").select("store_id", "longitude", "latitude", "core", "trade_area")
 
 
 def count_neighbor_kinds(radius_m: float) -> Callable[[pa.Table], pa.Table]:
@@ -256,7 +356,7 @@ def complementary_businesses(stores: DataFrame, radius_m: float = NEIGHBOR_DISTA
     """
     placed = in_squares(stores, radius_m).where("kind is not null")
     squares = placed.groupBy("square", "kind").agg(F.count("*").alias("stores"))
-    pairs = by_cube(squares, radius_m).groupBy("x", "y", "z").applyInArrow(
+    pairs = by_cube(squares, radius_m, 4 * radius_m).groupBy("x", "y", "z").applyInArrow(
         count_neighbor_kinds(radius_m), "subcategory string, neighbor string, with_neighbor long"
     )
     pairs = written(pairs.groupBy("subcategory", "neighbor").agg(F.sum("with_neighbor").alias("with_neighbor")), "neighbor-kinds")

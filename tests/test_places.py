@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,6 +98,18 @@ def test_complementary_businesses_equal_a_comparison_of_all_pairs(stores, store_
         assert total / ((kinds != other) & (kinds != "")).sum() == pytest.approx(1)
 
 
+def test_densely_packed_stores_are_looked_up_by_row_and_not_in_pairs(monkeypatch):
+    asked = []
+    monkeypatch.setattr(np, "searchsorted", lambda a, v, *side, search=np.searchsorted: asked.append(np.size(v)) or search(a, v, *side))
+    for size in (40, 80):
+        row, column = np.divmod(np.arange(size * size), size)
+        square = (row + 30_000) * spatial.ROW_FACTOR + column + 70_000
+        rows = {"square": square, "stores": np.ones(len(square), np.int64), "home": np.ones(len(square), bool)}
+        found = spatial.count_all(500.0)(pa.table(rows))
+        assert (found["nearby"].to_numpy() == len(square)).all()
+    assert sum(asked) == 5 * 40 * 40 * 2 * (2 * spatial.SQUARES_PER_RADIUS + 1)
+
+
 def test_without_stores_there_are_no_rows(store_table):
     empty = store_table.limit(0)
     for job in (spatial.nearby_competition, spatial.trade_areas, spatial.complementary_businesses):
