@@ -110,6 +110,11 @@ def test_densely_packed_stores_are_looked_up_by_row_and_not_in_pairs(monkeypatch
     assert sum(asked) == 5 * 40 * 40 * 2 * (2 * spatial.SQUARES_PER_RADIUS + 1)
 
 
+def test_cubes_with_few_bytes_are_spread_over_tasks(store_table):
+    squares = spatial.in_squares(store_table, 500.0).groupBy("square").agg(F.count("*").alias("stores"))
+    assert sum(1 for part in spatial.by_cube(squares, 500.0).rdd.glom().collect() if part) > 3
+
+
 def test_without_stores_there_are_no_rows(store_table):
     empty = store_table.limit(0)
     for job in (spatial.nearby_competition, spatial.trade_areas, spatial.complementary_businesses):
