@@ -1,13 +1,15 @@
 """Scan of CSV members inside ZIP archives.
 
 Spark has no ZIP source.  The ``binaryFile`` source lists the archives (paths
-and sizes only; their content is not loaded into rows), and ``mapInPandas``
-opens each archive through Arrow's file systems (local, HDFS, object stores)
-and streams its members through Python's ``csv`` reader, emitting Arrow batches
-of bounded size.  Each member is read by a task of its own, so one archive with
-many members is read in parallel; memory stays bounded by the batch size.  Only
-top-level members whose names end in ``.csv`` are read.  Listing headers reads
-only each archive's directory and the first line of each member.
+and sizes only; their content is not loaded into rows), and tasks open each
+archive through Arrow's file systems (local, HDFS, object stores).  A compressed
+member can only be unpacked from its start, so one task per member unpacks it
+and cuts the text into stretches of whole records, which are read with Python's
+``csv`` reader.  The stretches of a large member are dealt out to other tasks
+first, so a member that holds most of a delivery is parsed in parallel too.
+Memory stays bounded.  Only top-level members whose names end in ``.csv`` are
+read.  Listing headers reads only each archive's directory and the first line of
+each member.
 """
 
 from __future__ import annotations
@@ -16,14 +18,23 @@ import csv
 import io
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
+from itertools import chain, zip_longest
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sitelens.sources.arrow_files import open_input_file
 
 BATCH_ROWS = 10_000
+# Stretches of text are short, since Spark hands thousands of rows to a task at once.
+STRETCH_CHARACTERS = 8_192
+STRETCHES = 500
+# Members with more text than this are parsed by several tasks, with about so much for each.
+TASK_BYTES = 64 << 20
 
 
 def _top_level_csv(info: zipfile.ZipInfo) -> bool:
@@ -31,13 +42,12 @@ def _top_level_csv(info: zipfile.ZipInfo) -> bool:
 
 
 def _members(path: str, name: str | None = None):
-    """(name, CSV reader) of the members of an archive, or of the one named."""
+    """(name, text) of the members of an archive, or of the one named."""
     with open_input_file(path) as handle, zipfile.ZipFile(handle) as zf:
         for info in zf.infolist():
             if _top_level_csv(info) and name in (None, info.filename):
                 with zf.open(info) as raw:
-                    text = io.TextIOWrapper(raw, encoding="utf-8-sig", newline="")
-                    yield info.filename, csv.reader(text)
+                    yield info.filename, io.TextIOWrapper(raw, encoding="utf-8-sig", newline="")
 
 
 def archive_paths(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -49,8 +59,8 @@ def _headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         out = []
         for path in pdf["path"]:
-            for name, reader in _members(path):
-                out.append((name, list(next(reader, []))))
+            for name, text in _members(path):
+                out.append((name, list(next(csv.reader(text), []))))
         yield pd.DataFrame(out, columns=["member_name", "header"])
 
 
@@ -64,37 +74,79 @@ def _member_names(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out = []
         for path in pdf["path"]:
             with open_input_file(path) as handle, zipfile.ZipFile(handle) as zf:
-                out += [(path, name) for name in dict.fromkeys(i.filename for i in zf.infolist() if _top_level_csv(i))]
-        yield pd.DataFrame(out, columns=["path", "name"])
+                sizes: dict[str, int] = {}
+                for info in filter(_top_level_csv, zf.infolist()):
+                    sizes[info.filename] = sizes.get(info.filename, 0) + info.file_size
+                out += [(path, name, size) for name, size in sizes.items()]
+        yield pd.DataFrame(out, columns=["path", "name", "bytes"])
+
+
+def _records(lines: Iterator[str]) -> Iterator[str]:
+    """The text of each record: a line, with those after it into which a quoted field runs on."""
+    for line in lines:
+        if '"' in line:
+            read: list[str] = []
+            next(csv.reader(read.append(part) or part for part in chain([line], lines)))
+            line = "".join(read)
+        yield line
+
+
+def _stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The text of each member in stretches of whole records, with its header and the number of the first record."""
+    columns = ["name", "header", "first", "text"]
+    out: list[tuple] = []
+    for pdf in batches:
+        for path, member in zip(pdf["path"], pdf["name"]):
+            for name, text in _members(path, member):
+                records = _records(text)
+                header = next(csv.reader(io.StringIO(next(records, ""), newline="")), [])
+                held, size, first, number = [], 0, 1, 0
+                for number, record in enumerate(records, start=1):
+                    held.append(record)
+                    size += len(record)
+                    if size >= STRETCH_CHARACTERS:
+                        out.append((name, header, first, "".join(held)))
+                        held, size, first = [], 0, number + 1
+                        if len(out) >= STRETCHES:
+                            yield pd.DataFrame(out, columns=columns)
+                            out = []
+                if held:
+                    out.append((name, header, first, "".join(held)))
+    if out:
+        yield pd.DataFrame(out, columns=columns)
 
 
 def _rows(columns: Sequence[str], with_line: bool, rename: Callable[[str], str]):
     index = {c: i for i, c in enumerate(columns)}
-    extra = ["member_name"] + (["member_line"] if with_line else [])
-
-    def emit(buffer):
-        return pd.DataFrame(buffer, columns=[*columns, *extra])
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        buffer: list[list] = []
-        for pdf in batches:
-            for path, member in zip(pdf["path"], pdf["name"]):
-                for name, reader in _members(path, member):
-                    slots = [index.get(rename(h)) for h in next(reader, [])]
-                    for line_no, record in enumerate(reader, start=1):
-                        row = [None] * len(columns)
-                        for slot, value in zip(slots, record):
-                            if slot is not None and value != "":
-                                row[slot] = value
-                        row.append(name)
-                        if with_line:
-                            row.append(line_no)
-                        buffer.append(row)
-                        if len(buffer) >= BATCH_ROWS:
-                            yield emit(buffer)
-                            buffer = []
-        if buffer:
-            yield emit(buffer)
+
+    def emit(header: tuple[str, ...], records: list[list[str]], names: list[str], numbers: list[int]) -> pa.RecordBatch:
+        found: list[pa.Array | None] = [None] * len(columns)
+        # A record may have fewer fields than the header, or more.
+        for slot, values in zip((index.get(rename(h)) for h in header), zip_longest(*records)):
+            if slot is not None:
+                text = pa.array(values, pa.string())
+                text = pc.if_else(pc.equal(text, ""), pa.scalar(None, pa.string()), text)
+                found[slot] = text if found[slot] is None else pc.coalesce(text, found[slot])
+        arrays = [pa.nulls(len(records), pa.string()) if values is None else values for values in found]
+        arrays.append(pa.array(names, pa.string()))
+        if with_line:
+            arrays.append(pa.array(numbers, pa.int64()))
+        return pa.RecordBatch.from_arrays(arrays, [*columns, "member_name", *(["member_line"] if with_line else [])])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending: dict[tuple[str, ...], tuple[list, list, list]] = {}
+        for batch in batches:
+            for name, header, first, text in zip(*(column.to_pylist() for column in batch.columns)):
+                header = tuple(header)
+                records, names, numbers = pending.setdefault(header, ([], [], []))
+                read = list(csv.reader(io.StringIO(text, newline="")))
+                records += read
+                names += [name] * len(read)
+                numbers += range(first, first + len(read))
+                if len(records) >= BATCH_ROWS:
+                    yield emit(header, *pending.pop(header))
+        for header, held in pending.items():
+            yield emit(header, *held)
 
     return run
 
@@ -125,6 +177,18 @@ def zip_csv_scan(
     fields = [T.StructField(c, T.StringType()) for c in columns] + [T.StructField("member_name", T.StringType())]
     if with_line_numbers:
         fields.append(T.StructField("member_line", T.LongType()))
-    members = archive_paths(spark, paths).mapInPandas(_member_names, "path string, name string")
-    spread = members.repartition(max(1, members.count()))
-    return spread.mapInPandas(_rows(columns, with_line_numbers, rename), T.StructType(fields))
+    members = archive_paths(spark, paths).mapInPandas(_member_names, "path string, name string, bytes long")
+    large = F.col("bytes") > TASK_BYTES
+    found = members.agg(F.count_if(~large).alias("small"), F.count_if(large).alias("large"), F.sum(F.when(large, F.col("bytes"))).alias("bytes")).first()
+
+    def stretches(some: DataFrame, count: int) -> DataFrame:
+        return some.repartition(max(1, count)).mapInPandas(_stretches, "name string, header array<string>, first long, text string")
+
+    def parsed(some: DataFrame) -> DataFrame:
+        return some.mapInArrow(_rows(columns, with_line_numbers, rename), T.StructType(fields))
+
+    rows = parsed(stretches(members.where(~large), found["small"]))
+    if not found["large"]:
+        return rows
+    tasks = -(-found["bytes"] // TASK_BYTES)
+    return rows.union(parsed(stretches(members.where(large), found["large"]).repartition(tasks, "name", "first", "text")))

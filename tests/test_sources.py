@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import csv
 import io
 import os
 import zipfile
 
 from pyspark.sql import functions as F
 
+from sitelens.sources import zip_csv
 from sitelens.sources.registry import csv_scan, drop_columns_matching, files_with_quoted_breaks, parquet_scan, strip_headers, union_regions
 from sitelens.sources.zip_csv import zip_csv_scan
 
@@ -90,3 +92,19 @@ def test_header_helpers(spark):
     assert cleaned.columns == ["store_id", "name"]
     merged = union_regions([cleaned, spark.createDataFrame([("b",)], "store_id string")])
     assert sorted(map(tuple, merged.collect())) == [("a", "x"), ("b", None)]
+
+
+def test_a_large_archive_member_is_parsed_by_several_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(zip_csv, "TASK_BYTES", 20_000)
+    # Made-up fields with line breaks, stray quotation marks and missing or further fields.
+    records = [[str(i), 'x, "y"\r\nz' * (i % 3), f"{i}\n" * (i % 2)][: 1 + i % 4] + ["more"] * (i % 5 == 3) for i in range(6000)]
+    text = io.StringIO()
+    csv.writer(text).writerows([["a", "b", "c"], *records])
+    with zipfile.ZipFile(f"{scratch}/large.zip", "w") as archive:
+        archive.writestr("large.csv", text.getvalue() + '6000,in"side,"\r\n\r\n')
+        archive.writestr("small.csv", "c,a\n1,2\n")
+    rows = zip_csv_scan(spark, scratch, ["a", "b", "c"], with_line_numbers=True)
+    assert sum(1 for part in rows.where("member_name = 'large.csv'").rdd.glom().collect() if part) > 3
+    expected = [(*((value or None) for value in (record + [""] * 3)[:3]), "large.csv", i) for i, record in enumerate(records, 1)]
+    expected += [("6000", 'in"side', "\r\n\r\n", "large.csv", 6001), ("2", None, "1", "small.csv", 1)]
+    assert sorted(map(tuple, rows.collect()), key=repr) == sorted(expected, key=repr)
