@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitelens.operators.components import written
+from sitelens.operators.components import dealt, written
 from sitelens.operators.tracks import latest_audio_features
 
 MEASURES = (
@@ -98,9 +98,9 @@ def track_neighbors(points: DataFrame, neighbors: int = NEIGHBORS, searched_cell
         return pa.table({"point": rows.column("point").take(pa.array(kept)), "near": pa.array(found, near_type)})
 
     near = "array<struct<distance: double, neighbor_id: string>>"
+    placed = spots.mapInArrow(place, "cell long, part long, asked boolean, point array<double>, ids array<string>")
     answers = (
-        spots.mapInArrow(place, "cell long, part long, asked boolean, point array<double>, ids array<string>")
-        .groupBy("cell", "part").applyInArrow(search, f"point array<double>, near {near}")
+        dealt(placed, "cell", "part").groupBy("cell", "part").applyInArrow(search, f"point array<double>, near {near}")
         .groupBy("point").agg(F.slice(F.sort_array(F.flatten(F.collect_list("near"))), 1, held).alias("near"))
     )
     others = F.slice(F.filter("near", lambda one: one["neighbor_id"] != F.col("track_id")), 1, neighbors)
