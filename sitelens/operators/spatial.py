@@ -37,6 +37,13 @@ SQUARES_PER_RADIUS = 143
 ROW_FACTOR = 1 << 32
 # Longitudes are compared to this fraction of a square.
 STEPS = 1024
+# At least so many sorted squares are found with a table, if it has no more cells than this; others by binary search.
+TABLE_SQUARES = 10_000
+TABLE_CELLS = 1 << 24
+# Kinds with at least this many squares in a cube are looked up on their own.
+COMMON_SQUARES = 200
+# The nearest square is first sought in this many rows to either side.
+CLOSE_ROWS = 12
 
 
 def current_stores(latest: DataFrame) -> DataFrame:
@@ -113,6 +120,12 @@ class SortedSquares:
         keys = self.keys(kind, row, at)
         order = np.argsort(keys)
         self.sorted, self.position = keys[order], position[order]
+        self.columns, self.table = (self.span - 1) // STEPS + 1, None
+        cells = (int(kind.max()) + 1) * int(self.rows) * int(self.columns)
+        if len(square) >= TABLE_SQUARES and cells <= TABLE_CELLS and not ((at - self.west) % STEPS).any():
+            cell = (kind * self.rows + row + SQUARES_PER_RADIUS) * self.columns + (at - self.west) // STEPS
+            self.table = np.zeros(cells + 1, np.int32)
+            np.cumsum(np.bincount(cell, minlength=cells), out=self.table[1:])
 
     def row_and_longitude(self, square: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         at = (square % ROW_FACTOR * STEPS - self.middle + self.turn // 2) % self.turn
@@ -121,6 +134,16 @@ class SortedSquares:
     def keys(self, kind: np.ndarray, row: np.ndarray, at: np.ndarray) -> np.ndarray:
         return (kind * self.rows + row + SQUARES_PER_RADIUS) * self.span + np.clip(at - self.west, 0, self.span - 1)
 
+    def ranges(self, kind: np.ndarray, row: np.ndarray, at: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the squares of each row that are at most ``reach`` to the west or east begin and end in the sorted order."""
+        if self.table is None:
+            first = np.searchsorted(self.sorted, self.keys(kind, row, at - reach))
+            return first, np.searchsorted(self.sorted, self.keys(kind, row, at + reach), "right")
+        start, column = (kind * self.rows + row + SQUARES_PER_RADIUS) * self.columns, (at - self.west) // STEPS
+        reach = reach // STEPS
+        west, east = np.maximum(column - reach, 0), np.minimum(column + reach + 1, self.columns)
+        return self.table[start + west], self.table[start + east]
+
     def around(self, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Terms of the haversine formula between each row and those around it: the part of latitude, and the factor of longitude."""
         latitude, other = (
@@ -137,9 +160,7 @@ class SortedSquares:
             north, factor = self.around(rows)
             part = np.clip((np.sin(self.radius / 2 / EARTH_RADIUS_M) ** 2 - north) / factor, 0, 1)
             reach = np.minimum(2 * np.arcsin(np.sqrt(part)) / self.side * STEPS, (self.turn - 1) // 2).astype(np.int64)[:, place]
-            others = row[block] + self.offsets
-            first = np.searchsorted(self.sorted, self.keys(kind[block], others, at[block] - reach))
-            yield block, first, np.searchsorted(self.sorted, self.keys(kind[block], others, at[block] + reach), "right")
+            yield block, *self.ranges(kind[block], row[block] + self.offsets, at[block], reach)
 
     def count(self, stores: np.ndarray, square: np.ndarray, kind: np.ndarray) -> np.ndarray:
         """How many ``stores``, given per sorted square, each of the asked squares has within the radius."""
@@ -150,11 +171,21 @@ class SortedSquares:
 
     def nearest(self, square: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Straight distance to the nearest other square of the same kind, and its position; infinite if there is none."""
+        every_row = self.offsets
+        self.offsets = every_row[abs(every_row[:, 0]) <= CLOSE_ROWS]
+        distance, found = self.nearest_in_rows(square, kind)
+        self.offsets = every_row
+        # Squares in other rows are farther away than this.
+        far = np.flatnonzero(distance >= chord_length(CLOSE_ROWS * self.side * EARTH_RADIUS_M))
+        distance[far], found[far] = self.nearest_in_rows(square[far], kind[far])
+        return distance, found
+
+    def nearest_in_rows(self, square: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         distance, found = np.full(len(square), np.inf), np.zeros(len(square), np.int64)
         row, at = self.row_and_longitude(square)
         for block, first, last in self.near(square, kind):
             own = self.keys(kind[block], row[block] + self.offsets, at[block])
-            east = np.searchsorted(self.sorted, own)
+            east = self.ranges(kind[block], row[block] + self.offsets, at[block], np.int64(0))[0]
             west, best = east - 1, np.full(len(block), np.inf)
             north, factor = self.around(row[block])
             east = east + ((self.offsets == 0) & (self.sorted[np.minimum(east, len(self.sorted) - 1)] == own))
@@ -170,6 +201,15 @@ class SortedSquares:
         return distance, found
 
 
+def by_frequency(kind: np.ndarray) -> list[np.ndarray]:
+    """Positions of each common kind, and those of all rare ones together; negative kinds are left out."""
+    order = np.argsort(kind, kind="stable")
+    order = order[np.searchsorted(kind[order], 0) :]
+    groups = np.split(order, np.flatnonzero(np.diff(kind[order])) + 1)
+    rare = [group for group in groups if len(group) < COMMON_SQUARES]
+    return [group for group in groups if len(group) >= COMMON_SQUARES] + ([np.concatenate(rare)] if rare else [])
+
+
 def count_nearby(radius_m: float) -> Callable[[pa.Table], pa.Table]:
     """Counts for the home squares of one cube, per kind of store."""
 
@@ -183,14 +223,17 @@ def count_nearby(radius_m: float) -> Callable[[pa.Table], pa.Table]:
             at_place = np.bincount(place, stores, len(places)).astype(np.int64)
             total[own] = SortedSquares(places, anything, radius_m).count(at_place, places[own], anything[own])
         same, nearest = np.zeros(len(square), np.int64), np.full(len(square), np.inf)
-        members = np.flatnonzero(kind >= 0)
-        asked = members[home[members]]
-        if len(asked):
-            kinds = SortedSquares(square[members], kind[members], radius_m)
-            same[asked] = kinds.count(stores[members], square[asked], kind[asked]) - 1
+        for members in by_frequency(kind):
+            asked = members[home[members]]
+            if not len(asked):
+                continue
+            number = np.zeros(len(kind), np.int64)
+            number[members] = np.unique(kind[members], return_inverse=True)[1]
+            kinds = SortedSquares(square[members], number[members], radius_m)
+            same[asked] = kinds.count(stores[members], square[asked], number[asked]) - 1
             nearest[asked[stores[asked] > 1]] = 0
             apart = asked[(stores[asked] == 1) & (same[asked] > 0)]
-            nearest[apart] = kinds.nearest(square[apart], kind[apart])[0]
+            nearest[apart] = kinds.nearest(square[apart], number[apart])[0]
         arc = 2 * EARTH_RADIUS_M * np.arcsin(np.minimum(nearest[home], EARTH_RADIUS_M) / 2 / EARTH_RADIUS_M)
         return pa.table({
             "square": square[home],

@@ -110,6 +110,26 @@ def test_densely_packed_stores_are_looked_up_by_row_and_not_in_pairs(monkeypatch
     assert sum(asked) == 5 * 40 * 40 * 2 * (2 * spatial.SQUARES_PER_RADIUS + 1)
 
 
+def dense_cube(radius_m, size, kinds):
+    """Squares of one cube, a few apart, each with one store."""
+    source = np.random.default_rng(3)
+    row, column = np.divmod(np.arange(size * size), size)
+    side = radius_m / spatial.SQUARES_PER_RADIUS / spatial.EARTH_RADIUS_M * 180 / np.pi
+    square = (row * 8 + int(127 / side)) * spatial.ROW_FACTOR + column * 8 + int(300 / side)
+    kind = pa.array([f"k{i}" for i in np.minimum(source.zipf(1.5, len(square)), kinds)])
+    return pa.table({"square": square, "kind": kind, "stores": np.ones(len(square), np.int64), "home": np.ones(len(square), bool)})
+
+
+def test_squares_are_found_alike_by_table_and_by_search(monkeypatch):
+    cube, found = dense_cube(500.0, 60, 5), []
+    for least, searched in ((0, False), (1 << 24, True)):
+        monkeypatch.setattr(spatial, "TABLE_SQUARES", least)
+        square = cube["square"].to_numpy()
+        assert (spatial.SortedSquares(square, np.zeros(len(square), np.int64), 500.0).table is None) == searched
+        found.append(spatial.count_nearby(500.0)(cube))
+    assert found[0].equals(found[1])
+
+
 def test_cubes_with_few_bytes_are_spread_over_tasks(store_table):
     squares = spatial.in_squares(store_table, 500.0).groupBy("square").agg(F.count("*").alias("stores"))
     assert sum(1 for part in spatial.by_cube(squares, 500.0).rdd.glom().collect() if part) > 3
