@@ -44,6 +44,10 @@ TABLE_CELLS = 1 << 24
 COMMON_SQUARES = 200
 # The nearest square is first sought in this many rows to either side.
 CLOSE_ROWS = 12
+# Kinds of neighbours are found by comparing all squares of a cube if there are no more than this.
+COMPARED_SQUARES = 1000
+# Up to this many pairs are compared one by one.
+COMPARED_PAIRS = 5_000_000
 
 
 def current_stores(latest: DataFrame) -> DataFrame:
@@ -287,6 +291,16 @@ def cell_numbers(squares: np.ndarray, radius_m: float) -> np.ndarray:
     return (x << 42) + (y << 21) + z
 
 
+def small_cells(points: np.ndarray, edge: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The cell of each point, the middle of every cell's points, and how far they lie from it at most."""
+    x, y, z = np.floor((points - points.min(axis=0)) / edge).astype(np.int64).T
+    cell = np.unique((x << 42) + (y << 21) + z, return_inverse=True)[1]
+    middle = np.stack([np.bincount(cell, points[:, i]) for i in range(3)], axis=1) / np.bincount(cell)[:, None]
+    spread = np.zeros(len(middle))
+    np.maximum.at(spread, cell, np.sqrt(((points - middle[cell]) ** 2).sum(axis=1)))
+    return cell, middle, spread
+
+
 def local_areas(radius_m: float) -> Callable[[pa.Table], pa.Table]:
     """Links every cell with dense squares to the first one that a chain of near dense squares leads to.
 
@@ -363,22 +377,39 @@ def trade_areas(stores: DataFrame, radius_m: float = WALKING_DISTANCE_M, least_s
 
 
 def count_neighbor_kinds(radius_m: float) -> Callable[[pa.Table], pa.Table]:
-    """For one cube, how many home stores of each kind have a store of each other kind within the radius."""
+    """For one cube, how many home stores of each kind have a store of each other kind within the radius.
+
+    Small cells are compared first.  Where all of a cell is near a whole cell that holds some kind, so are its stores.
+    Only kinds that may or may not be near a cell's stores are then looked for from each of its squares.
+    """
 
     def count(rows: pa.Table) -> pa.Table:
         square, stores, home = (rows.column(name).to_numpy() for name in ("square", "stores", "home"))
         kinds = rows.column("kind").combine_chunks().dictionary_encode()
-        kind, size = kinds.indices.to_numpy(), len(kinds.dictionary)
-        places, place = np.unique(square, return_inverse=True)
-        points, own = square_points(places, radius_m), np.unique(place[home])
-        held = np.zeros((len(places), size), np.float32)
-        held[place, kind] = 1
-        at_home = np.zeros((len(places), size))
-        at_home[place[home], kind[home]] = stores[home]
-        found = np.zeros((size, size))
-        for block, distance in near_blocks(points[own], points, radius_m):
-            near = (distance < np.inf).astype(np.float32) @ held > 0
-            found += at_home[own[block]].T @ near
+        kind, size = kinds.indices.to_numpy().astype(np.int64), len(kinds.dictionary)
+        points = square_points(square, radius_m)
+        # In a cube with few squares, each is its own cell.
+        cell, middle, spread = small_cells(points, radius_m / (4 if len(square) > COMPARED_SQUARES else 100_000))
+        held = np.zeros((len(middle), size), np.float32)
+        held[cell, kind] = 1
+        at_home = np.bincount(cell[home] * size + kind[home], stores[home], len(middle) * size).reshape(-1, size)
+        own = np.unique(cell[home])
+        apart = np.sqrt(sum((middle[own, i, None] - middle[:, i]) ** 2 for i in range(3)))
+        reach, slack = chord_length(radius_m), spread[own, None] + spread + 1e-6
+        near, unsure = np.zeros((2, len(middle), size), bool)
+        near[own] = (apart + slack <= reach).astype(np.float32) @ held > 0
+        unsure[own] = ((apart - slack <= reach).astype(np.float32) @ held > 0) & ~near[own]
+        found = at_home.T @ near
+        own_rows = np.flatnonzero(home)
+        for other in np.flatnonzero(unsure.any(axis=0)):
+            asked, others = own_rows[unsure[cell[own_rows], other]], kind == other
+            if len(asked) * np.count_nonzero(others) <= COMPARED_PAIRS:
+                blocks = near_blocks(points[asked], points[others], radius_m)
+                has = np.concatenate([(distance < np.inf).any(axis=1) for _, distance in blocks])
+            else:
+                sorted_squares = SortedSquares(square, np.where(others, 0, 1), radius_m)
+                has = sorted_squares.count(np.ones(len(square), np.int64), square[asked], np.zeros(len(asked), np.int64)) > 0
+            found[:, other] += np.bincount(kind[asked], stores[asked] * has, size)
         np.fill_diagonal(found, 0)
         one, other = np.nonzero(found)
         return pa.table({

@@ -120,6 +120,24 @@ def dense_cube(radius_m, size, kinds):
     return pa.table({"square": square, "kind": kind, "stores": np.ones(len(square), np.int64), "home": np.ones(len(square), bool)})
 
 
+def test_kinds_near_dense_squares_are_found_without_comparing_all_pairs(monkeypatch):
+    cube, compared = dense_cube(100.0, 60, 40), []
+    blocks = spatial.near_blocks
+    monkeypatch.setattr(spatial, "near_blocks", lambda a, b, r: compared.append(len(a) * len(b)) or blocks(a, b, r))
+    found = {tuple(row.values()) for row in spatial.count_neighbor_kinds(100.0)(cube).to_pylist()}
+    assert sum(compared) < cube.num_rows**2 / 4
+    monkeypatch.setattr(spatial, "COMPARED_PAIRS", 0)
+    assert found == {tuple(row.values()) for row in spatial.count_neighbor_kinds(100.0)(cube).to_pylist()}
+    points, kind = spatial.square_points(cube["square"].to_numpy(), 100.0), np.array(cube["kind"].to_pylist())
+    near = np.concatenate([distance < np.inf for _, distance in blocks(points, points, 100.0)])
+    expected = {
+        (one, other, int(count))
+        for other in set(kind) for one in set(kind) - {other}
+        if (count := near[:, kind == other].any(axis=1)[kind == one].sum())
+    }
+    assert found == expected
+
+
 def test_squares_are_found_alike_by_table_and_by_search(monkeypatch):
     cube, found = dense_cube(500.0, 60, 5), []
     for least, searched in ((0, False), (1 << 24, True)):
