@@ -4,9 +4,9 @@ Spark has no ZIP source.  The ``binaryFile`` source lists the archives (paths
 and sizes only; their content is not loaded into rows), and tasks open each
 archive through Arrow's file systems (local, HDFS, object stores).  A compressed
 member can only be unpacked from its start, so one task per member unpacks it
-and cuts the text into stretches of whole records, which are read with Python's
-``csv`` reader.  The stretches of a large member are dealt out to other tasks
-first, so a member that holds most of a delivery is parsed in parallel too.
+and cuts the text into stretches of whole records, which are read with Arrow's
+CSV reader (with Python's ``csv`` reader where records differ in length).  The
+text of large members is dealt out to other tasks first, so a member that holds most of a delivery is parsed in parallel too.
 Memory stays bounded.  Only top-level members whose names end in ``.csv`` are
 read.  Listing headers reads only each archive's directory and the first line of
 each member.
@@ -14,15 +14,18 @@ each member.
 
 from __future__ import annotations
 
+import codecs
 import csv
 import io
+import re
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
-from itertools import chain, zip_longest
+from itertools import chain
 
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import csv as arrow_csv
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +38,7 @@ STRETCH_CHARACTERS = 8_192
 STRETCHES = 500
 # Members with more text than this are parsed by several tasks, with about so much for each.
 TASK_BYTES = 64 << 20
+UNPACK_BYTES = 1 << 18
 
 
 def _top_level_csv(info: zipfile.ZipInfo) -> bool:
@@ -46,7 +50,7 @@ def _members(path: str, name: str | None = None):
     with open_input_file(path) as handle, zipfile.ZipFile(handle) as zf:
         for info in zf.infolist():
             if _top_level_csv(info) and name in (None, info.filename):
-                with zf.open(info) as raw:
+                with zf.open(info) as packed, io.BufferedReader(packed, UNPACK_BYTES) as raw:
                     yield info.filename, io.TextIOWrapper(raw, encoding="utf-8-sig", newline="")
 
 
@@ -81,72 +85,124 @@ def _member_names(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=["path", "name", "bytes"])
 
 
-def _records(lines: Iterator[str]) -> Iterator[str]:
-    """The text of each record: a line, with those after it into which a quoted field runs on."""
-    for line in lines:
-        if '"' in line:
-            read: list[str] = []
-            next(csv.reader(read.append(part) or part for part in chain([line], lines)))
-            line = "".join(read)
-        yield line
+# A record as Python's ``csv`` reader takes it: a quotation mark opens a quoted field only where the field starts.
+_FIELD = r'(?:"(?:[^"]++|"")*+"[^,\r\n]*+|[^",\r\n][^,\r\n]*+|)'
+_RECORD = re.compile(rf"{_FIELD}(?:,{_FIELD})*+(?:\r\n|\r|\n)")
 
 
-def _stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The text of each member in stretches of whole records, with its header and the number of the first record."""
-    columns = ["name", "header", "first", "text"]
-    out: list[tuple] = []
-    for pdf in batches:
-        for path, member in zip(pdf["path"], pdf["name"]):
-            for name, text in _members(path, member):
-                records = _records(text)
-                header = next(csv.reader(io.StringIO(next(records, ""), newline="")), [])
-                held, size, first, number = [], 0, 1, 0
-                for number, record in enumerate(records, start=1):
-                    held.append(record)
-                    size += len(record)
-                    if size >= STRETCH_CHARACTERS:
-                        out.append((name, header, first, "".join(held)))
-                        held, size, first = [], 0, number + 1
-                        if len(out) >= STRETCHES:
-                            yield pd.DataFrame(out, columns=columns)
-                            out = []
-                if held:
-                    out.append((name, header, first, "".join(held)))
-    if out:
-        yield pd.DataFrame(out, columns=columns)
+def _next_record(lines: Iterator[str]) -> str:
+    """The text of the next record: a line, with those after it into which a quoted field runs on."""
+    read: list[str] = []
+    next(csv.reader(read.append(line) or line for line in lines), None)
+    return "".join(read)
+
+
+def _whole_records(text: io.TextIOWrapper) -> Iterator[tuple[str, int]]:
+    """The rest of a member in stretches of whole records, each with the number of its records."""
+    while chunk := text.read(STRETCH_CHARACTERS) + text.readline():
+        if '"' not in chunk:
+            ends = chunk.count("\n") + chunk.count("\r") - chunk.count("\r\n")
+            yield chunk, ends + (chunk[-1] not in "\r\n")
+            continue
+        end = count = 0
+        while end < len(chunk):
+            record = _RECORD.match(chunk, end)
+            if record:
+                end = record.end()
+            else:
+                lines = chain(io.StringIO(chunk[end:], newline=""), iter(text.readline, ""))
+                chunk = chunk[:end] + _next_record(lines)
+                end = len(chunk)
+            count += 1
+        yield chunk, count
+
+
+_STRETCH = pa.schema(
+    {"name": pa.string(), "header": pa.string(), "first": pa.int64(), "records": pa.int64(), "text": pa.binary()}
+)
+
+
+def _stretches():
+    """Reads the text of members in stretches of whole records, with its header and the number of the first record."""
+
+    def batch(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(zip(*rows), _STRETCH.types)], schema=_STRETCH)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out: list[tuple] = []
+        for member in (row for members in batches for row in members.to_pylist()):
+            for name, text in _members(member["path"], member["name"]):
+                header = _next_record(iter(text.readline, ""))
+                first = 1
+                for stretch, records in _whole_records(text):
+                    out.append((name, header, first, records, stretch.encode()))
+                    first += records
+                    if len(out) >= STRETCHES:
+                        yield batch(out)
+                        out = []
+        if out:
+            yield batch(out)
+
+    return run
+
+
+def _columns(stretches: list[bytes], fields: int, records: int) -> list[pa.Array]:
+    """The first ``fields`` columns of consecutive stretches of a member; empty fields are NULL.
+
+    Arrow reads them if all records have equally many fields, Python's ``csv`` reader if not.
+    """
+    text = b"".join(stretches)
+    names = [f"f{i}" for i in range(fields)]
+    # Arrow would drop a byte-order mark at the start.
+    if fields and not text.startswith(codecs.BOM_UTF8):
+        try:
+            table = arrow_csv.read_csv(
+                pa.BufferReader(text),
+                arrow_csv.ReadOptions(use_threads=False, autogenerate_column_names=True, block_size=len(text) + 1),
+                arrow_csv.ParseOptions(newlines_in_values=True, ignore_empty_lines=False),
+                arrow_csv.ConvertOptions(
+                    column_types=dict.fromkeys(names, pa.string()), include_columns=names, include_missing_columns=True,
+                    null_values=[""], strings_can_be_null=True, check_utf8=False,
+                ),
+            )
+            if table.num_rows == records:
+                return [column.combine_chunks() for column in table.columns]
+        except pa.ArrowInvalid:
+            pass
+    read = [row for part in stretches for row in csv.reader(io.StringIO(part.decode(), newline=""))]
+    # A record may have fewer fields than the header, or more.
+    return [pa.array([row[i] or None if i < len(row) else None for row in read], pa.string()) for i in range(fields)]
 
 
 def _rows(columns: Sequence[str], with_line: bool, rename: Callable[[str], str]):
     index = {c: i for i, c in enumerate(columns)}
 
-    def emit(header: tuple[str, ...], records: list[list[str]], names: list[str], numbers: list[int]) -> pa.RecordBatch:
+    def emit(name: str, header: str, first: int, records: int, stretches: list[bytes]) -> pa.RecordBatch:
         found: list[pa.Array | None] = [None] * len(columns)
-        # A record may have fewer fields than the header, or more.
-        for slot, values in zip((index.get(rename(h)) for h in header), zip_longest(*records)):
+        heads = next(csv.reader(io.StringIO(header, newline="")), [])
+        for head, values in zip(heads, _columns(stretches, len(heads), records)):
+            slot = index.get(rename(head))
             if slot is not None:
-                text = pa.array(values, pa.string())
-                text = pc.if_else(pc.equal(text, ""), pa.scalar(None, pa.string()), text)
-                found[slot] = text if found[slot] is None else pc.coalesce(text, found[slot])
-        arrays = [pa.nulls(len(records), pa.string()) if values is None else values for values in found]
-        arrays.append(pa.array(names, pa.string()))
+                found[slot] = values if found[slot] is None else pc.coalesce(values, found[slot])
+        arrays = [pa.nulls(records, pa.string()) if values is None else values for values in found]
+        arrays.append(pa.repeat(pa.scalar(name, pa.string()), records))
         if with_line:
-            arrays.append(pa.array(numbers, pa.int64()))
+            arrays.append(pa.array(range(first, first + records), pa.int64()))
         return pa.RecordBatch.from_arrays(arrays, [*columns, "member_name", *(["member_line"] if with_line else [])])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending: dict[tuple[str, ...], tuple[list, list, list]] = {}
+        member, start, held, stretches = None, 0, 0, []
         for batch in batches:
-            for name, header, first, text in zip(*(column.to_pylist() for column in batch.columns)):
-                header = tuple(header)
-                records, names, numbers = pending.setdefault(header, ([], [], []))
-                read = list(csv.reader(io.StringIO(text, newline="")))
-                records += read
-                names += [name] * len(read)
-                numbers += range(first, first + len(read))
-                if len(records) >= BATCH_ROWS:
-                    yield emit(header, *pending.pop(header))
-        for header, held in pending.items():
-            yield emit(header, *held)
+            for name, header, first, records, text in zip(*(batch[c].to_pylist() for c in _STRETCH.names)):
+                if stretches and (held >= BATCH_ROWS or (name, header) != member or first != start + held):
+                    yield emit(*member, start, held, stretches)
+                    stretches = []
+                if not stretches:
+                    member, start, held = (name, header), first, 0
+                stretches.append(text)
+                held += records
+        if stretches:
+            yield emit(*member, start, held, stretches)
 
     return run
 
@@ -182,7 +238,8 @@ def zip_csv_scan(
     found = members.agg(F.count_if(~large).alias("small"), F.count_if(large).alias("large"), F.sum(F.when(large, F.col("bytes"))).alias("bytes")).first()
 
     def stretches(some: DataFrame, count: int) -> DataFrame:
-        return some.repartition(max(1, count)).mapInPandas(_stretches, "name string, header array<string>, first long, text string")
+        schema = "name string, header string, first long, records long, text binary"
+        return some.select("path", "name").repartition(max(1, count)).mapInArrow(_stretches(), schema)
 
     def parsed(some: DataFrame) -> DataFrame:
         return some.mapInArrow(_rows(columns, with_line_numbers, rename), T.StructType(fields))
@@ -191,4 +248,4 @@ def zip_csv_scan(
     if not found["large"]:
         return rows
     tasks = -(-found["bytes"] // TASK_BYTES)
-    return rows.union(parsed(stretches(members.where(large), found["large"]).repartition(tasks, "name", "first", "text")))
+    return rows.union(parsed(stretches(members.where(large), found["large"]).repartition(tasks, "name", "first")))

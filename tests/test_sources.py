@@ -108,3 +108,10 @@ def test_a_large_archive_member_is_parsed_by_several_tasks(spark, scratch, monke
     expected = [(*((value or None) for value in (record + [""] * 3)[:3]), "large.csv", i) for i, record in enumerate(records, 1)]
     expected += [("6000", 'in"side', "\r\n\r\n", "large.csv", 6001), ("2", None, "1", "small.csv", 1)]
     assert sorted(map(tuple, rows.collect()), key=repr) == sorted(expected, key=repr)
+
+
+def test_archive_fields_may_be_long(spark, scratch):
+    name = "가" * 200_000
+    with zipfile.ZipFile(f"{scratch}/long.zip", "w") as archive:
+        archive.writestr("long.csv", f"store_id,store_name\nS1,{name}\n")
+    assert [row.store_name for row in zip_csv_scan(spark, scratch).collect()] == [name]
