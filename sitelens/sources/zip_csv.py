@@ -6,7 +6,8 @@ archive through Arrow's file systems (local, HDFS, object stores).  A compressed
 member can only be unpacked from its start, so one task per member unpacks it
 and cuts the text into stretches of whole records, which are read with Arrow's
 CSV reader (with Python's ``csv`` reader where records differ in length).  The
-text of large members is dealt out to other tasks first, so a member that holds most of a delivery is parsed in parallel too.
+text of large members is dealt out to other tasks first, in pieces of equal
+size, so a member that holds most of a delivery is parsed in parallel too.
 Memory stays bounded.  Only top-level members whose names end in ``.csv`` are
 read.  Listing headers reads only each archive's directory and the first line of
 each member.
@@ -26,7 +27,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import csv as arrow_csv
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -118,12 +119,15 @@ def _whole_records(text: io.TextIOWrapper) -> Iterator[tuple[str, int]]:
 
 
 _STRETCH = pa.schema(
-    {"name": pa.string(), "header": pa.string(), "first": pa.int64(), "records": pa.int64(), "text": pa.binary()}
+    {"name": pa.string(), "header": pa.string(), "first": pa.int64(), "records": pa.int64(), "text": pa.binary(), "part": pa.int32()}
 )
 
 
-def _stretches():
-    """Reads the text of members in stretches of whole records, with its header and the number of the first record."""
+def _stretches(part_bytes: int):
+    """Reads the text of members in stretches of whole records, with its header and the number of the first record.
+
+    ``part`` numbers pieces of ``part_bytes`` over the text of all members, of which ``before`` bytes precede this one.
+    """
 
     def batch(rows: list[tuple]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(zip(*rows), _STRETCH.types)], schema=_STRETCH)
@@ -131,12 +135,15 @@ def _stretches():
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out: list[tuple] = []
         for member in (row for members in batches for row in members.to_pylist()):
+            position = member["before"]
             for name, text in _members(member["path"], member["name"]):
                 header = _next_record(iter(text.readline, ""))
                 first = 1
                 for stretch, records in _whole_records(text):
-                    out.append((name, header, first, records, stretch.encode()))
+                    content = stretch.encode()
+                    out.append((name, header, first, records, content, position // part_bytes))
                     first += records
+                    position += len(content)
                     if len(out) >= STRETCHES:
                         yield batch(out)
                         out = []
@@ -193,7 +200,7 @@ def _rows(columns: Sequence[str], with_line: bool, rename: Callable[[str], str])
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         member, start, held, stretches = None, 0, 0, []
         for batch in batches:
-            for name, header, first, records, text in zip(*(batch[c].to_pylist() for c in _STRETCH.names)):
+            for name, header, first, records, text in zip(*(batch[c].to_pylist() for c in _STRETCH.names[:5])):
                 if stretches and (held >= BATCH_ROWS or (name, header) != member or first != start + held):
                     yield emit(*member, start, held, stretches)
                     stretches = []
@@ -238,14 +245,17 @@ def zip_csv_scan(
     found = members.agg(F.count_if(~large).alias("small"), F.count_if(large).alias("large"), F.sum(F.when(large, F.col("bytes"))).alias("bytes")).first()
 
     def stretches(some: DataFrame, count: int) -> DataFrame:
-        schema = "name string, header string, first long, records long, text binary"
-        return some.select("path", "name").repartition(max(1, count)).mapInArrow(_stretches(), schema)
+        schema = "name string, header string, first long, records long, text binary, part int"
+        return some.select("path", "name", "before").repartition(max(1, count)).mapInArrow(_stretches(TASK_BYTES), schema)
 
     def parsed(some: DataFrame) -> DataFrame:
         return some.mapInArrow(_rows(columns, with_line_numbers, rename), T.StructType(fields))
 
-    rows = parsed(stretches(members.where(~large), found["small"]))
+    rows = parsed(stretches(members.where(~large).withColumn("before", F.lit(0).cast("long")), found["small"]))
     if not found["large"]:
         return rows
+    # Only members above the limit are ordered here, one small row each.
+    earlier = Window.orderBy("path", "name").rowsBetween(Window.unboundedPreceding, -1)
+    placed = members.where(large).withColumn("before", F.coalesce(F.sum("bytes").over(earlier), F.lit(0)))
     tasks = -(-found["bytes"] // TASK_BYTES)
-    return rows.union(parsed(stretches(members.where(large), found["large"]).repartition(tasks, "name", "first")))
+    return rows.union(parsed(stretches(placed, found["large"]).repartitionById(tasks, "part")))

@@ -115,3 +115,18 @@ def test_archive_fields_may_be_long(spark, scratch):
     with zipfile.ZipFile(f"{scratch}/long.zip", "w") as archive:
         archive.writestr("long.csv", f"store_id,store_name\nS1,{name}\n")
     assert [row.store_name for row in zip_csv_scan(spark, scratch).collect()] == [name]
+
+
+def test_large_archive_members_are_dealt_out_in_pieces_of_equal_size(spark, scratch, monkeypatch):
+    monkeypatch.setattr(zip_csv, "TASK_BYTES", 50_000)
+    with zipfile.ZipFile(f"{scratch}/large.zip", "w") as archive:
+        for name, lines in (("a.csv", 30_000), ("b.csv", 10_000)):
+            archive.writestr(name, "x,y\n" + "12345,789\n" * lines)
+    rows = zip_csv_scan(spark, scratch, with_line_numbers=True).select("member_name", "member_line")
+    parts = [part for part in rows.rdd.glom().collect() if part]
+    assert sum(map(len, parts)) == 40_000
+    assert max(map(len, parts)) < 7_000
+    for part in parts:
+        for name in {row.member_name for row in part}:
+            numbers = sorted(row.member_line for row in part if row.member_name == name)
+            assert numbers == list(range(numbers[0], numbers[0] + len(numbers)))
