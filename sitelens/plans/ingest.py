@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sitelens.functions.text import file_base_name, region_slug, region_token
 from sitelens.operators import profiling, scoring
-from sitelens.operators.cleaning import clean_stores, dedup_first_by, integration_base, integration_finish
+from sitelens.operators.cleaning import clean_stores, dedup_first_by, has_required, integration_base, integration_finish
 from sitelens.operators.cleaning import out_of_range_coordinates
 from sitelens.operators.snapshots import flag_latest, merge_latest, snapshot_rows
 from sitelens.sources import hadoop_fs, sinks
@@ -53,21 +53,20 @@ def integrate_and_clean(spark: SparkSession, raw: DataFrame, out_dir: str) -> di
     ``<out_dir>/reports``: shape and types before and after, missing values per column, rows
     removed as duplicate store ids, and rows with an out-of-range coordinate.  Returns the figures.
 
-    What remains after deduplication is observed during the CSV write.  Figures of the rows before it are aggregated
-    on their own: an observation ahead of a shuffle counts rows again when a lost executor's tasks are repeated.
+    What remains after deduplication is observed during the CSV write.  All figures of the rows before it come from one
+    aggregate of its own: an observation ahead of a shuffle counts rows again when a lost executor's tasks are repeated.
     """
     seen_dedup, seen_out = (Observation(f"integration_{n}") for n in ("dedup", "out"))
     parsed = profiling.coordinates(raw)
     missing = [F.count_if(profiling.missing_value(raw, c)).alias(c) for c in raw.columns]
     outliers = F.count_if(out_of_range_coordinates("lon", "lat")).alias("_out_of_range")
-    raw_figures = parsed.agg(_count("_rows"), outliers, *missing).first()
-    base = integration_base(raw)
-    rows_base = base.count()
-    deduplicated = dedup_first_by(base, "store_id", "ingest_seq").observe(seen_dedup, _count("rows"))
+    complete = F.count_if(has_required()).alias("_with_required")
+    raw_figures = parsed.agg(_count("_rows"), outliers, complete, *missing).first()
+    deduplicated = dedup_first_by(integration_base(raw), "store_id", "ingest_seq").observe(seen_dedup, _count("rows"))
     clean = integration_finish(deduplicated).observe(seen_out, _count("rows"))
     sinks.write_csv(clean, f"{out_dir}/stores")
 
-    rows_in, rows_out = raw_figures["_rows"], seen_out.get["rows"]
+    rows_in, rows_base, rows_out = raw_figures["_rows"], raw_figures["_with_required"], seen_out.get["rows"]
     removed = rows_base - seen_dedup.get["rows"]
     shape = [
         (stage, i + 1, f.name, f.dataType.simpleString(), rows)

@@ -121,6 +121,34 @@ def test_integration_job_writes_csv_and_reports(spark, scratch, sf001):
     assert sorted(os.listdir(f"{scratch}/out/reports")) == ["duplicates", "missing", "out_of_range", "shape"]
 
 
+def test_integration_job_reads_its_input_once_for_figures_and_once_for_the_export(spark, scratch):
+    # Made-up stores: repeated and missing ids, a missing name, null tokens and wrong coordinates.
+    rows = [
+        ("S1", "a", "I1", "food", "127.0", "37.5", 1),
+        ("S1", "a again", "I1", "food", "127.0", "37.5", 2),
+        (None, "b", "I1", "food", "127.0", "37.5", 3),
+        (None, "c", "I1", "food", "127.0", "37.5", 4),
+        ("S2", None, "I1", "food", "127.0", "37.5", 5),
+        ("S3", "d", "NaN", "food", "127.0", "37.5", 6),
+        ("S4", "e", "I1", "food", "1270", "37.5", 7),
+        ("S5", "", "I1", "food", None, "137.5", 8),
+    ]
+    columns = "store_id string, store_name string, industry_code string, industry_name string, longitude string, latitude string"
+    table = spark.createDataFrame(rows, f"{columns}, ingest_seq long").withColumn("branch_name", F.lit(None).cast("string"))
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    figures = ingest.integrate_and_clean(spark, table.mapInArrow(counted, table.schema), f"{scratch}/out")
+    assert read.value == 2 * len(rows)
+    assert figures == {"rows_in": 8, "rows_out": 2, "duplicates_removed": 2, "out_of_range": 2}
+    assert spark.read.json(f"{scratch}/out/reports/duplicates").select("rows", "kept", "removed").collect() == [(5, 3, 2)]
+    assert ingest.integrate_and_clean(spark, table.limit(0), f"{scratch}/none") == dict.fromkeys(figures, 0)
+
+
 def test_snapshot_changes_classifies_each_store(spark):
     rows = spark.createDataFrame(
         [
