op3_vector_links: compare small buckets of vectors together

Symptom: Linking embeddings took far more CPU time than its work needs, nearly all of it in Python.
Evidence: Of 51,282 vectors, 42,603 buckets with more than one vector were compared by one Python call each; 37,651 of them hold two vectors. Pairs that had met in an earlier table were computed exactly before they were left out. The query took 2,135 CPU seconds a GB, of them 1,499 in Python, 605 in the JVM and 18 in garbage collection.
Fix: Sorted buckets now stream through each task, and those of equal size are compared in one step of at most 2,048 rows. Pairs that share an earlier bucket are left out before their cosines are computed, and each pair within a bucket is computed once instead of twice. Codes still screen all pairs first.
Effect: at 0.6 GB of input CPU 435 -> 312 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 289 -> 289 MB; at 6 GB of input CPU 4045 -> 656 s, shuffle 4.50 -> 4.45 GB, spill 0.00 -> 0.00 GB, read 1.97 -> 1.97 GB, longest task 84 -> 9 s, peak JVM execution memory of a task 344 -> 344 MB; with hot keys, at 0.6 GB of input CPU 614 -> 305 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 33 -> 6 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -6,13 +6,16 @@ import numpy as np
 
 
 def reachable_roots(near: np.ndarray, ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For every id the smallest one that links lead to; ``near[i, j]`` links rows ``left[i]`` and ``right[j]``."""
+    """For every id the smallest one that links lead to; ``near[i, j]`` links rows ``left[i]`` and ``right[j]``.
+
+    All three may have a first axis for several groups without common rows.
+    """
     root = ids.copy()
     highest = np.iinfo(root.dtype).max
     while near.any():
         before = root.copy()
-        root[left] = np.minimum(root[left], np.where(near, root[right], highest).min(axis=1))
-        root[right] = np.minimum(root[right], np.where(near, root[left][:, None], highest).min(axis=0))
+        root[left] = np.minimum(root[left], np.where(near, root[right][..., None, :], highest).min(axis=-1))
+        root[right] = np.minimum(root[right], np.where(near, root[left][..., None], highest).min(axis=-2))
         if np.array_equal(before, root):
             break
     return root

@@ -71,49 +71,104 @@ def codes(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.packbits(turned >= 0, axis=1), np.abs(turned).sum(axis=1) / np.float32(math.sqrt(vectors.shape[1]))
 
 
-def linked(left: np.ndarray, right: np.ndarray, code: np.ndarray, factor: np.ndarray, threshold: float) -> np.ndarray:
-    """Which pairs of rows have at least the threshold's cosine; inputs are double vectors of any length but zero.
+def may_be_linked(left: np.ndarray, right: np.ndarray, code: np.ndarray, factor: np.ndarray, threshold: float) -> np.ndarray:
+    """Which pairs of unit vectors may reach the threshold's cosine, estimated from codes.
 
-    ``code`` and ``factor`` are the stored codes of the left rows.
+    ``code`` and ``factor`` are the stored codes of the left vectors.  The first axis of all inputs numbers the buckets.
     """
-    left = left / np.linalg.norm(left, axis=1, keepdims=True)
-    right = right / np.linalg.norm(right, axis=1, keepdims=True)
-    size = left.shape[1]
-    signs = (np.unpackbits(code, axis=1, count=size).astype(np.float32) * 2 - 1) / np.float32(math.sqrt(size))
+    size = left.shape[2]
+    signs = (np.unpackbits(code, axis=2, count=size).astype(np.float32) * 2 - 1) / np.float32(math.sqrt(size))
     turned = right.astype(np.float32) @ rotation(size, CODE_ROTATION)
-    error = np.sqrt(np.maximum(1 - factor**2, 0)) / factor / math.sqrt(max(left.shape[1] - 1, 1))
-    possible = signs @ turned.T / factor[:, None] + CONFIDENCE * error[:, None] >= threshold
-    rows, columns = np.nonzero(possible)
-    for part in range(0, len(rows), 1 << 16):
-        i, j = rows[part : part + (1 << 16)], columns[part : part + (1 << 16)]
-        possible[i, j] = np.einsum("ij,ij->i", left[i], right[j]) >= threshold
-    return possible
+    error = np.sqrt(np.maximum(1 - factor**2, 0)) / factor / math.sqrt(max(size - 1, 1))
+    return signs @ turned.swapaxes(1, 2) / factor[:, :, None] + CONFIDENCE * error[:, :, None] >= threshold
 
 
-def compare(bucket: dict[str, np.ndarray], table: int, sides: tuple[int, int], threshold: float) -> dict[str, np.ndarray]:
-    """Links within a bucket, or between two parts of it: how many each vector has, and enough of them to connect all.
+def first_met(keys: np.ndarray, tables: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which pairs of rows ``a`` and ``b`` share no bucket of a table before their own, as numbers."""
+    pairs = np.arange(len(a))
+    for earlier in range(tables[a].max(initial=0)):
+        pairs = pairs[(keys[a[pairs], earlier] != keys[b[pairs], earlier]) | (tables[a[pairs]] <= earlier)]
+        if not len(pairs):
+            break
+    return pairs
 
-    Pairs that also share a bucket of an earlier table are left to that table.
+
+def compare(rows: dict[str, np.ndarray], left: np.ndarray, right: np.ndarray, threshold: float) -> dict[str, np.ndarray]:
+    """Links within buckets, or between two parts of them: how many each vector has, and enough of them to connect all.
+
+    ``left`` and ``right`` hold the numbers of the rows to compare, a line for each bucket; they are the same object for
+    links within buckets.  Pairs that also share a bucket of an earlier table are left to that table.
     """
-    left, right = (np.flatnonzero(bucket["part"] == side) for side in sides)
-    vectors, keys, copies, ids = bucket["vector"], bucket["keys"], bucket["copies"], bucket["id"]
-    near = linked(vectors[left], vectors[right], bucket["code"][left], bucket["factor"][left], threshold)
-    if sides[0] == sides[1]:
-        np.fill_diagonal(near, False)
-        near |= near.T
-    rows, columns = np.nonzero(near)
-    for start in range(0, len(rows), 1 << 18):
-        i, j = rows[start : start + (1 << 18)], columns[start : start + (1 << 18)]
-        near[i, j] = ~(keys[left[i], :table] == keys[right[j], :table]).any(axis=1)
+    copies, ids, within = rows["copies"], rows["id"], left is right
+
+    def unit(side: np.ndarray) -> np.ndarray:
+        vectors = rows["vector"][side].astype(np.float64)
+        return vectors / np.linalg.norm(vectors, axis=2, keepdims=True)
+
+    from_left = unit(left)
+    from_right = from_left if within else unit(right)
+    near = may_be_linked(from_left, from_right, rows["code"][left], rows["factor"][left], threshold)
+    if within:
+        near = np.triu(near | near.swapaxes(1, 2), 1)
+    places = np.flatnonzero(near)
+    for start in range(0, len(places), 1 << 16):
+        k, i, j = np.unravel_index(places[start : start + (1 << 16)], near.shape)
+        near[k, i, j] = False
+        new = first_met(rows["keys"], rows["table"], left[k, i], right[k, j])
+        k, i, j = k[new], i[new], j[new]
+        near[k, i, j] = np.einsum("ij,ij->i", from_left[k, i], from_right[k, j]) >= threshold
+    if within:
+        near |= near.swapaxes(1, 2)
     counts = np.zeros(len(ids), np.int64)
-    counts[left] += near @ copies[right]
-    if sides[0] != sides[1]:
-        counts[right] += near.T @ copies[left]
+    counts[left] += (near @ copies[right][:, :, None])[:, :, 0]
+    if not within:
+        counts[right] += (near.swapaxes(1, 2) @ copies[left][:, :, None])[:, :, 0]
     root = reachable_roots(near, ids, left, right)
     found = counts > 0
     return {"id": ids[found], "links": counts[found], "near": root[found]}
 
 
+def bucket_starts(rows: pa.Table) -> np.ndarray:
+    """Where a bucket, or a pair of parts of one, begins in sorted rows."""
+    keys = np.stack([rows.column(name).to_numpy() for name in ("bucket", "i", "j")])
+    return np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)))
+
+
+def whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The same sorted rows, in tables that end where a bucket ends."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if batch.num_rows:
+            rows = pa.Table.from_batches([*held, batch])
+            last = bucket_starts(rows)[-1]
+            if last:
+                yield rows.slice(0, last)
+            held = rows.slice(last).to_batches()
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def sides(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Numbers of the rows to compare with each other, for :func:`compare`.
+
+    Most buckets hold a few vectors, so those of equal size are compared together, up to ``BLOCK_ROWS`` rows at a time.
+    """
+    i, j, part = (rows.column(name).to_numpy() for name in ("i", "j", "part"))
+    starts = bucket_starts(rows)
+    sizes = np.diff(starts, append=rows.num_rows)
+    within = i[starts] == j[starts]
+    for size in np.unique(sizes[within]):
+        alike = starts[within & (sizes == size)]
+        step = max(1, BLOCK_ROWS // size)
+        for first in range(0, len(alike), step):
+            numbers = alike[first : first + step, None] + np.arange(size)
+            yield numbers, numbers
+    for start, size in zip(starts[~within], sizes[~within]):
+        numbers = np.arange(start, start + size)
+        on_left = part[numbers] == i[start]
+        yield numbers[None, on_left], numbers[None, ~on_left]
+
+
 def link_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     """Links ``embedding`` rows of the same ``label`` whose cosine is at least ``threshold``.
 
@@ -165,17 +220,17 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
                 ]
                 yield pa.RecordBatch.from_arrays([*part.columns, *added], [*part.schema.names, "keys", "code", "factor"])
 
-    def compare_bucket(rows: pa.Table) -> pa.Table:
-        rows = rows.combine_chunks()
-
-        def matrix(name: str) -> np.ndarray:
-            return pc.list_flatten(rows.column(name)).to_numpy().reshape(rows.num_rows, -1)
-
-        bucket = {name: rows.column(name).to_numpy() for name in ("id", "copies", "part", "factor")}
-        bucket["code"] = np.frombuffer(b"".join(rows.column("code").to_pylist()), np.uint8).reshape(rows.num_rows, -1)
-        bucket |= {"vector": matrix("embedding").astype(np.float64), "keys": matrix("keys")}
-        table, i, j = (rows.column(name)[0].as_py() for name in ("table", "i", "j"))
-        return pa.table(compare(bucket, table, (i, j), threshold))
+    def compare_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for buckets in whole_buckets(batches):
+            lengths = pc.list_value_length(buckets.column("embedding")).to_numpy()
+            for length in np.unique(lengths):
+                part = buckets.take(np.flatnonzero(lengths == length)).combine_chunks()
+                rows = {name: part.column(name).to_numpy() for name in ("id", "copies", "table", "factor")}
+                rows["code"] = np.frombuffer(b"".join(part.column("code").to_pylist()), np.uint8).reshape(part.num_rows, -1)
+                for name, column in (("vector", "embedding"), ("keys", "keys")):
+                    rows[name] = pc.list_flatten(part.column(column)).to_numpy().reshape(part.num_rows, -1)
+                for left, right in sides(part):
+                    yield pa.RecordBatch.from_pydict(compare(rows, left, right, threshold))
 
     coded = stored(
         distinct.mapInArrow(
@@ -196,8 +251,9 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     )
     links = stored(
         pairs.join(coded.select("id", "embedding", "copies", "keys", "code", "factor"), "id")
-        .groupBy("bucket", "i", "j")
-        .applyInArrow(compare_bucket, "id long, links long, near long"),
+        .repartition("bucket", "i", "j")
+        .sortWithinPartitions("bucket", "i", "j")
+        .mapInArrow(compare_buckets, "id long, links long, near long"),
         "vector-links",
     )
     groups = connected_components(links.select("id", "near")).toDF("id", "component")

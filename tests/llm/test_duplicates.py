@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sitelens.llm import shingle_join, vector_links
@@ -86,6 +87,43 @@ def test_vector_links_equal_brute_force(spark, monkeypatch):
     assert sorted(found) == [(i, sum(a == i for a, _ in linked), roots[i], roots[i] == i) for i, _, _ in rows]
 
 
+def test_small_buckets_are_compared_together():
+    groups = [(bucket, 0, 0, [0] * (2 + bucket % 2)) for bucket in range(300)] + [(300, 0, 0, [0] * 9), (300, 0, 1, [0, 1, 1, 0, 1])]
+    rows = [(bucket, i, j, part) for bucket, i, j, parts in groups for part in parts]
+    table = pa.table(dict(zip(("bucket", "i", "j", "part"), map(pa.array, zip(*rows)))))
+    tables = list(vector_links.whole_buckets(iter(table.slice(0, 0).to_batches() + table.to_batches(max_chunksize=100))))
+    assert pa.concat_tables(tables).equals(table)
+    compared = [(rows, left, right) for rows in tables for left, right in vector_links.sides(rows)]
+    assert len(compared) <= 2 * len(tables) + 2
+    found = [
+        (rows["bucket"][int(a[0])].as_py(), *(rows["part"].take(pa.array(side)).to_pylist() for side in (a, b)))
+        for rows, left, right in compared
+        for a, b in zip(left, right)
+    ]
+    assert sorted(found) == [(bucket, parts, parts) for bucket, _, _, parts in groups[:300]] + [(300, [0] * 2, [1] * 3), (300, [0] * 9, [0] * 9)]
+
+
+def test_vector_links_with_vectors_of_two_lengths_and_repeated_ids(spark):
+    source = np.random.default_rng(5)
+    rows = []
+    for length in (8, 24):
+        for center in source.standard_normal((5, length)):
+            near = center + 0.1 * source.standard_normal((6, length))
+            rows += [(len(rows) + i, [float(x) for x in vector.astype(np.float32)], 1) for i, vector in enumerate(near)]
+    rows += [rows[0], (None, rows[1][1], 1), (None, None, 1), (70, [], None)]
+    cosine = lambda a, b: np.dot(a, b) / np.linalg.norm(a) / np.linalg.norm(b)
+    links = [sum(bool(a and b) and len(a) == len(b) and cosine(a, b) >= 0.93 for _, b, _ in rows) - bool(a) for _, a, _ in rows]
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+        found = [(row.vec_id or -1, row.n_links) for row in link_vectors(table).collect()]
+        assert link_vectors(table.limit(0)).count() == 0
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    assert sorted(found) == sorted((row[0] or -1, count) for row, count in zip(rows, links))
+
+
 def test_repeated_passages_stay_once(make_docs):
     source = random.Random(4)
 
