@@ -7,6 +7,7 @@ import io
 import os
 import zipfile
 
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from sitelens.sources import zip_csv
@@ -56,6 +57,27 @@ def test_csv_files_without_quoted_breaks_are_read_in_parts(spark, scratch):
     assert len({row.part for row in rows if row.store_id[0] == "S"}) > 1
 
 
+def test_csv_scan_finds_quoted_breaks_without_naming_each_file(spark, scratch, monkeypatch):
+    # Made-up registry files: no quotation marks, pairs of them, broken lines of each kind, none and only blank lines.
+    texts = {
+        "plain": ("S0,가게\n", ["가게"]),
+        "pairs": ('S0,"가게 ""1"", 2층"\n', ['가게 "1", 2층']),
+        "feed": ('S0,"가\n게"\nS1,"""나"""\n', ["가\n게", '"나"']),
+        "return": ('S0,"가\r\n게"\n', ["가\n게"]),
+        "none": ("", []),
+        "blank": ("\n \n", []),
+    }
+    for name, (text, _) in texts.items():
+        write(f"{scratch}/f/{name}/region=1/{name}.csv", "store_id,store_name\n" + text)
+    write(f"{scratch}/f/notes.txt", 'not a "table\n')
+    given, text = [], DataFrameReader.text
+    monkeypatch.setattr(DataFrameReader, "text", lambda self, paths, **options: given.append(paths) or text(self, paths, **options))
+    rows = csv_scan(spark, f"{scratch}/f").select("store_name", F.input_file_name().alias("file")).collect()
+    assert given == [[f"{scratch}/f"]]
+    found = sorted((row.file.rsplit("/", 1)[-1][:-4], row.store_name.replace("\r", "")) for row in rows)
+    assert found == sorted((name, value) for name, (_, values) in texts.items() for value in values)
+
+
 def test_zip_scan_reads_top_level_csv_members_only(spark, scratch):
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as zf:
